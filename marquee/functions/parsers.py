@@ -86,14 +86,14 @@ def utc_midnight(day: Column) -> Column:
 def parse_release_date(c) -> Column:
     """Text written exactly ``yyyy-MM-dd`` and forming a real date, at midnight UTC."""
     c = _col(c)
-    day = F.try_to_date(c, F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(c, "yyyy-MM-dd")
     return F.when(c.rlike(_ISO_DAY_RE), utc_midnight(day))
 
 
 def parse_released(c) -> Column:
     """Text written like ``05 May 2020`` (two-digit day), at midnight UTC."""
     c = _col(c)
-    day = F.try_to_date(c, F.lit("dd MMM yyyy"))
+    day = F.try_to_date(c, "dd MMM yyyy")
     return F.when(c.rlike(_RELEASED_RE), utc_midnight(day))
 
 

@@ -508,28 +508,28 @@ def stream_catalog_landing(spark, data_dir):
     """The landed feed state after streaming every landed page."""
     from marquee.streaming import landing as SL
     out = _out(spark, data_dir, "stream_catalog_landing")
-    return SL.stream_landing(spark, f"{data_dir.rstrip('/')}/trending_pages.parquet", out)
+    return SL.stream_landing(spark, data_dir, out, files="trending_pages*.parquet")
 
 
 def stream_details_upsert(spark, data_dir):
     """The details table after streaming every detail response."""
     from marquee.streaming import upserts as U
     out = _out(spark, data_dir, "stream_details_upsert")
-    return U.stream_details(spark, f"{data_dir.rstrip('/')}/detail_responses.parquet", out)
+    return U.stream_details(spark, data_dir, out, files="detail_responses*.parquet")
 
 
 def stream_crosswalk_upsert(spark, data_dir):
     """The crosswalk table after streaming every lookup."""
     from marquee.streaming import upserts as U
     out = _out(spark, data_dir, "stream_crosswalk_upsert")
-    return U.stream_crosswalk(spark, f"{data_dir.rstrip('/')}/id_links.parquet", out)
+    return U.stream_crosswalk(spark, data_dir, out, files="id_links*.parquet")
 
 
 def stream_daily_counts(spark, data_dir):
     """Per-date landing counts after streaming every landed page."""
     from marquee.streaming import landing as SL
     out = _out(spark, data_dir, "stream_daily_counts")
-    return SL.stream_daily_counts(spark, f"{data_dir.rstrip('/')}/trending_pages.parquet", out)
+    return SL.stream_daily_counts(spark, data_dir, out, files="trending_pages*.parquet")
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {

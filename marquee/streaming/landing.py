@@ -58,14 +58,21 @@ def land_pages(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
     return landed_view(spark, path)
 
 
-def stream_landing(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Stream landed pages from ``source`` into the page table under ``out``.
+def page_stream(spark: SparkSession, folder: str, files: str = "*.parquet") -> DataFrame:
+    """Landed pages arriving as Parquet files named like ``files`` in ``folder``."""
+    return (spark.readStream.schema(PAGE_SCHEMA).option("pathGlobFilter", files)
+            .parquet(folder))
+
+
+def stream_landing(spark: SparkSession, folder: str, out: str,
+                   files: str = "*.parquet") -> DataFrame:
+    """Stream landed pages from files ``files`` in ``folder`` into the page table under ``out``.
 
     Progress lives in ``out/_progress``: a restart resumes after the last
     committed batch, and a replayed batch merges to the same state.
     """
     table = f"{out}/landed"
-    stream = spark.readStream.schema(PAGE_SCHEMA).parquet(source)
+    stream = page_stream(spark, folder, files)
     query = (stream.writeStream
              .foreachBatch(lambda batch, _id: merge_pages(spark, batch, table))
              .option("checkpointLocation", f"{out}/_progress")
@@ -74,7 +81,8 @@ def stream_landing(spark: SparkSession, source: str, out: str) -> DataFrame:
     return landed_view(spark, table)
 
 
-def stream_daily_counts(spark: SparkSession, source: str, out: str) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, folder: str, out: str,
+                        files: str = "*.parquet") -> DataFrame:
     """Running per-date landing counts as a stateful streaming aggregation.
 
     The aggregate state lives in the checkpoint, so a restart never counts a
@@ -82,7 +90,7 @@ def stream_daily_counts(spark: SparkSession, source: str, out: str) -> DataFrame
     Each batch rewrites the small per-date result table.
     """
     table = f"{out}/counts"
-    stream = spark.readStream.schema(PAGE_SCHEMA).parquet(source)
+    stream = page_stream(spark, folder, files)
     counts = R.daily_landing_counts(stream)
 
     def publish(batch: DataFrame, _id: int) -> None:

@@ -73,15 +73,16 @@ def merge_details(spark: SparkSession, responses: DataFrame, path: str) -> DataF
     return read_merged(spark, path, DETAILS_COLUMNS)
 
 
-def stream_details(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Stream detail responses from ``source`` into the details table under ``out``.
+def stream_details(spark: SparkSession, folder: str, out: str,
+                   files: str = "*.parquet") -> DataFrame:
+    """Stream detail responses (files ``files`` in ``folder``) into the details table under ``out``.
 
     Progress lives in ``out/_progress``, so a restart resumes where it stopped;
     a replayed batch merges to the same state.
     """
     table = f"{out}/table"
     schema = f"{RESPONSE_SCHEMA}, body {BODY_SCHEMA.simpleString()}"
-    stream = spark.readStream.schema(schema).parquet(source)
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", files).parquet(folder)
     query = (stream.writeStream
              .foreachBatch(lambda batch, _id: merge_details(spark, batch, table))
              .option("checkpointLocation", f"{out}/_progress")
@@ -111,10 +112,12 @@ def merge_crosswalk(spark: SparkSession, links: DataFrame, path: str) -> DataFra
     return read_merged(spark, path, CROSSWALK_COLUMNS)
 
 
-def stream_crosswalk(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Stream crosswalk lookups from ``source`` into the crosswalk table under ``out``."""
+def stream_crosswalk(spark: SparkSession, folder: str, out: str,
+                     files: str = "*.parquet") -> DataFrame:
+    """Stream crosswalk lookups (files ``files`` in ``folder``) into the crosswalk table under ``out``."""
     table = f"{out}/table"
-    stream = spark.readStream.schema(LINK_SCHEMA).parquet(source)
+    stream = (spark.readStream.schema(LINK_SCHEMA).option("pathGlobFilter", files)
+              .parquet(folder))
     query = (stream.writeStream
              .foreachBatch(lambda batch, _id: merge_crosswalk(spark, batch, table))
              .option("checkpointLocation", f"{out}/_progress")
