@@ -214,13 +214,17 @@ def similar_titles(rows: DataFrame, *, k: int = 3, id_col: str = "tmdb_id", titl
                .select(*scope, F.col("_qid").alias("qid"), F.col("_qrating").alias("qrating"),
                        F.col("_qtags").alias("qtags")).distinct())
     ranked = top_similar(queries, cands, k=k, max_tags=max_tags, scope=scope)
+    # The list's keys are renamed, since they share lineage with ``keyed``.
     lists = titles_list(ranked, scope + ["qid", "qrating", "qtags"])
-    cond = ((keyed["_qid"] == lists["qid"]) & (keyed["_qrating"] == lists["qrating"])
-            & (keyed["_qtags"] == lists["qtags"]))
+    lists = lists.select(*[F.col(c).alias(f"_l_{c}") for c in scope],
+                         F.col("qid").alias("_l_qid"), F.col("qrating").alias("_l_qrating"),
+                         F.col("qtags").alias("_l_qtags"), "recommended_similar")
+    cond = ((F.col("_qid") == F.col("_l_qid")) & (F.col("_qrating") == F.col("_l_qrating"))
+            & (F.col("_qtags") == F.col("_l_qtags")))
     for c in scope:
-        cond = cond & (keyed[c] == lists[c])
+        cond = cond & (F.col(c) == F.col(f"_l_{c}"))
     joined = keyed.join(lists, cond, "left")
-    return joined.select(*rows.columns, F.coalesce(lists["recommended_similar"],
+    return joined.select(*rows.columns, F.coalesce(F.col("recommended_similar"),
                                                    F.lit(NO_RECOMMENDATION)).alias(out))
 
 
