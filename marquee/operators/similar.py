@@ -237,7 +237,8 @@ def similar_top_k(rows: DataFrame, *, k: int = 3, ignore_tags=(UNKNOWN_TAG,),
     ranked = top_similar(queries, cands.select("id", "name", "rating", "tags"), k=k,
                          max_tags=max_tags)
     return ranked.select(F.col("qid").alias("film_id"), F.col("rank").cast("int").alias("rank"),
-                         "candidate_id", "candidate_title", F.col("shared").cast("int"), "gap")
+                         "candidate_id", "candidate_title", F.col("shared").cast("int"),
+                         F.col("gap").cast(cands.schema["rating"].dataType).alias("gap"))
 
 
 def overlap_pairs(rows: DataFrame, *, ignore_tags=(UNKNOWN_TAG,), **cols) -> DataFrame:
@@ -255,7 +256,7 @@ def overlap_pairs(rows: DataFrame, *, ignore_tags=(UNKNOWN_TAG,), **cols) -> Dat
              .groupBy(F.col("a.id").alias("film_id"), F.col("b.id").alias("candidate_id"))
              .agg(F.count(F.lit(1)).cast("int").alias("shared"),
                   F.first(F.abs(F.col("a.rating") - F.col("b.rating"))).alias("gap")))
-    return pairs
+    return pairs.withColumn("gap", F.col("gap").cast(cands.schema["rating"].dataType))
 
 
 def approximate_similar(rows: DataFrame, *, k: int = 3, max_tags: int = 6,
