@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.landing import current_entries, valid_film_id
+from marquee.operators.landing import current_entries, for_date, valid_film_id
 from marquee.functions.parsers import label_fallback
 from marquee.sources.tables import BODY_FIELDS
 
@@ -33,7 +33,7 @@ HORIZON = dt.timedelta(minutes=10)
 def latest_within(
     left: DataFrame, right: DataFrame, *, left_key: str, right_key: str, left_time: str,
     right_time: str, tie_order: Sequence[str] = (), horizon: dt.timedelta = HORIZON,
-    prune_right: bool = True, match: str = "_match",
+    prune_right: bool = True, match: str = "_match", bounds: tuple | None = None,
 ) -> DataFrame:
     """Attach to each left row the latest right row within ``horizon`` after it.
 
@@ -42,11 +42,14 @@ def latest_within(
     (nulls lowest).  Left rows keep every column and gain ``match``, a struct of
     all right columns, null when nothing matches.  With ``prune_right`` the
     right side is first cut to the left side's time span, a filter that reaches
-    the Parquet scan.
+    the Parquet scan.  ``bounds`` gives that span (least and greatest left
+    time, or any wider range) when the caller knows it; otherwise a one-row
+    aggregate over ``left`` finds it.
     """
     width = int(horizon.total_seconds() * 1_000_000)
     if prune_right:
-        lo, hi = left.agg(F.min(left_time), F.max(left_time)).first()
+        lo, hi = bounds if bounds is not None else (
+            left.agg(F.min(left_time), F.max(left_time)).first())
         if lo is None:
             right = right.limit(0)
         else:
@@ -133,19 +136,36 @@ def last_write_wins(df: DataFrame, key: Sequence[str], order: Sequence[str]) ->
             .select("_row.*"))
 
 
+def fetch_span(pages: DataFrame, day: dt.date | None) -> tuple | None:
+    """Least and greatest ``fetched_at`` over every landing of ``day``.
+
+    Every current entry of the date was fetched inside this span, so it bounds
+    the times both lookup hops can match.  One aggregate over a scan with the
+    date filter pushed down; None (no pruning) when ``day`` is None, since all
+    dates span the whole table anyway.
+    """
+    if day is None:
+        return None
+    return tuple(for_date(pages, day)
+                 .agg(F.min("fetched_at"), F.max("fetched_at")).first())
+
+
 def resolve_ids(pages: DataFrame, links: DataFrame, day: dt.date | None,
-                horizon: dt.timedelta = HORIZON) -> DataFrame:
+                horizon: dt.timedelta = HORIZON, span: tuple | None = None) -> DataFrame:
     """Listed films of one date with the external id their page's lookup found.
 
     Films with a null or 0 id are left out; an unresolved film keeps a null id.
+    ``span`` is the date's fetch span (see :func:`fetch_span`), found when not given.
     """
     entries = (current_entries(pages, day).where(valid_film_id("id"))
                .select("snapshot_date", "page", "position", F.col("id").alias("tmdb_id"),
                        label_fallback("title", "name").alias("label"), "fetched_at"))
     lookups = links.select("tmdb_id", "imdb_id", "looked_up_at")
+    span = span if span is not None else fetch_span(pages, day)
     found = latest_within(entries, lookups, left_key="tmdb_id", right_key="tmdb_id",
                           left_time="fetched_at", right_time="looked_up_at",
-                          tie_order=("imdb_id",), horizon=horizon, match="_lookup")
+                          tie_order=("imdb_id",), horizon=horizon, match="_lookup",
+                          prune_right=span is not None, bounds=span)
     ext = F.col("_lookup.imdb_id")
     return found.select("snapshot_date", "page", "position", "tmdb_id", "label",
                         F.col("_lookup.looked_up_at").alias("looked_up_at"),
@@ -153,16 +173,23 @@ def resolve_ids(pages: DataFrame, links: DataFrame, day: dt.date | None,
 
 
 def lookup_details(resolved: DataFrame, responses: DataFrame,
-                   horizon: dt.timedelta = HORIZON) -> DataFrame:
+                   horizon: dt.timedelta = HORIZON, span: tuple | None = None) -> DataFrame:
     """Resolved films with the response that followed their lookup, as landed.
 
-    Adds ``response_id`` and ``body`` (null when there is no response).
+    Adds ``response_id`` and ``body`` (null when there is no response).  With
+    the date's fetch ``span`` the responses are pruned to it (lookups follow
+    fetches within ``horizon``) without evaluating ``resolved`` first; without
+    it every response is a candidate.
     """
     wanted = resolved.where(F.col("imdb_id").isNotNull())
     landed = responses.select("imdb_id", "requested_at", "response_id", "body")
+    bounds = None
+    if span is not None and span[0] is not None:
+        bounds = (span[0], span[1] + horizon)
     found = latest_within(wanted, landed, left_key="imdb_id", right_key="imdb_id",
                           left_time="looked_up_at", right_time="requested_at",
-                          tie_order=("response_id",), horizon=horizon, match="_resp")
+                          tie_order=("response_id",), horizon=horizon, match="_resp",
+                          prune_right=bounds is not None, bounds=bounds)
     return found.select(*resolved.columns, F.col("_resp.response_id").alias("response_id"),
                         F.col("_resp.body").alias("body"))
 
@@ -174,7 +201,9 @@ def details_records(pages: DataFrame, links: DataFrame, responses: DataFrame,
     Columns: snapshot_date, tmdb_id, imdb_id and the payload as ``omdb``.  A
     film listed twice gives two records.
     """
-    found = lookup_details(resolve_ids(pages, links, day, horizon), responses, horizon)
+    span = fetch_span(pages, day)
+    found = lookup_details(resolve_ids(pages, links, day, horizon, span), responses, horizon,
+                           span)
     return (found.where(usable_payload("body"))
             .select(F.lit(day).cast("date").alias("snapshot_date"), "tmdb_id", "imdb_id",
                     F.col("body").alias("omdb")))

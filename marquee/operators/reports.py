@@ -189,8 +189,9 @@ def unmatched_entries(pages: DataFrame, links: DataFrame, responses: DataFrame,
                       day: dt.date) -> DataFrame:
     """Listed films of ``day`` without a details record, with the first reason."""
     entries = current_entries(pages, day).select("page", "position", F.col("id").alias("tmdb_id"))
-    resolved = L.resolve_ids(pages, links, day)
-    found = L.lookup_details(resolved, responses)
+    span = L.fetch_span(pages, day)
+    resolved = L.resolve_ids(pages, links, day, span=span)
+    found = L.lookup_details(resolved, responses, span=span)
     status = (resolved.select("page", "position", "imdb_id")
               .join(found.select("page", "position", "response_id", "body"),
                     ["page", "position"], "left"))

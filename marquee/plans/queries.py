@@ -141,8 +141,10 @@ def resolve_ids(spark, data_dir):
 def lookup_details(spark, data_dir):
     """Resolved films of the newest date with their detail response, as landed."""
     land = _land(spark, data_dir)
-    resolved = L.resolve_ids(land.pages, land.links, _date(land))
-    found = L.lookup_details(resolved, land.responses)
+    day = _date(land)
+    span = L.fetch_span(land.pages, day)
+    resolved = L.resolve_ids(land.pages, land.links, day, span=span)
+    found = L.lookup_details(resolved, land.responses, span=span)
     return found.where(F.col("imdb_id").isNotNull()).select(
         "page", "position", "tmdb_id", "imdb_id", "response_id", *L.body_columns("body"))
 
