@@ -59,6 +59,137 @@ SELECT snapshot_date, count(*) AS pages_landed,
 FROM trending_pages GROUP BY snapshot_date
 """
 
+# The current landing of every page: its row with the greatest fetched_at,
+# ties going to the greater run_id (exact copies count once).
+_CURRENT = """
+current AS (
+  SELECT * FROM trending_pages
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, page
+                             ORDER BY fetched_at DESC, run_id DESC) = 1)
+"""
+
+# Elements of the current landings with their 1-based place in results.
+_ELEMENTS = _CURRENT + """,
+elements AS (
+  SELECT snapshot_date, page, run_id, fetched_at, unnest(results) AS e,
+         unnest(range(1, len(results) + 1)) AS pos
+  FROM current)
+"""
+
+TRENDING_HISTORY = f"""
+WITH {_ELEMENTS},
+ranked AS (
+  SELECT snapshot_date, e.id AS tmdb_id,
+         row_number() OVER (PARTITION BY snapshot_date ORDER BY page, pos) AS list_rank
+  FROM elements)
+SELECT tmdb_id, count(DISTINCT snapshot_date) AS days_listed, min(snapshot_date) AS first_date,
+       max(snapshot_date) AS last_date, min(list_rank)::INTEGER AS best_rank,
+       count(*) AS entries
+FROM ranked WHERE tmdb_id IS NOT NULL AND tmdb_id <> 0
+GROUP BY tmdb_id
+"""
+
+TRENDING_CHANGES = f"""
+WITH {_ELEMENTS},
+ids AS (SELECT DISTINCT snapshot_date, e.id AS tmdb_id FROM elements
+        WHERE e.id IS NOT NULL AND e.id <> 0),
+newest AS (SELECT max(snapshot_date) AS d FROM trending_pages),
+before AS (SELECT max(snapshot_date) AS d FROM trending_pages
+           WHERE snapshot_date < (SELECT d FROM newest)),
+on_l AS (SELECT tmdb_id FROM ids WHERE snapshot_date = (SELECT d FROM newest)),
+on_p AS (SELECT tmdb_id FROM ids WHERE snapshot_date = (SELECT d FROM before))
+SELECT tmdb_id, 'entered' AS change FROM on_l WHERE tmdb_id NOT IN (SELECT tmdb_id FROM on_p)
+UNION ALL
+SELECT tmdb_id, 'left' AS change FROM on_p WHERE tmdb_id NOT IN (SELECT tmdb_id FROM on_l)
+"""
+
+_ANY_BODY_FIELD = ("coalesce(body.Title, body.Year, body.Rated, body.Released, body.Runtime, "
+                   "body.Genre, body.Director, body.Writer, body.Actors, body.Plot, "
+                   "body.Language, body.Country, body.imdbRating, body.imdbVotes, "
+                   "body.BoxOffice, body.Metascore, body.Type, body.Response, body.Error)")
+
+LOOKUP_FAILURE_SUMMARY = f"""
+SELECT landed_date,
+       CASE WHEN body IS NULL THEN 'no_payload'
+            WHEN {_ANY_BODY_FIELD} IS NULL THEN 'empty'
+            WHEN body.Response IS DISTINCT FROM 'False' THEN 'ok'
+            ELSE coalesce(body.Error, 'False') END AS outcome,
+       count(*) AS responses, count(DISTINCT imdb_id) AS distinct_ids
+FROM detail_responses
+GROUP BY ALL
+"""
+
+DAILY_CATALOG_COUNTS = f"""
+WITH {_ELEMENTS},
+landed AS (SELECT snapshot_date, count(DISTINCT run_id) AS runs FROM trending_pages GROUP BY 1),
+pages AS (SELECT snapshot_date, count(DISTINCT run_id) AS current_runs, count(*) AS pages,
+                 sum(coalesce(len(results), 0))::BIGINT AS entries,
+                 count(*) FILTER (WHERE coalesce(len(results), 0) = 0) AS empty_pages
+          FROM current GROUP BY 1),
+films AS (SELECT snapshot_date,
+                 count(DISTINCT e.id) FILTER (WHERE e.id IS NOT NULL AND e.id <> 0)
+                   AS distinct_films,
+                 count(*) FILTER (WHERE e.id IS NULL OR e.id = 0) AS bad_ids
+          FROM elements GROUP BY 1)
+SELECT l.snapshot_date, l.runs, p.current_runs, p.pages, p.entries,
+       coalesce(f.distinct_films, 0) AS distinct_films, coalesce(f.bad_ids, 0) AS bad_ids,
+       p.empty_pages
+FROM landed l JOIN pages p USING (snapshot_date) LEFT JOIN films f USING (snapshot_date)
+"""
+
+LATE_LANDINGS = f"""
+WITH {_CURRENT},
+runs AS (SELECT run_id, min(snapshot_date) AS snapshot_date,
+                min(fetched_at) AS first_fetched_at, count(DISTINCT page) AS pages
+         FROM trending_pages GROUP BY run_id)
+SELECT run_id, snapshot_date, first_fetched_at,
+       (CAST(first_fetched_at AS DATE) - snapshot_date)::INTEGER AS days_late, pages,
+       run_id NOT IN (SELECT run_id FROM current) AS superseded
+FROM runs
+WHERE CAST(first_fetched_at AS DATE) > snapshot_date
+"""
+
+COMPLETE_SNAPSHOT_DATES = f"""
+WITH {_CURRENT},
+listed AS (SELECT snapshot_date, sum(coalesce(len(results), 0))::BIGINT AS entries
+           FROM current GROUP BY 1),
+landed AS (SELECT landed_date AS snapshot_date, count(*) AS responses
+           FROM detail_responses GROUP BY 1)
+SELECT coalesce(l.snapshot_date, r.snapshot_date) AS snapshot_date,
+       coalesce(l.entries, 0)::BIGINT AS entries, coalesce(r.responses, 0)::BIGINT AS responses,
+       coalesce(l.entries, 0) > 0 AND coalesce(r.responses, 0) > 0 AS complete
+FROM listed l FULL OUTER JOIN landed r ON l.snapshot_date = r.snapshot_date
+"""
+
+LATEST_SNAPSHOT_DATE = """
+SELECT 'catalog' AS feed, d AS snapshot_date,
+       (SELECT max(fetched_at) FROM trending_pages WHERE snapshot_date = d) AS last_fetched_at
+FROM (SELECT max(snapshot_date) AS d FROM trending_pages)
+UNION ALL
+SELECT 'details' AS feed, d AS snapshot_date,
+       (SELECT max(requested_at) FROM detail_responses WHERE landed_date = d) AS last_fetched_at
+FROM (SELECT max(landed_date) AS d FROM detail_responses)
+"""
+
+UNNEST_CATALOG_ENTRIES = """
+SELECT snapshot_date, run_id, page, fetched_at, pos::INTEGER AS position, e.id AS tmdb_id,
+       e.title AS title, e.overview AS overview, e.release_date AS release_date,
+       e.vote_average AS vote_average, e.vote_count AS vote_count, e.popularity AS popularity,
+       e.genre_ids AS genre_ids, e.original_language AS original_language,
+       e.media_type AS media_type
+FROM (SELECT snapshot_date, run_id, page, fetched_at, unnest(results) AS e,
+             unnest(range(1, len(results) + 1)) AS pos
+      FROM trending_pages)
+"""
+
+LABEL_FALLBACK = f"""
+WITH {_ELEMENTS}
+SELECT page, pos::INTEGER AS position, e.id AS tmdb_id,
+       CASE WHEN e.title IS NULL OR e.title = '' THEN e.name ELSE e.title END AS label
+FROM elements
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM trending_pages)
+"""
+
 QUERIES = {
     "valid_key_filter": VALID_KEY_FILTER,
     "error_payload_filter": ERROR_PAYLOAD_FILTER,
@@ -67,4 +198,13 @@ QUERIES = {
     "crosswalk_upsert": CROSSWALK_UPSERT,
     "stream_crosswalk_upsert": CROSSWALK_UPSERT,
     "stream_daily_counts": STREAM_DAILY_COUNTS,
+    "trending_history": TRENDING_HISTORY,
+    "trending_changes": TRENDING_CHANGES,
+    "lookup_failure_summary": LOOKUP_FAILURE_SUMMARY,
+    "daily_catalog_counts": DAILY_CATALOG_COUNTS,
+    "late_landings": LATE_LANDINGS,
+    "complete_snapshot_dates": COMPLETE_SNAPSHOT_DATES,
+    "latest_snapshot_date": LATEST_SNAPSHOT_DATE,
+    "unnest_catalog_entries": UNNEST_CATALOG_ENTRIES,
+    "label_fallback": LABEL_FALLBACK,
 }
