@@ -107,11 +107,25 @@ def format_details_table(records: DataFrame, out: str) -> DataFrame:
 
 # -- enrich ----------------------------------------------------------------
 
-def enrich(catalog: DataFrame, details: DataFrame, *, k: int = 3, scope=()) -> DataFrame:
-    """Join, KPIs and the similar-titles list, as one DataFrame."""
+def join_with_kpis(catalog: DataFrame, details: DataFrame, *, scope=()) -> DataFrame:
+    """The catalog-details join with the three KPIs added."""
     key = [*scope, "tmdb_id"]
     columns = [*scope, *JOINED_COLUMNS]
-    joined = E.add_kpis(E.join_sources(catalog, details, key=key, columns=columns))
+    return E.add_kpis(E.join_sources(catalog, details, key=key, columns=columns))
+
+
+def enrich(catalog: DataFrame, details: DataFrame, *, k: int = 3, scope=(),
+           staging: str | None = None) -> DataFrame:
+    """Join, KPIs and the similar-titles list, as one DataFrame.
+
+    The recommender reads the joined rows three times (as rows, as queries and
+    as candidates).  With ``staging`` the join is written there once and read
+    back, so it is computed once and later stages restart from the written
+    table instead of recomputing the join.
+    """
+    joined = join_with_kpis(catalog, details, scope=scope)
+    if staging is not None:
+        joined = lake.overwrite_parquet(joined, staging)
     return SIM.similar_titles(joined, k=k, scope=scope)
 
 
@@ -120,7 +134,8 @@ def enrich_table(catalog: DataFrame, details: DataFrame, out: str, *, k: int = 3
 
     ``counts`` is a small DataFrame of the row counts of both inputs and the join.
     """
-    enriched = lake.overwrite_parquet(enrich(catalog, details, k=k), f"{out}/enriched")
+    enriched = lake.overwrite_parquet(enrich(catalog, details, k=k, staging=f"{out}/joined"),
+                                      f"{out}/enriched")
     counts = (E.stage_count(catalog, "catalog")
               .unionByName(E.stage_count(details, "details"))
               .unionByName(E.stage_count(enriched, "joined")))
@@ -196,7 +211,8 @@ def backfill_enriched_history(spark: SparkSession, land: Landings, out: str,
                .select("snapshot_date", "tmdb_id", "imdb_id", F.col("body").alias("omdb")))
     records = lake.overwrite_parquet(records, f"{out}/history_records")
     details = _format_details_scoped(records)
-    enriched = enrich(catalog, details, scope=("snapshot_date",))
+    enriched = enrich(catalog, details, scope=("snapshot_date",),
+                      staging=f"{out}/history_joined")
     path = f"{out}/enriched_history"
     (enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(path))
