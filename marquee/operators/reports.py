@@ -144,6 +144,36 @@ def trending_changes(pages: DataFrame) -> DataFrame:
                     .otherwise(F.lit("left")).alias("change")))
 
 
+def rank_movement(pages: DataFrame) -> DataFrame:
+    """Per film, its best list rank on the two newest dates and how far it moved.
+
+    ``movement`` is the previous rank minus the newest (positive: the film rose);
+    ``status`` is 'rose', 'fell', 'held', 'entered' (newest date only) or 'left'
+    (previous date only).  Ranks are those of ``ranked_entries``.  Only the two
+    dates are read; with a single landed date every film has 'entered'.
+    """
+    newest = pages.agg(F.max("snapshot_date")).first()[0]
+    previous = None
+    if newest is not None:
+        previous = pages.where(F.col("snapshot_date") < F.lit(newest)).agg(
+            F.max("snapshot_date")).first()[0]
+    days = [d for d in (newest, previous) if d is not None]
+    ranked = (ranked_entries(pages.where(F.col("snapshot_date").isin(days)))
+              .where(valid_film_id("tmdb_id")))
+    is_new = F.col("snapshot_date") == F.lit(newest)
+    best = ranked.groupBy("tmdb_id").agg(
+        F.min(F.when(~is_new, F.col("list_rank"))).cast("int").alias("previous_rank"),
+        F.min(F.when(is_new, F.col("list_rank"))).cast("int").alias("newest_rank"))
+    movement = F.col("previous_rank") - F.col("newest_rank")
+    status = (F.when(F.col("previous_rank").isNull(), F.lit("entered"))
+              .when(F.col("newest_rank").isNull(), F.lit("left"))
+              .when(movement > 0, F.lit("rose"))
+              .when(movement < 0, F.lit("fell"))
+              .otherwise(F.lit("held")))
+    return best.select("tmdb_id", "previous_rank", "newest_rank",
+                       movement.cast("int").alias("movement"), status.alias("status"))
+
+
 def approx_distinct_films_daily(pages: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct film ids per snapshot date, over every landed row.
 

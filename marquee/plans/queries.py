@@ -452,6 +452,11 @@ def crosswalk_upsert(spark, data_dir):
     return U.merge_crosswalk(spark, links, f"{_out(spark, data_dir, 'crosswalk_upsert')}/table")
 
 
+def rank_movement(spark, data_dir):
+    """Each film's best rank on the two newest dates and how far it moved."""
+    return R.rank_movement(read_table(spark, data_dir, "trending_pages"))
+
+
 def approx_distinct_films_daily(spark, data_dir):
     """Estimated distinct films landed per snapshot date."""
     return R.approx_distinct_films_daily(read_table(spark, data_dir, "trending_pages"))

@@ -190,6 +190,33 @@ FROM elements
 WHERE snapshot_date = (SELECT max(snapshot_date) FROM trending_pages)
 """
 
+RANK_MOVEMENT = f"""
+WITH {_ELEMENTS},
+days AS (SELECT max(snapshot_date) AS newest,
+                (SELECT max(snapshot_date) FROM trending_pages
+                 WHERE snapshot_date < (SELECT max(snapshot_date) FROM trending_pages)) AS previous
+         FROM trending_pages),
+ranked AS (
+  SELECT snapshot_date, e.id AS tmdb_id,
+         row_number() OVER (PARTITION BY snapshot_date ORDER BY page, pos) AS list_rank
+  FROM elements),
+best AS (
+  SELECT tmdb_id,
+         min(list_rank) FILTER (WHERE snapshot_date = (SELECT previous FROM days))::INTEGER
+           AS previous_rank,
+         min(list_rank) FILTER (WHERE snapshot_date = (SELECT newest FROM days))::INTEGER
+           AS newest_rank
+  FROM ranked
+  WHERE tmdb_id IS NOT NULL AND tmdb_id <> 0
+    AND snapshot_date IN ((SELECT newest FROM days), (SELECT previous FROM days))
+  GROUP BY tmdb_id)
+SELECT tmdb_id, previous_rank, newest_rank, (previous_rank - newest_rank)::INTEGER AS movement,
+       CASE WHEN previous_rank IS NULL THEN 'entered' WHEN newest_rank IS NULL THEN 'left'
+            WHEN previous_rank > newest_rank THEN 'rose'
+            WHEN previous_rank < newest_rank THEN 'fell' ELSE 'held' END AS status
+FROM best
+"""
+
 QUERIES = {
     "valid_key_filter": VALID_KEY_FILTER,
     "error_payload_filter": ERROR_PAYLOAD_FILTER,
@@ -207,4 +234,5 @@ QUERIES = {
     "latest_snapshot_date": LATEST_SNAPSHOT_DATE,
     "unnest_catalog_entries": UNNEST_CATALOG_ENTRIES,
     "label_fallback": LABEL_FALLBACK,
+    "rank_movement": RANK_MOVEMENT,
 }
