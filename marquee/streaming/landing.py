@@ -35,10 +35,11 @@ def merge_pages(spark: SparkSession, pages: DataFrame, path: str) -> None:
         stored = (spark.read.schema(PAGE_SCHEMA).parquet(path)
                   .join(F.broadcast(touched), "snapshot_date", "left_semi")
                   .select(*PAGE_COLUMNS))
-        merged = current_landing(stored.unionByName(fresh))
+        # The write replaces files this plan reads, so the merged rows are
+        # checkpointed to the shared folder first.
+        merged = current_landing(stored.unionByName(fresh)).checkpoint(eager=True)
     else:
         merged = fresh
-    merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(path))
 

@@ -4,9 +4,9 @@ A merge keeps, per key, the row with the greatest order (``max_by``), so it is
 idempotent and order-free: merging the same input again, in another batch
 split, or replaying a batch after a restart, changes nothing.  The table is
 partitioned by a hash bucket of the key, and a merge rewrites only the
-buckets its input touches (dynamic partition overwrite).  The merged rows are
-checkpointed to the shared work folder before the overwrite, so the write
-never reads the files it replaces.
+buckets its input touches (dynamic partition overwrite).  When stored rows
+take part, the merged rows are checkpointed to the shared work folder before
+the overwrite, so the write never reads the files it replaces.
 """
 
 from __future__ import annotations
@@ -37,10 +37,12 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, key: Sequence
     if lake.table_exists(spark, path):
         touched = fresh.select(BUCKET).distinct()
         stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
-        merged = L.last_write_wins(stored.unionByName(fresh), key + [BUCKET], order)
+        # The write replaces files this plan reads, so the merged rows are
+        # checkpointed to the shared folder first.
+        merged = L.last_write_wins(stored.unionByName(fresh), key + [BUCKET],
+                                   order).checkpoint(eager=True)
     else:
         merged = fresh
-    merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
