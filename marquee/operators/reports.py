@@ -99,17 +99,50 @@ def top_by_score(serving: DataFrame, n: int = 5) -> DataFrame:
                       "tmdb_id", "title", "popularity_score", "vote_average", "imdbRating")
 
 
-def ranked_entries(pages: DataFrame) -> DataFrame:
+PAGE_BLOCK = 1024
+
+
+def page_offsets(current: DataFrame, block: int = PAGE_BLOCK) -> DataFrame:
+    """Per landed page, the number of elements on the date's earlier pages.
+
+    A two-level running sum over small ``(date, page, size)`` rows: offsets
+    within blocks of ``block`` consecutive page numbers, plus the sizes of the
+    date's earlier blocks.  No window holds more than ``block`` pages or one
+    row per block, so a date with most of the pages never sorts in one task.
+    """
+    before = (Window.unboundedPreceding, -1)
+    sizes = current.select("snapshot_date", "page", results_size().alias("_size"),
+                           F.floor(F.col("page") / F.lit(block)).alias("_block"))
+    in_block = sizes.select(
+        "snapshot_date", "page", "_block",
+        F.coalesce(F.sum("_size").over(Window.partitionBy("snapshot_date", "_block")
+                                       .orderBy("page").rowsBetween(*before)),
+                   F.lit(0)).alias("_in_block"))
+    blocks = sizes.groupBy("snapshot_date", "_block").agg(F.sum("_size").alias("_block_size"))
+    block_start = blocks.select(
+        "snapshot_date", "_block",
+        F.coalesce(F.sum("_block_size").over(Window.partitionBy("snapshot_date")
+                                             .orderBy("_block").rowsBetween(*before)),
+                   F.lit(0)).alias("_block_start"))
+    return (in_block.join(block_start, ["snapshot_date", "_block"])
+            .select("snapshot_date", "page",
+                    (F.col("_block_start") + F.col("_in_block")).alias("_offset")))
+
+
+def ranked_entries(pages: DataFrame, block: int = PAGE_BLOCK) -> DataFrame:
     """Elements of every date's current landing with their 1-based list rank.
 
     The rank orders a date's elements by page, then position.  It is the
-    element's position plus the sizes of the date's earlier pages, a running
-    sum over pages (small rows), never a sort of the date's elements.
+    element's position plus the sizes of the date's earlier pages
+    (``page_offsets``), joined back on the landing key that the current-landing
+    aggregate already partitions by, so the page rows shuffle once.  Landed
+    pages always carry their date and page number.
     """
-    current = current_landing(pages).withColumn("_size", results_size())
-    before = F.sum("_size").over(Window.partitionBy("snapshot_date").orderBy("page")
-                                 .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = current.withColumn("_offset", F.coalesce(before, F.lit(0)))
+    # Only the element ids are ranked, so the scan reads results.id alone.
+    ids = pages.select("snapshot_date", "page", "run_id", "fetched_at",
+                       F.arrays_zip(F.col("results.id").alias("id")).alias("results"))
+    current = current_landing(ids)
+    offsets = current.join(page_offsets(current, block), ["snapshot_date", "page"])
     return (explode_results(offsets, keep=("snapshot_date", "page", "_offset"))
             .select("snapshot_date", "page", "position",
                     (F.col("_offset") + F.col("position")).cast("int").alias("list_rank"),
