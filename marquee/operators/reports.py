@@ -349,3 +349,77 @@ def daily_landing_counts(pages: DataFrame) -> DataFrame:
         F.sum(results_size()).cast("bigint").alias("entries_landed"),
         F.max("fetched_at").alias("last_fetched_at"))
 
+
+
+def rating_drift(responses: DataFrame) -> DataFrame:
+    """Per external id, how its rating and vote count moved across usable responses.
+
+    First and last values are taken in request order (ties to the smaller
+    response id) among the responses where the value parses.  Every column is a
+    mergeable aggregate, so each task combines its rows per id before the
+    shuffle and an id with a large share of the responses costs one row per task.
+    """
+    rating = P.parse_rating(F.col("body").getField("imdbRating"))
+    votes = P.parse_votes(F.col("body").getField("imdbVotes"))
+    usable = responses.where(L.usable_payload()).select(
+        "imdb_id", "requested_at", "response_id", rating.alias("rating"), votes.alias("votes"))
+
+    def ordered(value: str) -> Column:
+        return F.when(F.col(value).isNotNull(),
+                      F.struct("requested_at", "response_id", F.col(value).alias("v")))
+
+    per_id = usable.groupBy("imdb_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count("rating").alias("rated_responses"),
+        F.min("requested_at").alias("first_requested_at"),
+        F.max("requested_at").alias("last_requested_at"),
+        F.min(ordered("rating")).getField("v").alias("first_rating"),
+        F.max(ordered("rating")).getField("v").alias("last_rating"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+        F.count_distinct("rating").alias("distinct_ratings"),
+        F.min(ordered("votes")).getField("v").alias("first_votes"),
+        F.max(ordered("votes")).getField("v").alias("last_votes"))
+    return per_id.select(
+        "imdb_id", "responses", "rated_responses", "first_requested_at", "last_requested_at",
+        "first_rating", "last_rating",
+        (F.col("last_rating") - F.col("first_rating")).cast(P.RATING_TYPE).alias("rating_change"),
+        "min_rating", "max_rating", "distinct_ratings",
+        "first_votes", "last_votes",
+        (F.col("last_votes") - F.col("first_votes")).alias("vote_growth"),
+        (F.col("distinct_ratings") > 1).alias("rating_corrected"))
+
+
+# The error text the details service returns when it refuses a request for its rate limit.
+RATE_LIMITED = "Request limit reached!"
+
+
+def retry_storms(responses: DataFrame, links: DataFrame) -> DataFrame:
+    """Per external id and UTC request day: responses, refusals and crosswalk lookups.
+
+    ``responses_per_lookup`` compares how often an id was requested with how
+    often a listing led to it; a high value with many rate-limited responses
+    marks a retry storm.  Both sides are aggregated before the full join, so a
+    hot id reaches the join as one row per day.
+    """
+    error = F.col("body").getField("Error")
+    asked = (responses.select("imdb_id", utc_day("requested_at").alias("request_day"),
+                              L.usable_payload().alias("_ok"), error.alias("_error"))
+             .groupBy("imdb_id", "request_day")
+             .agg(F.count(F.lit(1)).alias("responses"),
+                  F.count_if(~F.col("_ok")).alias("failed"),
+                  F.count_if(F.col("_error") == F.lit(RATE_LIMITED)).alias("rate_limited")))
+    looked = (links.where(L.nonempty_text("imdb_id"))
+              .groupBy("imdb_id", utc_day("looked_up_at").alias("request_day"))
+              .agg(F.count(F.lit(1)).alias("lookups")))
+    both = asked.join(looked, ["imdb_id", "request_day"], "full")
+    n = F.coalesce("responses", F.lit(0)).cast("bigint")
+    limited = F.coalesce("rate_limited", F.lit(0)).cast("bigint")
+    lookups = F.coalesce("lookups", F.lit(0)).cast("bigint")
+    return both.select(
+        "imdb_id", "request_day", n.alias("responses"),
+        F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
+        limited.alias("rate_limited"),
+        F.when(n > 0, limited / n).alias("rate_limited_share"),
+        lookups.alias("lookups"),
+        F.when(lookups > 0, n / lookups).alias("responses_per_lookup"))

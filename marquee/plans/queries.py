@@ -457,6 +457,17 @@ def rank_movement(spark, data_dir):
     return R.rank_movement(read_table(spark, data_dir, "trending_pages"))
 
 
+def rating_drift(spark, data_dir):
+    """Per external id, how its rating and vote count moved across usable responses."""
+    return R.rating_drift(read_table(spark, data_dir, "detail_responses"))
+
+
+def retry_storms(spark, data_dir):
+    """Per external id and request day: responses, rate-limited refusals and lookups."""
+    return R.retry_storms(read_table(spark, data_dir, "detail_responses"),
+                          read_table(spark, data_dir, "id_links"))
+
+
 def approx_distinct_films_daily(spark, data_dir):
     """Estimated distinct films landed per snapshot date."""
     return R.approx_distinct_films_daily(read_table(spark, data_dir, "trending_pages"))

@@ -217,6 +217,74 @@ SELECT tmdb_id, previous_rank, newest_rank, (previous_rank - newest_rank)::INTEG
 FROM best
 """
 
+# The rating and vote-count parses, as in the column parsers: a full-match pattern, then a cast.
+_RATING = (r"CASE WHEN regexp_matches(body.imdbRating, '^\s*([+-]?(\d+(\.\d*)?|\.\d+))\s*$') "
+           r"THEN TRY_CAST(regexp_extract(body.imdbRating, '^\s*([+-]?(\d+(\.\d*)?|\.\d+))\s*$', 1) "
+           "AS DECIMAL(18,6)) END")
+_VOTES = (r"CASE WHEN regexp_matches(replace(body.imdbVotes, ',', ''), '^\s*([+-]?\d+)\s*$') "
+          r"THEN TRY_CAST(regexp_extract(replace(body.imdbVotes, ',', ''), '^\s*([+-]?\d+)\s*$', 1) "
+          "AS BIGINT) END")
+
+RATING_DRIFT = f"""
+WITH usable AS (
+  SELECT imdb_id, requested_at, response_id, {_RATING} AS rating, {_VOTES} AS votes
+  FROM detail_responses
+  WHERE body IS NOT NULL AND {_ANY_BODY_FIELD} IS NOT NULL
+    AND body.Response IS DISTINCT FROM 'False'),
+per_id AS (
+  SELECT imdb_id, count(*) AS responses, count(rating) AS rated_responses,
+         min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at,
+         min(rating) AS min_rating, max(rating) AS max_rating,
+         count(DISTINCT rating) AS distinct_ratings
+  FROM usable GROUP BY imdb_id),
+rated AS (
+  SELECT imdb_id, rating,
+         row_number() OVER (PARTITION BY imdb_id ORDER BY requested_at, response_id) AS up,
+         row_number() OVER (PARTITION BY imdb_id ORDER BY requested_at DESC, response_id DESC)
+           AS down
+  FROM usable WHERE rating IS NOT NULL),
+voted AS (
+  SELECT imdb_id, votes,
+         row_number() OVER (PARTITION BY imdb_id ORDER BY requested_at, response_id) AS up,
+         row_number() OVER (PARTITION BY imdb_id ORDER BY requested_at DESC, response_id DESC)
+           AS down
+  FROM usable WHERE votes IS NOT NULL)
+SELECT p.imdb_id, p.responses, p.rated_responses, p.first_requested_at, p.last_requested_at,
+       rf.rating AS first_rating, rl.rating AS last_rating,
+       (rl.rating - rf.rating)::DECIMAL(18,6) AS rating_change,
+       p.min_rating, p.max_rating, p.distinct_ratings,
+       vf.votes AS first_votes, vl.votes AS last_votes, vl.votes - vf.votes AS vote_growth,
+       p.distinct_ratings > 1 AS rating_corrected
+FROM per_id p
+LEFT JOIN rated rf ON rf.imdb_id = p.imdb_id AND rf.up = 1
+LEFT JOIN rated rl ON rl.imdb_id = p.imdb_id AND rl.down = 1
+LEFT JOIN voted vf ON vf.imdb_id = p.imdb_id AND vf.up = 1
+LEFT JOIN voted vl ON vl.imdb_id = p.imdb_id AND vl.down = 1
+"""
+
+RETRY_STORMS = f"""
+WITH asked AS (
+  SELECT imdb_id, CAST(requested_at AS DATE) AS request_day, count(*) AS responses,
+         count(*) FILTER (WHERE NOT (body IS NOT NULL AND {_ANY_BODY_FIELD} IS NOT NULL
+                                     AND body.Response IS DISTINCT FROM 'False')) AS failed,
+         count(*) FILTER (WHERE body.Error = 'Request limit reached!') AS rate_limited
+  FROM detail_responses GROUP BY 1, 2),
+looked AS (
+  SELECT imdb_id, CAST(looked_up_at AS DATE) AS request_day, count(*) AS lookups
+  FROM id_links WHERE imdb_id IS NOT NULL AND imdb_id <> '' GROUP BY 1, 2),
+both_sides AS (
+  SELECT coalesce(a.imdb_id, l.imdb_id) AS imdb_id,
+         coalesce(a.request_day, l.request_day) AS request_day,
+         coalesce(a.responses, 0)::BIGINT AS responses, coalesce(a.failed, 0)::BIGINT AS failed,
+         coalesce(a.rate_limited, 0)::BIGINT AS rate_limited,
+         coalesce(l.lookups, 0)::BIGINT AS lookups
+  FROM asked a FULL JOIN looked l ON a.imdb_id = l.imdb_id AND a.request_day = l.request_day)
+SELECT imdb_id, request_day, responses, failed, rate_limited,
+       CASE WHEN responses > 0 THEN rate_limited / responses END AS rate_limited_share,
+       lookups, CASE WHEN lookups > 0 THEN responses / lookups END AS responses_per_lookup
+FROM both_sides
+"""
+
 QUERIES = {
     "valid_key_filter": VALID_KEY_FILTER,
     "error_payload_filter": ERROR_PAYLOAD_FILTER,
@@ -235,4 +303,6 @@ QUERIES = {
     "unnest_catalog_entries": UNNEST_CATALOG_ENTRIES,
     "label_fallback": LABEL_FALLBACK,
     "rank_movement": RANK_MOVEMENT,
+    "rating_drift": RATING_DRIFT,
+    "retry_storms": RETRY_STORMS,
 }

@@ -65,3 +65,69 @@ def test_ranked_entries_match_brute_force(spark, seed, block):
     got = sorted(((r.snapshot_date, r.page, r.position, r.list_rank, r.tmdb_id) for r in got),
                  key=repr)
     assert got == brute_ranks(rows)
+
+
+def _responses(spark, rows):
+    """Detail responses from (response_id, imdb_id, requested_at, body fields or None)."""
+    from pyspark.sql import Row
+    from pyspark.sql import types as T
+
+    from marquee.sources.tables import BODY_FIELDS, BODY_SCHEMA
+
+    schema = T.StructType([T.StructField("response_id", T.LongType()),
+                           T.StructField("imdb_id", T.StringType()),
+                           T.StructField("requested_at", T.TimestampType()),
+                           T.StructField("body", BODY_SCHEMA)])
+    data = [(rid, imdb, at, None if f is None else Row(**{k: f.get(k) for k in BODY_FIELDS}))
+            for rid, imdb, at, f in rows]
+    return spark.createDataFrame(data, schema)
+
+
+def test_rating_drift_orders_by_time_then_response_id(spark):
+    minute = dt.timedelta(minutes=1)
+    # Made-up responses: a tie in request time, unparseable and sentinel values, a failure.
+    rows = [
+        (1, "tt1", T0, {"imdbRating": "7.0", "imdbVotes": "1,000", "Response": "True"}),
+        (3, "tt1", T0 + minute, {"imdbRating": "7.4", "imdbVotes": "1,200"}),
+        (2, "tt1", T0 + minute, {"imdbRating": "7.2", "imdbVotes": "N/A"}),
+        (4, "tt1", T0 + 2 * minute, {"imdbRating": "7.5/10", "imdbVotes": "1,300"}),
+        (5, "tt1", T0 + 3 * minute, {"Response": "False", "Error": "Request limit reached!"}),
+        (6, "tt2", T0, {"imdbRating": "N/A", "Title": "x"}),
+        (7, "tt3", T0, None),
+    ]
+    got = {r.imdb_id: r for r in R.rating_drift(_responses(spark, rows)).collect()}
+    assert set(got) == {"tt1", "tt2"}
+    a = got["tt1"]
+    assert (a.responses, a.rated_responses, a.distinct_ratings) == (4, 3, 3)
+    assert (float(a.first_rating), float(a.last_rating), float(a.rating_change)) == (7.0, 7.4, 0.4)
+    assert (float(a.min_rating), float(a.max_rating)) == (7.0, 7.4)
+    assert (a.first_votes, a.last_votes, a.vote_growth) == (1000, 1300, 300)
+    assert a.rating_corrected
+    assert a.last_requested_at == (T0 + 2 * minute).replace(tzinfo=None)
+    b = got["tt2"]
+    assert (b.responses, b.rated_responses, b.first_rating, b.vote_growth) == (1, 0, None, None)
+    assert b.distinct_ratings == 0 and not b.rating_corrected
+
+
+def test_retry_storms_counts_refusals_against_lookups(spark):
+    day = dt.timedelta(days=1)
+    refusal = {"Response": "False", "Error": "Request limit reached!"}
+    # Made-up responses and lookups: one id retried on a day, one looked up but never answered.
+    rows = [(1, "tt1", T0, {"Title": "a"}), (2, "tt1", T0, refusal), (3, "tt1", T0, refusal),
+            (4, "tt1", T0 + day, None), (5, "tt2", T0, {"Title": "b"})]
+    links = spark.createDataFrame(
+        [(1, "tt1", T0), (2, "tt2", T0), (3, "tt3", T0), (4, "", T0), (5, None, T0)],
+        "tmdb_id bigint, imdb_id string, looked_up_at timestamp")
+    got = {(r.imdb_id, r.request_day): r
+           for r in R.retry_storms(_responses(spark, rows), links).collect()}
+    d0, d1 = T0.date(), (T0 + day).date()
+    assert set(got) == {("tt1", d0), ("tt1", d1), ("tt2", d0), ("tt3", d0)}
+    a = got[("tt1", d0)]
+    assert (a.responses, a.failed, a.rate_limited, a.lookups) == (3, 2, 2, 1)
+    assert a.rate_limited_share == pytest.approx(2 / 3) and a.responses_per_lookup == 3.0
+    b = got[("tt1", d1)]
+    assert (b.responses, b.failed, b.rate_limited, b.lookups, b.responses_per_lookup) == (
+        1, 1, 0, 0, None)
+    c = got[("tt3", d0)]
+    assert (c.responses, c.rate_limited_share, c.lookups, c.responses_per_lookup) == (
+        0, None, 1, 0.0)
