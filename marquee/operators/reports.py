@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import parsers as P
-from marquee.functions.tags import genre_tags
+from marquee.functions.tags import genre_tags, without_tags
 from marquee.operators import lookups as L
 from marquee.operators.formatting import DETAIL_PARSERS
 from marquee.operators.landing import (current_entries, current_landing, explode_results,
@@ -423,3 +423,27 @@ def retry_storms(responses: DataFrame, links: DataFrame) -> DataFrame:
         F.when(n > 0, limited / n).alias("rate_limited_share"),
         lookups.alias("lookups"),
         F.when(lookups > 0, n / lookups).alias("responses_per_lookup"))
+
+
+def genre_id_text_mismatch(joined: DataFrame) -> DataFrame:
+    """Joined films whose catalog genre ids and details genre text name different counts.
+
+    The catalog count is of distinct non-null ids; the details count is of the
+    normalised tags the recommender uses (the unknown tag left out).  ``side``
+    says which source is empty or names more genres.  A projection and filter
+    of the joined rows, so it adds no shuffle.
+    """
+    raw = F.col("genre_ids")
+    ids = F.when(raw.isNull(), F.lit(0)).otherwise(
+        F.size(F.array_distinct(F.filter(raw, lambda x: x.isNotNull()))))
+    tags = F.size(without_tags(genre_tags("Genre")))
+    n_ids, n_tags = F.col("genre_id_count"), F.col("genre_tag_count")
+    side = (F.when(n_ids == 0, F.lit("no_ids"))
+            .when(n_tags == 0, F.lit("no_text"))
+            .when(n_ids > n_tags, F.lit("more_ids"))
+            .otherwise(F.lit("more_text")))
+    return (joined.select("tmdb_id", "imdb_id", "title", ids.cast("int").alias("genre_id_count"),
+                          tags.cast("int").alias("genre_tag_count"))
+            .where(n_ids != n_tags)
+            .select("tmdb_id", "imdb_id", "title", "genre_id_count", "genre_tag_count",
+                    (n_ids - n_tags).alias("difference"), side.alias("side")))

@@ -283,6 +283,11 @@ def genre_tag_counts(spark, data_dir):
     return R.genre_tag_counts(joined(spark, data_dir, "genre_tag_counts"))
 
 
+
+def genre_id_text_mismatch(spark, data_dir):
+    """Newest-date joined films whose catalog genre ids and details genre text disagree in count."""
+    return R.genre_id_text_mismatch(joined(spark, data_dir, "genre_id_text_mismatch"))
+
 # -- recommendations -------------------------------------------------------
 
 def genre_overlap_pairs(spark, data_dir):

@@ -131,3 +131,22 @@ def test_retry_storms_counts_refusals_against_lookups(spark):
     c = got[("tt3", d0)]
     assert (c.responses, c.rate_limited_share, c.lookups, c.responses_per_lookup) == (
         0, None, 1, 0.0)
+
+
+def test_genre_id_text_mismatch_compares_distinct_counts(spark):
+    # Made-up joined rows: repeated and null ids, messy genre text, the unknown sentinel.
+    rows = [
+        (1, "tt1", "same", [28, 12], "Action, Adventure"),
+        (2, "tt2", "repeats", [28, 28, None], " action ,ACTION"),
+        (3, "tt3", "more ids", [28, 12, 16], "Action"),
+        (4, "tt4", "more text", [28], "Action,\tDrama, drama, Crime"),
+        (5, "tt5", "no ids", None, "Drama"),
+        (6, "tt6", "no text", [18], "N/A"),
+        (7, "tt7", "both empty", [], None),
+    ]
+    joined = spark.createDataFrame(
+        rows, "tmdb_id bigint, imdb_id string, title string, genre_ids array<bigint>, Genre string")
+    got = {r.tmdb_id: (r.genre_id_count, r.genre_tag_count, r.difference, r.side)
+           for r in R.genre_id_text_mismatch(joined).collect()}
+    assert got == {3: (3, 1, 2, "more_ids"), 4: (1, 3, -2, "more_text"),
+                   5: (0, 1, -1, "no_ids"), 6: (1, 0, 1, "no_text")}
