@@ -447,3 +447,35 @@ def genre_id_text_mismatch(joined: DataFrame) -> DataFrame:
             .where(n_ids != n_tags)
             .select("tmdb_id", "imdb_id", "title", "genre_id_count", "genre_tag_count",
                     (n_ids - n_tags).alias("difference"), side.alias("side")))
+
+
+def enriched_day_changes(history: DataFrame, newest: dt.date, previous: dt.date) -> DataFrame:
+    """Films enriched on both dates whose KPIs or similar-titles list differ between them.
+
+    A film's state on a date is the set of distinct values its rows take, so
+    repeated rows never count as a change.  Each state is grouped with the
+    dates it appears on; a state seen on only one date is a change.  Every
+    step is a grouped aggregate keyed by film and value, so no film's rows are
+    gathered into one list and a film with many rows stays cheap.
+    """
+    two = history.where(F.col("snapshot_date").isin([previous, newest]))
+    kpis = F.struct(*[F.col(c) for c in ("rating_diff", "box_office_per_vote", "popularity_score")])
+
+    def changed(state: Column, name: str) -> DataFrame:
+        per_state = (two.select("tmdb_id", "snapshot_date", state.alias("_state"))
+                     .groupBy("tmdb_id", "_state")
+                     .agg(F.count_distinct("snapshot_date").alias("_dates")))
+        return per_state.groupBy("tmdb_id").agg(F.max(F.col("_dates") < 2).alias(name))
+
+    is_new = F.col("snapshot_date") == F.lit(newest)
+    films = (two.groupBy("tmdb_id")
+             .agg(F.count_distinct("snapshot_date").alias("_dates"),
+                  F.max(F.when(~is_new, F.col("popularity_score"))).alias("previous_score"),
+                  F.max(F.when(is_new, F.col("popularity_score"))).alias("newest_score"))
+             .where(F.col("_dates") == 2).drop("_dates"))
+    out = (films.join(changed(kpis, "kpis_changed"), "tmdb_id")
+           .join(changed(F.col("recommended_similar"), "similar_changed"), "tmdb_id"))
+    return (out.where(F.col("kpis_changed") | F.col("similar_changed"))
+            .select("tmdb_id", F.lit(previous).cast("date").alias("previous_date"),
+                    F.lit(newest).cast("date").alias("newest_date"), "previous_score", "newest_score",
+                    "kpis_changed", "similar_changed"))

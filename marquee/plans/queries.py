@@ -431,6 +431,19 @@ def backfill_enriched_history(spark, data_dir):
                                           _out(spark, data_dir, "backfill_enriched_history"))
 
 
+
+def enriched_day_changes(spark, data_dir):
+    """Films whose KPIs or similar-titles list changed between the two newest enriched dates."""
+    land = _land(spark, data_dir)
+    newest = jobs.greatest_date(land.pages)
+    previous = None
+    if newest is not None:
+        previous = jobs.greatest_date(land.pages.where(F.col("snapshot_date") < F.lit(newest)))
+    days = [d for d in (previous, newest) if d is not None]
+    history = jobs.backfill_enriched_history(
+        spark, land, _out(spark, data_dir, "enriched_day_changes"), days=days)
+    return R.enriched_day_changes(history, newest, previous)
+
 # -- reports ---------------------------------------------------------------
 
 def trending_history(spark, data_dir):

@@ -150,3 +150,49 @@ def test_genre_id_text_mismatch_compares_distinct_counts(spark):
            for r in R.genre_id_text_mismatch(joined).collect()}
     assert got == {3: (3, 1, 2, "more_ids"), 4: (1, 3, -2, "more_text"),
                    5: (0, 1, -1, "no_ids"), 6: (1, 0, 1, "no_text")}
+
+
+def brute_day_changes(rows, newest, previous):
+    """(id, previous score, newest score, kpis changed, similar changed) by set comparison."""
+    state = {}
+    for day, fid, rd, bo, score, similar in rows:
+        if day not in (newest, previous):
+            continue
+        s = state.setdefault(fid, {newest: (set(), set(), []), previous: (set(), set(), [])})
+        s[day][0].add((rd, bo, score))
+        s[day][1].add(None if similar is None else tuple(similar))
+        s[day][2].append(score)
+    out = []
+    for fid, s in state.items():
+        if not s[newest][0] or not s[previous][0]:
+            continue
+        kpis, similar = s[newest][0] != s[previous][0], s[newest][1] != s[previous][1]
+        if kpis or similar:
+            best = [max((x for x in s[d][2] if x is not None), default=None)
+                    for d in (previous, newest)]
+            out.append((fid, *best, kpis, similar))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_enriched_day_changes_match_brute_force(spark, seed):
+    rng = random.Random(seed)
+    days = [DAY, DAY + dt.timedelta(days=1), DAY + dt.timedelta(days=3)]
+    # Made-up enriched rows: repeated rows, null KPIs and lists, an older date that is ignored.
+    rows = []
+    for _ in range(120):
+        row = (rng.choice(days), rng.randrange(12), rng.choice([None, -0.5, 0.0, 1.25]),
+               rng.choice([None, 10.0]), rng.choice([None, 3.0, 4.5]),
+               rng.choice([None, [], ["a"], ["a", "b"], ["b", "a"]]))
+        rows.append(row)
+        if rng.random() < 0.3:
+            rows.append(row)
+    history = spark.createDataFrame(
+        rows, "snapshot_date date, tmdb_id bigint, rating_diff double, "
+              "box_office_per_vote double, popularity_score double, "
+              "recommended_similar array<string>")
+    got = R.enriched_day_changes(history, days[2], days[1]).collect()
+    assert all((r.previous_date, r.newest_date) == (days[1], days[2]) for r in got)
+    got = sorted(((r.tmdb_id, r.previous_score, r.newest_score, r.kpis_changed,
+                   r.similar_changed) for r in got), key=repr)
+    assert got == brute_day_changes(rows, days[2], days[1])
