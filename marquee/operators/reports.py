@@ -479,3 +479,39 @@ def enriched_day_changes(history: DataFrame, newest: dt.date, previous: dt.date)
             .select("tmdb_id", F.lit(previous).cast("date").alias("previous_date"),
                     F.lit(newest).cast("date").alias("newest_date"), "previous_score", "newest_score",
                     "kpis_changed", "similar_changed"))
+
+
+def vote_velocity(pages: DataFrame) -> DataFrame:
+    """Per film and listed date: catalog votes and popularity, and growth since its last listing.
+
+    The current landings are first reduced to one row per film and date (the
+    greatest vote count and popularity the film shows that day), a partial
+    aggregate, so a film listed on many pages adds one row per task.  The
+    lag then runs over each film's dates only, bounded by the days landed.
+    """
+    fields = ("id", "vote_count", "popularity")
+    slim = pages.select("snapshot_date", "page", "run_id", "fetched_at",
+                        *[F.col(f"results.{f}").alias(f"_{f}") for f in fields])
+    # Only the three element fields reach the scan; the landing is chosen on them.
+    current = current_landing(slim).select(
+        "snapshot_date", F.arrays_zip(*[F.col(f"_{f}") for f in fields]).alias("results"))
+    films = (explode_results(current, keep=("snapshot_date",))
+             .select("snapshot_date",
+                     F.col("_el._id").alias("tmdb_id"), F.col("_el._vote_count").alias("vote_count"),
+                     F.col("_el._popularity").alias("popularity"))
+             .where(valid_film_id("tmdb_id"))
+             .groupBy("tmdb_id", "snapshot_date")
+             .agg(F.max("vote_count").alias("vote_count"), F.max("popularity").alias("popularity")))
+    w = Window.partitionBy("tmdb_id").orderBy("snapshot_date")
+    prev_date, prev_votes = F.lag("snapshot_date").over(w), F.lag("vote_count").over(w)
+    prev_pop = F.lag("popularity").over(w)
+    with_prev = films.select("tmdb_id", "snapshot_date", "vote_count", "popularity",
+                             prev_date.alias("previous_date"), prev_votes.alias("_pv"),
+                             prev_pop.alias("_pp"))
+    days = F.datediff("snapshot_date", "previous_date")
+    gain = F.col("vote_count") - F.col("_pv")
+    return with_prev.select(
+        "tmdb_id", "snapshot_date", "vote_count", "popularity", "previous_date",
+        days.cast("int").alias("days_since"), gain.alias("vote_gain"),
+        (gain / days).alias("votes_per_day"),
+        (F.col("popularity") - F.col("_pp")).alias("popularity_change"))

@@ -486,6 +486,11 @@ def retry_storms(spark, data_dir):
                           read_table(spark, data_dir, "id_links"))
 
 
+def vote_velocity(spark, data_dir):
+    """Per film and listed date: votes, popularity and growth since its previous listing."""
+    return R.vote_velocity(read_table(spark, data_dir, "trending_pages"))
+
+
 def approx_distinct_films_daily(spark, data_dir):
     """Estimated distinct films landed per snapshot date."""
     return R.approx_distinct_films_daily(read_table(spark, data_dir, "trending_pages"))

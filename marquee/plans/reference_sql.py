@@ -285,6 +285,23 @@ SELECT imdb_id, request_day, responses, failed, rate_limited,
 FROM both_sides
 """
 
+VOTE_VELOCITY = f"""
+WITH {_ELEMENTS},
+films AS (
+  SELECT e.id AS tmdb_id, snapshot_date, max(e.vote_count) AS vote_count,
+         max(e.popularity) AS popularity
+  FROM elements WHERE e.id IS NOT NULL AND e.id <> 0 GROUP BY 1, 2),
+with_prev AS (
+  SELECT *, lag(snapshot_date) OVER w AS previous_date, lag(vote_count) OVER w AS pv,
+         lag(popularity) OVER w AS pp
+  FROM films WINDOW w AS (PARTITION BY tmdb_id ORDER BY snapshot_date))
+SELECT tmdb_id, snapshot_date, vote_count, popularity, previous_date,
+       (snapshot_date - previous_date)::INTEGER AS days_since, vote_count - pv AS vote_gain,
+       (vote_count - pv) / (snapshot_date - previous_date) AS votes_per_day,
+       popularity - pp AS popularity_change
+FROM with_prev
+"""
+
 QUERIES = {
     "valid_key_filter": VALID_KEY_FILTER,
     "error_payload_filter": ERROR_PAYLOAD_FILTER,
@@ -305,4 +322,5 @@ QUERIES = {
     "rank_movement": RANK_MOVEMENT,
     "rating_drift": RATING_DRIFT,
     "retry_storms": RETRY_STORMS,
+    "vote_velocity": VOTE_VELOCITY,
 }

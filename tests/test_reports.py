@@ -196,3 +196,34 @@ def test_enriched_day_changes_match_brute_force(spark, seed):
     got = sorted(((r.tmdb_id, r.previous_score, r.newest_score, r.kpis_changed,
                    r.similar_changed) for r in got), key=repr)
     assert got == brute_day_changes(rows, days[2], days[1])
+
+
+def test_vote_velocity_uses_current_landings_and_daily_maxima(spark):
+    d1, d2, d4 = DAY, DAY + dt.timedelta(days=1), DAY + dt.timedelta(days=3)
+    later = T0 + dt.timedelta(minutes=5)
+
+    def el(fid, votes, pop):
+        return {"id": fid, "vote_count": votes, "popularity": pop}
+
+    # Made-up landings: a rerun that replaces a page, a film on two pages, ids 0 and null.
+    rows = [
+        (d1, 1, 1, T0, [el(7, 100, 1.0), el(0, 5, 9.0)]),
+        (d1, 1, 2, later, [el(7, 120, 2.0), el(None, 1, 1.0)]),
+        (d1, 2, 1, T0, [el(7, 90, 3.0), el(8, 10, None)]),
+        (d2, 1, 1, T0, [el(7, 150, 1.5)]),
+        (d2, 2, 1, T0, None),
+        (d4, 1, 1, T0, [el(7, 130, 1.0), el(8, 40, 2.0)]),
+    ]
+    pages = spark.createDataFrame(
+        rows, "snapshot_date date, page int, run_id bigint, fetched_at timestamp, "
+              "results array<struct<id: bigint, vote_count: bigint, popularity: double>>")
+    got = {(r.tmdb_id, r.snapshot_date): (r.vote_count, r.popularity, r.previous_date,
+                                          r.days_since, r.vote_gain, r.votes_per_day)
+           for r in R.vote_velocity(pages).collect()}
+    assert got == {
+        (7, d1): (120, 3.0, None, None, None, None),
+        (7, d2): (150, 1.5, d1, 1, 30, 30.0),
+        (7, d4): (130, 1.0, d2, 2, -20, -10.0),
+        (8, d1): (10, None, None, None, None, None),
+        (8, d4): (40, 2.0, d1, 3, 30, 10.0),
+    }
