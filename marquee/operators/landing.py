@@ -37,6 +37,16 @@ def current_landing(pages: DataFrame, key=("snapshot_date", "page"),
     return pages.groupBy(*key).agg(latest).select("_row.*")
 
 
+def with_element_fields(pages: DataFrame, fields, keep=("snapshot_date", "page", "run_id",
+                                                       "fetched_at")) -> DataFrame:
+    """Pages with ``results`` cut to the element ``fields``; the scan reads only those.
+
+    A null or empty ``results`` stays null or empty, so page sizes are kept.
+    """
+    zipped = F.arrays_zip(*[F.col(f"results.{f}").alias(f) for f in fields])
+    return pages.select(*keep, zipped.alias("results"))
+
+
 def explode_results(pages: DataFrame, keep=("snapshot_date", "run_id", "page", "fetched_at"),
                     outer: bool = False) -> DataFrame:
     """One row per results element with its 1-based ``position``.

@@ -17,7 +17,7 @@ from marquee.functions.tags import genre_tags, without_tags
 from marquee.operators import lookups as L
 from marquee.operators.formatting import DETAIL_PARSERS
 from marquee.operators.landing import (current_entries, current_landing, explode_results,
-                                       valid_film_id)
+                                       valid_film_id, with_element_fields)
 
 
 def results_size(c: str = "results") -> Column:
@@ -139,9 +139,7 @@ def ranked_entries(pages: DataFrame, block: int = PAGE_BLOCK) -> DataFrame:
     pages always carry their date and page number.
     """
     # Only the element ids are ranked, so the scan reads results.id alone.
-    ids = pages.select("snapshot_date", "page", "run_id", "fetched_at",
-                       F.arrays_zip(F.col("results.id").alias("id")).alias("results"))
-    current = current_landing(ids)
+    current = current_landing(with_element_fields(pages, ("id",)))
     offsets = current.join(page_offsets(current, block), ["snapshot_date", "page"])
     return (explode_results(offsets, keep=("snapshot_date", "page", "_offset"))
             .select("snapshot_date", "page", "position",
@@ -167,7 +165,9 @@ def trending_changes(pages: DataFrame) -> DataFrame:
     previous = pages.where(F.col("snapshot_date") < F.lit(newest)).agg(
         F.max("snapshot_date")).first()[0]
     days = [newest] + ([previous] if previous is not None else [])
-    listed = (current_entries(pages.where(F.col("snapshot_date").isin(days)), None)
+    ids = with_element_fields(pages.where(F.col("snapshot_date").isin(days)), ("id",))
+    listed = (explode_results(current_landing(ids), keep=("snapshot_date",))
+              .select("snapshot_date", F.col("_el.id").alias("id"))
               .where(valid_film_id("id"))
               .groupBy(F.col("id").alias("tmdb_id"))
               .agg(F.max(F.col("snapshot_date") == F.lit(newest)).alias("on_new"),
@@ -214,8 +214,7 @@ def approx_distinct_films_daily(pages: DataFrame, lg_k: int = 14) -> DataFrame:
     hashes while small, so small counts come out exact, and ``lg_k = 14`` keeps
     the relative error near 0.8%.  Sketches could be stored per day and merged.
     """
-    ids = (pages.select("snapshot_date", F.explode("results").alias("_el"))
-           .select("snapshot_date", F.col("_el.id").alias("id"))
+    ids = (pages.select("snapshot_date", F.explode("results.id").alias("id"))
            .where(valid_film_id("id")))
     all_dates = pages.select("snapshot_date").distinct()
     est = ids.groupBy("snapshot_date").agg(
@@ -309,7 +308,7 @@ def late_landings(pages: DataFrame) -> DataFrame:
 
 def complete_snapshot_dates(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Per date in either feed: current entries, responses, and whether both exist."""
-    entries = (current_landing(pages)
+    entries = (current_landing(with_element_fields(pages, ("id",)))
                .groupBy("snapshot_date").agg(F.sum(results_size()).alias("entries")))
     landed = (responses.groupBy(F.col("landed_date").alias("snapshot_date"))
               .agg(F.count(F.lit(1)).alias("responses")))
@@ -323,7 +322,7 @@ def complete_snapshot_dates(pages: DataFrame, responses: DataFrame) -> DataFrame
 def daily_catalog_counts(pages: DataFrame) -> DataFrame:
     """Per date: runs landed, and size and cleanliness of the current landing."""
     runs = pages.groupBy("snapshot_date").agg(F.count_distinct("run_id").alias("runs"))
-    current = current_landing(pages)
+    current = current_landing(with_element_fields(pages, ("id",)))
     per_page = current.groupBy("snapshot_date").agg(
         F.count_distinct("run_id").alias("current_runs"),
         F.count(F.lit(1)).alias("pages"),
@@ -489,16 +488,12 @@ def vote_velocity(pages: DataFrame) -> DataFrame:
     aggregate, so a film listed on many pages adds one row per task.  The
     lag then runs over each film's dates only, bounded by the days landed.
     """
-    fields = ("id", "vote_count", "popularity")
-    slim = pages.select("snapshot_date", "page", "run_id", "fetched_at",
-                        *[F.col(f"results.{f}").alias(f"_{f}") for f in fields])
     # Only the three element fields reach the scan; the landing is chosen on them.
-    current = current_landing(slim).select(
-        "snapshot_date", F.arrays_zip(*[F.col(f"_{f}") for f in fields]).alias("results"))
+    current = current_landing(with_element_fields(pages, ("id", "vote_count", "popularity")))
     films = (explode_results(current, keep=("snapshot_date",))
-             .select("snapshot_date",
-                     F.col("_el._id").alias("tmdb_id"), F.col("_el._vote_count").alias("vote_count"),
-                     F.col("_el._popularity").alias("popularity"))
+             .select("snapshot_date", F.col("_el.id").alias("tmdb_id"),
+                     F.col("_el.vote_count").alias("vote_count"),
+                     F.col("_el.popularity").alias("popularity"))
              .where(valid_film_id("tmdb_id"))
              .groupBy("tmdb_id", "snapshot_date")
              .agg(F.max("vote_count").alias("vote_count"), F.max("popularity").alias("popularity")))

@@ -227,3 +227,18 @@ def test_vote_velocity_uses_current_landings_and_daily_maxima(spark):
         (8, d1): (10, None, None, None, None, None),
         (8, d4): (40, 2.0, d1, 3, 30, 10.0),
     }
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_approx_distinct_films_daily_exact_when_small(spark, seed):
+    rows = random_pages(seed)
+    schema = ("snapshot_date date, page int, run_id bigint, fetched_at timestamp, "
+              "results array<struct<id: bigint>>")
+    got = {r.snapshot_date: r.approx_films
+           for r in R.approx_distinct_films_daily(spark.createDataFrame(rows, schema)).collect()}
+    want = {}
+    for day, _, _, _, results in rows:
+        ids = want.setdefault(day, set())
+        ids.update(el["id"] for el in results or [] if el["id"] not in (None, 0))
+    # The sketch keeps exact hashes while small, so few ids give the exact count.
+    assert got == {day: float(len(ids)) for day, ids in want.items()}
