@@ -23,7 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.landing import current_entries, for_date, valid_film_id
+from marquee.operators.landing import (current_landing, explode_results, for_date,
+                                       valid_film_id, with_element_fields)
 from marquee.functions.parsers import label_fallback
 from marquee.sources.tables import BODY_FIELDS
 
@@ -157,9 +158,12 @@ def resolve_ids(pages: DataFrame, links: DataFrame, day: dt.date | None,
     Films with a null or 0 id are left out; an unresolved film keeps a null id.
     ``span`` is the date's fetch span (see :func:`fetch_span`), found when not given.
     """
-    entries = (current_entries(pages, day).where(valid_film_id("id"))
-               .select("snapshot_date", "page", "position", F.col("id").alias("tmdb_id"),
-                       label_fallback("title", "name").alias("label"), "fetched_at"))
+    # Only the id and the two label fields are read and shuffled with each page.
+    slim = with_element_fields(for_date(pages, day), ("id", "title", "name"))
+    entries = (explode_results(current_landing(slim), keep=("snapshot_date", "page", "fetched_at"))
+               .where(valid_film_id("_el.id"))
+               .select("snapshot_date", "page", "position", F.col("_el.id").alias("tmdb_id"),
+                       label_fallback("_el.title", "_el.name").alias("label"), "fetched_at"))
     lookups = links.select("tmdb_id", "imdb_id", "looked_up_at")
     span = span if span is not None else fetch_span(pages, day)
     found = latest_within(entries, lookups, left_key="tmdb_id", right_key="tmdb_id",

@@ -17,7 +17,7 @@ from marquee.functions.tags import genre_tags, without_tags
 from marquee.operators import lookups as L
 from marquee.operators.formatting import DETAIL_PARSERS
 from marquee.operators.landing import (current_entries, current_landing, explode_results,
-                                       valid_film_id, with_element_fields)
+                                       for_date, valid_film_id, with_element_fields)
 
 
 def results_size(c: str = "results") -> Column:
@@ -250,7 +250,9 @@ def detail_field_quality(responses: DataFrame) -> DataFrame:
 def unmatched_entries(pages: DataFrame, links: DataFrame, responses: DataFrame,
                       day: dt.date) -> DataFrame:
     """Listed films of ``day`` without a details record, with the first reason."""
-    entries = current_entries(pages, day).select("page", "position", F.col("id").alias("tmdb_id"))
+    ids = with_element_fields(for_date(pages, day), ("id",))
+    entries = (explode_results(current_landing(ids), keep=("page",))
+               .select("page", "position", F.col("_el.id").alias("tmdb_id")))
     span = L.fetch_span(pages, day)
     resolved = L.resolve_ids(pages, links, day, span=span)
     found = L.lookup_details(resolved, responses, span=span)
