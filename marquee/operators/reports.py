@@ -512,3 +512,21 @@ def vote_velocity(pages: DataFrame) -> DataFrame:
         days.cast("int").alias("days_since"), gain.alias("vote_gain"),
         (gain / days).alias("votes_per_day"),
         (F.col("popularity") - F.col("_pp")).alias("popularity_change"))
+
+
+def field_coverage(serving: DataFrame) -> DataFrame:
+    """Per serving field: documents, documents with a non-null value, and their share.
+
+    One global aggregate of per-field counts (each task counts its rows before
+    the single-row merge), then one output row per field in the serving order.
+    """
+    names = serving.columns
+    counts = serving.agg(F.count(F.lit(1)).alias("_docs"),
+                         *[F.count(serving[c]).alias(f"_c{i}") for i, c in enumerate(names)])
+    rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("field"),
+                              F.col(f"_c{i}").alias("present"))
+                     for i, c in enumerate(names)])
+    docs = F.col("_docs")
+    return (counts.select(docs, F.explode(rows).alias("f"))
+            .select("f.position", "f.field", docs.alias("documents"), "f.present",
+                    F.when(docs > 0, F.col("f.present") / docs).alias("coverage")))

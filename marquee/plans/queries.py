@@ -350,6 +350,11 @@ def publish_serving(spark, data_dir):
     return published(spark, data_dir, "publish_serving").serving
 
 
+def serving_field_coverage(spark, data_dir):
+    """Per serving field of the newest date's published rows: how many documents carry a value."""
+    return R.field_coverage(published(spark, data_dir, "serving_field_coverage").serving)
+
+
 def sparse_documents(spark, data_dir):
     """One sparse JSON document per serving row."""
     return published(spark, data_dir, "sparse_documents").documents

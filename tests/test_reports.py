@@ -242,3 +242,16 @@ def test_approx_distinct_films_daily_exact_when_small(spark, seed):
         ids.update(el["id"] for el in results or [] if el["id"] not in (None, 0))
     # The sketch keeps exact hashes while small, so few ids give the exact count.
     assert got == {day: float(len(ids)) for day, ids in want.items()}
+
+
+def test_field_coverage_counts_non_null_values(spark):
+    # Made-up serving rows: null text, an empty list (present) and a null list.
+    serving = spark.createDataFrame(
+        [(1, "a", [1]), (2, None, []), (3, "c", None), (4, "", None)],
+        "tmdb_id bigint, title string, genres array<int>")
+    got = [tuple(r) for r in R.field_coverage(serving).orderBy("position").collect()]
+    assert got == [(1, "tmdb_id", 4, 4, 1.0), (2, "title", 4, 3, 0.75),
+                   (3, "genres", 4, 2, 0.5)]
+    empty = R.field_coverage(serving.limit(0)).collect()
+    assert [(r.field, r.documents, r.present, r.coverage) for r in empty] == [
+        ("tmdb_id", 0, 0, None), ("title", 0, 0, None), ("genres", 0, 0, None)]
