@@ -85,6 +85,11 @@ def randomness(codes: Column, k: int) -> Column:
     return F.least(F.lit(1.0), 3 * F.least(tail(uniform), 2 * tail(runs), 2 * tail(serial)))
 
 
+def symbols(token: Column, alphabet: str) -> Column:
+    """The place of each character in the alphabet."""
+    return F.transform(F.split(token, ""), lambda x: F.instr(F.lit(alphabet), x) - 1)
+
+
 def judged(found: Column) -> Column:
     """Candidates with their test family (encoding and length class) and p-value bin."""
 
@@ -94,8 +99,7 @@ def judged(found: Column) -> Column:
         for name in ("base64", "base32", "hex"):
             pattern, alphabet = ALPHABETS[name]
             read = F.upper(token) if name == "hex" else token
-            codes = F.transform(F.split(read, ""), lambda x, a=alphabet: F.instr(F.lit(a), x) - 1)
-            value = randomness(codes, len(alphabet))
+            value = randomness(symbols(read, alphabet), len(alphabet))
             fits = c["match"].rlike(pattern)
             encoding = F.when(fits, F.lit(name)).otherwise(encoding)
             chance = value if chance is None else F.when(fits, value).otherwise(chance)
