@@ -18,6 +18,7 @@ records can still meet it.  Counts are combined in each task before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .hashing import RangeHash, Powers, byte_rows
-from .rows import join_documents
+from .rows import join_documents, unpacked
 
 RUN = "whole boolean, anchor int, low int, high int"
 
@@ -132,10 +133,37 @@ def counted(found: DataFrame) -> DataFrame:
                     (place == F.col("leader")).alias("leads")))
 
 
-def by_document(found: DataFrame) -> DataFrame:
-    """The records of each document in one list; its length is bounded by the document's."""
-    return found.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("whole", "anchor", "low", "high", "n", "leads")).alias("found"))
+def settled(found: DataFrame, window: int) -> DataFrame:
+    """What counted records say about each document; its size is bounded by the document's.
+
+    ``covered`` has the disjoint spans of units whose windows occur elsewhere, and ``open`` the
+    runs to split further.
+    """
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            covered, still_open = [], []
+            for own in lists(batch.column("found")):
+                covered.append(np.stack(covered_spans(own, window)))
+                still_open.append(open_runs(own))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"),
+                 struct_lists(covered, ["low", "high"]), struct_lists(still_open, ["anchor", "low", "high"])],
+                names=["doc_id", "text_hash", "covered", "open"])
+
+    ids = T.StructType([found.schema["doc_id"], found.schema["text_hash"]])
+    schema = T.StructType(ids.fields + T.StructType.fromDDL(
+        "covered array<struct<low:int,high:int>>, open array<struct<anchor:int,low:int,high:int>>").fields)
+    return (found.groupBy("doc_id", "text_hash")
+            .agg(F.collect_list(F.struct("whole", "anchor", "low", "high", "n", "leads")).alias("found"))
+            .mapInArrow(settle, schema))
+
+
+def struct_lists(rows: list[np.ndarray], names: list[str]) -> pa.ListArray:
+    """A list column of integer structs from one array (fields x items) per row."""
+    ends = np.cumsum([0, *(r.shape[1] for r in rows)]).astype(np.int32)
+    flat = np.concatenate(rows, axis=1).astype(np.int32) if rows else np.zeros((len(names), 0), np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(list(map(pa.array, flat)), names))
 
 
 def first_records(docs: DataFrame, sequence: Callable, window: int, gram: int) -> DataFrame:
@@ -157,43 +185,44 @@ def first_records(docs: DataFrame, sequence: Callable, window: int, gram: int) -
     return docs.mapInArrow(emit, record_schema(docs))
 
 
-def split_records(docs: DataFrame, found: DataFrame, sequence: Callable, window: int, gram: int,
+def split_records(packed: DataFrame, state: DataFrame, sequence: Callable, window: int, gram: int,
                   step: int) -> DataFrame:
-    """Records of the runs that ``found`` leaves open, cut into parts of up to ``step`` windows."""
+    """Records of the runs that ``state`` leaves open, cut into parts of up to ``step`` windows."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Powers()
         for batch in batches:
             rows, parts = [], []
-            for i, (data, own) in enumerate(zip(byte_rows(batch.column("text")),
-                                                lists(batch.column("found")))):
-                runs = open_runs(own)
-                if runs.size:
+            for i, (text, own) in enumerate(zip(unpacked(batch), lists(batch.column("open")))):
+                if len(own["low"]):
+                    runs = (own[k].astype(np.int64) for k in ("anchor", "low", "high"))
                     anchor, low, high, part = split_runs(*runs, step)
                     rows.append(i)
-                    parts.append(record_hashes(RangeHash(sequence(data, table), table), window,
-                                               gram, anchor, low, high, part, step))
+                    values = sequence(np.frombuffer(text, np.uint8), table)
+                    parts.append(record_hashes(RangeHash(values, table), window, gram, anchor, low, high,
+                                               part, step))
             yield records(batch, rows, parts)
 
-    return (join_documents(docs, by_document(found), "inner")
-            .mapInArrow(emit, record_schema(docs)))
+    return join_documents(packed, state, "inner").mapInArrow(emit, record_schema(packed))
 
 
 def covered_spans(found: dict[str, np.ndarray], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Disjoint, maximal spans of units that repeated windows cover, in order."""
-    order = np.argsort(found["low"], kind="stable")
-    low = found["low"][order].astype(np.int64)
-    reach = np.maximum.accumulate(found["high"][order].astype(np.int64) + window)
+    """Disjoint, maximal spans of units that repeated windows cover, in order.
+
+    ``found`` has first and last starts of windows, or plain spans if ``window`` is 0.
+    """
+    low, high = found["low"].astype(np.int64), found["high"].astype(np.int64) + window
+    if "whole" in found:
+        low, high = low[found["whole"]], high[found["whole"]]
+    order = np.argsort(low, kind="stable")
+    low, reach = low[order], np.maximum.accumulate(high[order])
     if not len(low):
         return low, reach
     new = np.flatnonzero(np.concatenate([[True], low[1:] > reach[:-1]]))
     return low[new], reach[np.concatenate([new[1:], [len(low)]]) - 1]
 
 
-def repeated_runs(found: list[DataFrame]) -> DataFrame:
-    """Per document, the runs of all passes whose every window occurs elsewhere."""
-    every = found[0]
-    for other in found[1:]:
-        every = every.unionByName(other)
-    return every.filter("whole").groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("low", "high")).alias("found"))
+def all_covered(states: list[DataFrame]) -> DataFrame:
+    """Per document, the covered spans of all passes in one list."""
+    every = reduce(DataFrame.union, (s.select("doc_id", "text_hash", "covered") for s in states))
+    return every.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("covered")).alias("found"))

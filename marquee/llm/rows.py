@@ -7,8 +7,12 @@ Null ids are ids of their own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def documents_of(docs: DataFrame) -> DataFrame:
@@ -22,3 +26,26 @@ def join_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     same = (docs["doc_id"].eqNullSafe(found["found_id"])
             & (docs["text_hash"] == found["found_hash"]))
     return docs.join(found, same, how).drop("found_id", "found_hash")
+
+
+def packed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with each text compressed, for texts that are shuffled; ``unpacked`` restores them."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(t.as_buffer() if t.is_valid else b"") for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"),
+                 pa.array([len(t) for t in texts], pa.int64()),
+                 pa.array([pa.compress(t, codec="zstd", asbytes=True) for t in texts], pa.binary())],
+                names=["doc_id", "text_hash", "n_bytes", "packed"])
+
+    schema = T.StructType([docs.schema["doc_id"], docs.schema["text_hash"],
+                           *T.StructType.fromDDL("n_bytes bigint, packed binary").fields])
+    return docs.mapInArrow(pack, schema)
+
+
+def unpacked(batch: pa.RecordBatch) -> Iterator[bytes]:
+    """The UTF-8 bytes of each text of a packed batch."""
+    for packed, size in zip(batch.column("packed"), batch.column("n_bytes").to_pylist()):
+        yield pa.decompress(packed.as_buffer(), size, codec="zstd", asbytes=True)

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .hashing import NON_SPACE, Powers, RangeHash, byte_rows, word_spans, word_values
-from .repeats import (by_document, counted, covered_spans, first_records, lists, mix_kind, open_runs,
-                      record_schema, records, repeated_runs)
-from .rows import documents_of, join_documents
+from ..sources.lake import ensure_checkpoint_dir
+from .hashing import NON_SPACE, Powers, RangeHash, word_spans, word_values
+from .repeats import (all_covered, counted, covered_spans, first_records, lists, mix_kind, record_schema,
+                      records, settled)
+from .rows import documents_of, join_documents, packed_documents, unpacked
 
 GRAM = 6
 
@@ -40,28 +41,27 @@ def marked(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(np.cumsum(steps[:-1]) > 0)
 
 
-def probe(docs: DataFrame, found: DataFrame, width: int, places) -> DataFrame:
+def probe(packed: DataFrame, found: DataFrame, width: int, places) -> DataFrame:
     """Hashes of the ``width``-word ranges that start where ``places(found, n)`` says.
 
-    ``whole`` marks those that are reference blocks, which start at multiples of the width.
+    ``found`` has the list ``open`` per document.  ``whole`` marks the ranges that are reference
+    blocks, which start at multiples of the width.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Powers()
         for batch in batches:
             rows, parts = [], []
-            for i, (data, own) in enumerate(zip(byte_rows(batch.column("text")),
-                                                lists(batch.column("found")))):
-                values = word_sequence(data, table)
+            for i, (text, own) in enumerate(zip(unpacked(batch), lists(batch.column("open")))):
+                if not len(own["low"]):
+                    continue
+                values = word_sequence(np.frombuffer(text, np.uint8), table)
                 at = places(own, len(values) - width + 1)
-                if len(at):
-                    rows.append(i)
-                    hashes = mix_kind(RangeHash(values, table).of(at, at + width))
-                    parts.append((hashes, at % width == 0, at, at, at))
+                rows.append(i)
+                parts.append((mix_kind(RangeHash(values, table).of(at, at + width)), at % width == 0, at, at, at))
             yield records(batch, rows, parts)
 
-    return (join_documents(docs, by_document(found), "inner")
-            .mapInArrow(emit, record_schema(docs)))
+    return join_documents(packed, found, "inner").mapInArrow(emit, record_schema(packed))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
@@ -71,31 +71,33 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     and ``kept`` (the other words, joined by one space), one row per row of ``docs``.  A null
     text has no words; shorter texts stay whole; repeated rows are repeats of each other.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     docs = documents_of(docs)
+    packed = packed_documents(docs)
     width = (length + 1) // 2
-    screened = counted(first_records(docs, word_sequence, length, GRAM))
+    screened = settled(counted(first_records(docs, word_sequence, length, GRAM)), length).checkpoint()
 
     def rolling(own: dict, size: int) -> np.ndarray:
-        _, low, high = open_runs(own)
-        return marked(low, high + length - width + 1, max(size, 0))
+        return marked(own["low"], own["high"] + length - width + 1, size)
 
     def around(own: dict, size: int) -> np.ndarray:
-        return marked(own["low"] - (length - width), own["low"].astype(np.int64) + 1, max(size, 0))
+        return marked(own["low"] - (length - width), own["low"] + 1, max(size, 0))
 
-    blocks = probe(docs, screened, width, rolling)
+    blocks = probe(packed, screened, width, rolling)
     index = (blocks.groupBy("hash").agg(F.count("*").alias("n"), F.max("whole").alias("indexed"))
-             .filter("indexed AND n > 1"))
-    hits = blocks.join(index.select("hash", "n"), "hash").withColumn("leads", F.lit(False))
-    windows = counted(probe(docs, hits, length, around)).withColumn("whole", F.lit(True))
+             .filter("indexed AND n > 1").select("hash"))
+    hits = (blocks.select("doc_id", "text_hash", "hash", "low").join(index, "hash", "left_semi")
+            .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("low")).alias("open")))
+    windows = counted(probe(packed, hits, length, around).withColumn("whole", F.lit(True)))
+    states = [screened, settled(windows, length)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, kept = [], []
-            for data, own in zip(byte_rows(batch.column("text")), lists(batch.column("found"))):
-                text = data.tobytes()
-                starts, ends = word_spans(data, NON_SPACE)
+            for text, own in zip(unpacked(batch), lists(batch.column("found"))):
+                starts, ends = word_spans(np.frombuffer(text, np.uint8), NON_SPACE)
                 keep = np.ones(len(starts), dtype=bool)
-                for start, end in zip(*covered_spans(own, length)):
+                for start, end in zip(*covered_spans(own, 0)):
                     keep[start:end] = False
                 words = [text[a:b] for a, b in zip(starts[keep].tolist(), ends[keep].tolist())]
                 kept.append(b" ".join(words))
@@ -108,5 +110,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
 
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(
         "n_words bigint, n_removed bigint, kept string").fields])
-    return (join_documents(docs, repeated_runs([screened, windows]), "left")
+    return (join_documents(packed, all_covered(states), "left")
             .mapInArrow(cut, schema))

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .hashing import BYTE_VALUES, byte_rows
-from .repeats import counted, covered_spans, first_records, lists, repeated_runs, split_records
-from .rows import documents_of, join_documents
+from ..sources.lake import ensure_checkpoint_dir
+from .hashing import BYTE_VALUES
+from .repeats import all_covered, counted, covered_spans, first_records, lists, settled, split_records
+from .rows import documents_of, join_documents, packed_documents, unpacked
 
 # Bytes of the first digit, and how many neighbouring suffixes share the later ones.
 GRAM, STEPS = 32, (16, 1)
@@ -36,21 +37,22 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     ``kept`` (binary, as a cut can fall inside a character), one row per row of ``docs``.
     A null text is empty; shorter texts stay whole; repeated rows are repeats of each other.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     docs = documents_of(docs)
-    found = [counted(first_records(docs, byte_sequence, length, GRAM))]
+    packed = packed_documents(docs)
+    states = [settled(counted(first_records(docs, byte_sequence, length, GRAM)), length).checkpoint()]
     for step in STEPS:
-        found.append(counted(split_records(docs, found[-1], byte_sequence, length, GRAM, step)))
+        found = counted(split_records(packed, states[-1], byte_sequence, length, GRAM, step))
+        states.append(settled(found, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, kept = [], []
-            for data, own in zip(byte_rows(batch.column("text")), lists(batch.column("found"))):
-                starts, ends = covered_spans(own, length)
-                keep = np.ones(len(data), dtype=bool)
-                for start, end in zip(starts, ends):
-                    keep[start:end] = False
-                kept.append(data[keep].tobytes() if len(starts) else data.tobytes())
-                counts.append((len(data), len(data) - len(kept[-1]), len(starts)))
+            for text, own in zip(unpacked(batch), lists(batch.column("found"))):
+                starts, ends = covered_spans(own, 0)
+                bounds = zip([0, *ends.tolist()], [*starts.tolist(), len(text)])
+                kept.append(b"".join([text[a:b] for a, b in bounds]))
+                counts.append((len(text), len(text) - len(kept[-1]), len(starts)))
             columns = np.array(counts, dtype=np.int64).reshape(-1, 3).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, columns), pa.array(kept, pa.binary())],
@@ -58,4 +60,4 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
 
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(
         "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").fields])
-    return join_documents(docs, repeated_runs(found), "left").mapInArrow(cut, schema)
+    return join_documents(packed, all_covered(states), "left").mapInArrow(cut, schema)
