@@ -4,7 +4,8 @@ Two lines are one edit apart if deleting one character from either gives the sam
 if one of them is what the other leaves after a deletion.  Each line therefore emits a hash
 of itself and of all its variants, equal variants are joined, and the edit distance of the
 pairs is verified.  Exact copies are folded first.  A line can only have a neighbour if it
-shares its first or last half with another line, so other lines emit no variants.
+shares its first or last half with another line, and all but a small part of itself, so other
+lines emit no variants.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.lake import ensure_checkpoint_dir
 from .hashing import Powers, RangeHash, mix
 from .repeats import lists
-from .rows import documents_of, join_documents
+from .rows import documents_of, join_documents, packed_documents, unpacked
+
+PARTS = 16
 
 
 def line_spans(text: str, table: Powers):
@@ -79,41 +83,78 @@ def read_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return docs.mapInArrow(emit, schema)
 
 
-def variants(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The text of the given lines (``doc_id``, ``text_hash``, ``line``) and all their variants."""
-    wanted = lines.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("line", "hash")).alias("found"))
+def line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``lines`` (``first``, ``hash``) with their text as ``content``."""
+    wanted = lines.groupBy("first.doc_id", "first.text_hash").agg(
+        F.collect_list(F.struct("first.line", "hash")).alias("found"))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content, numbers = [], []
+            for text, own in zip(unpacked(batch), lists(batch.column("found"))):
+                split = text.split(b"\n")
+                content += [split[line] for line in own["line"].tolist()]
+                numbers += own["hash"].tolist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(numbers, pa.int64()), pa.array(content, pa.binary()).cast(pa.string())],
+                names=["hash", "content"])
+
+    return (join_documents(packed_documents(docs), wanted, "inner")
+            .mapInArrow(emit, "hash bigint, content string").dropDuplicates(["hash"])
+            .join(lines.select("hash", "first"), "hash"))
+
+
+def with_hashes(texts: DataFrame, name: str, compute) -> DataFrame:
+    """``texts`` with the array of hashes that ``compute(hashes, length)`` gives for each content."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Powers()
         for batch in batches:
-            for text, own in zip(batch.column("text"), lists(batch.column("found"))):
-                text = text.as_py() or ""
-                hashes, start, end = line_spans(text, table)
-                for line, number in zip(own["line"].tolist(), own["hash"].tolist()):
-                    a, b = int(start[line]), int(end[line])
-                    yield pa.RecordBatch.from_pydict({
-                        "hash": pa.array([number], pa.int64()), "content": pa.array([text[a:b]], pa.string()),
-                        "deleted": pa.array([deletions(hashes, a, b).view(np.int64)], pa.list_(pa.int64()))})
+            for at in range(0, len(batch), 500):
+                part, values = batch.slice(at, 500), []
+                for content in part.column("content"):
+                    hashes, _, end = line_spans(content.as_py(), table)
+                    values.append(compute(hashes, int(end[-1])).view(np.int64))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values, pa.list_(pa.int64()))],
+                                                 names=[*part.schema.names, name])
+
+    return texts.mapInArrow(run, T.StructType([*texts.schema.fields, *T.StructType.fromDDL(
+        f"{name} array<bigint>").fields]))
 
-    return (join_documents(docs, wanted, "inner")
-            .mapInArrow(emit, "hash bigint, content string, deleted array<bigint>"))
+
+def frames(hashes: RangeHash, n: int) -> np.ndarray:
+    """Hashes of all of a line but one of its parts, also as cut in a line shorter by one.
+
+    Lines one edit apart agree outside the part that holds the edit.
+    """
+    out, part = [], np.arange(PARTS)
+    for size in (n, n - 1):
+        before, after = part * size // PARTS, size - (part + 1) * size // PARTS
+        salt = mix(np.uint64(size + 1) * np.uint64(PARTS) + part.astype(np.uint64))
+        out.append(mix(hashes.of(np.zeros_like(before), before) + salt) + hashes.of(n - after, np.full(PARTS, n)))
+    return np.concatenate(out)
+
+
+def sharing(keyed: DataFrame, key: str) -> DataFrame:
+    """Hashes of the lines that share a value of ``key`` with another line."""
+    shared = (keyed.groupBy(key).count().filter("count > 1").select(F.bitwise_not(key).alias("seen")))
+    # The inverted key gives both sides exchanges of their own, which Spark splits at hot values.
+    return keyed.join(shared, F.bitwise_not(key) == shared["seen"], "left_semi").select("hash").distinct()
 
 
 def near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Hashes of the distinct lines that are one edit away from an earlier one."""
     half = F.explode(F.array_distinct(F.array("h0", "h1", "h2", "h3"))).alias("half")
-    keys = distinct.select("hash", half)
-    shared = keys.groupBy("half").count().filter("count > 1")
-    open_lines = keys.join(shared, "half", "left_semi").select("hash").distinct()
-    texts = variants(docs, distinct.join(open_lines, "hash", "left_semi")
-                     .select("first.doc_id", "first.text_hash", "first.line", "hash")).distinct()
-    texts = texts.join(distinct.select("hash", "first"), "hash")
+    texts = line_texts(docs, distinct.select("hash", "first").join(
+        sharing(distinct.select("hash", half), "half"), "hash", "left_semi")).checkpoint()
+    frame = F.explode(F.array_distinct("frames")).alias("frame")
+    texts = texts.join(sharing(with_hashes(texts, "frames", frames).select("hash", frame), "frame"),
+                       "hash", "left_semi").checkpoint()
 
     # A variant is keyed with the position deleted, where lines with a replaced character meet,
     # and without it, where a line meets those that have one character more.
-    gone = F.posexplode("deleted").alias("at", "variant")
-    longer = texts.select("hash", "first", gone)
+    longer = with_hashes(texts, "deleted", lambda hashes, n: deletions(hashes, 0, n)).select(
+        "hash", "first", F.posexplode("deleted").alias("at", "variant"))
     replaced = longer.select("hash", "first", "variant", "at")
     added = longer.select("hash", "first", "variant", F.lit(-1).alias("at"))
     itself = texts.select("hash", "first", F.col("hash").alias("variant"), F.lit(-1).alias("at"))
@@ -127,7 +168,7 @@ def near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     pairs = (every.join(groups, ["variant", "at"]).withColumn("partner", partner)
              .filter(F.col("partner.first") < F.col("first"))
              .select("hash", F.col("partner.hash").alias("other")).distinct())
-    content = texts.select("hash", "content").distinct()
+    content = texts.select("hash", "content")
     return (pairs.join(content, "hash")
             .join(content.select(F.col("hash").alias("other"), F.col("content").alias("earlier")), "other")
             .filter(F.levenshtein("content", "earlier", 1) >= 0).select("hash").distinct())
@@ -141,30 +182,34 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 16) -> DataFrame:
     ``min_chars`` characters stay, as chance makes them alike.  All rows and columns stay, null
     texts stay null, and rows that repeat an id and text keep the same lines.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     slim = documents_of(docs)
-    lines = read_lines(slim, min_chars)
+    lines = read_lines(slim, min_chars).checkpoint()
     distinct = lines.groupBy("hash").agg(
         F.min(F.struct("doc_id", "line", "text_hash")).alias("first"),
-        *(F.min(h).alias(h) for h in ("h0", "h1", "h2", "h3")))
+        *(F.min(h).alias(h) for h in ("h0", "h1", "h2", "h3"))).checkpoint()
     near = near_copies(slim, distinct).withColumn("near", F.lit(True))
     first = distinct.select("hash", "first").join(near, "hash", "left")
     own = F.struct("doc_id", "line", "text_hash")
     removed = (lines.select("doc_id", "text_hash", "line", "hash").join(first, "hash")
                .filter(F.col("near") | ~own.eqNullSafe(F.col("first")))
                .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("line")).alias("removed_lines")))
-    names = docs.columns
-    whole = docs.select(F.struct(*names).alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
-
-    @F.pandas_udf("string")
-    def cut(texts, gone):
-        return texts.combine(gone, lambda text, lines: drop(text, lines))
-
-    def drop(text, gone):
-        if text is None or gone is None or not len(gone):
-            return text
-        gone = {g["line"] for g in gone}
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-
-    kept = join_documents(whole, removed, "left").withColumn(
-        "kept", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(cut("text", "removed_lines")))
-    return kept.select(*(F.col("kept").alias("text") if n == "text" else F.col("row")[n].alias(n) for n in names))
+    others = [n for n in docs.columns if n != "text"]
+    whole = packed_documents(docs.select(F.struct(*others).alias("row"), "doc_id", "text",
+                                         F.xxhash64("text").alias("text_hash")))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for text, size, gone in zip(unpacked(batch), batch.column("n_bytes"),
+                                        lists(batch.column("removed_lines"))):
+                gone = set(gone["line"].tolist())
+                if gone:
+                    text = b"\n".join([line for i, line in enumerate(text.split(b"\n")) if i not in gone])
+                kept.append(text if size.is_valid else None)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(kept, pa.binary()).cast(pa.string())],
+                                             names=["row", "text"])
+
+    kept = join_documents(whole, removed, "left").mapInArrow(
+        cut, T.StructType([whole.schema["row"], docs.schema["text"]]))
+    return kept.select(*(F.col("text") if n == "text" else F.col("row")[n].alias(n) for n in docs.columns))

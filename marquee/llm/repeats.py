@@ -127,8 +127,9 @@ def counted(found: DataFrame) -> DataFrame:
     """Records whose hash occurs more than once, with the count and whether each leads its group."""
     place = F.xxhash64("doc_id", "text_hash", "low")
     seen = (found.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("leader"))
-            .filter("n > 1"))
-    return (found.join(seen, "hash")
+            .filter("n > 1").select(F.bitwise_not("hash").alias("seen"), "n", "leader"))
+    # The inverted key gives both sides exchanges of their own, which Spark splits at hot hashes.
+    return (found.join(seen, F.bitwise_not("hash") == seen["seen"])
             .select("doc_id", "text_hash", "whole", "anchor", "low", "high", "n",
                     (place == F.col("leader")).alias("leads")))
 

@@ -29,23 +29,27 @@ def join_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with each text compressed, for texts that are shuffled; ``unpacked`` restores them."""
+    """``docs`` with each text compressed, for texts that are shuffled; ``unpacked`` restores them.
+
+    ``n_bytes`` is the text's size, null for a null text.
+    """
+    others = docs.drop("text")
+    names = others.columns
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(t.as_buffer() if t.is_valid else b"") for t in batch.column("text")]
+            texts = [t.as_buffer() if t.is_valid else None for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"),
-                 pa.array([len(t) for t in texts], pa.int64()),
-                 pa.array([pa.compress(t, codec="zstd", asbytes=True) for t in texts], pa.binary())],
-                names=["doc_id", "text_hash", "n_bytes", "packed"])
+                [*map(batch.column, names),
+                 pa.array([None if t is None else len(t) for t in texts], pa.int64()),
+                 pa.array([pa.compress(t or b"", codec="zstd", asbytes=True) for t in texts], pa.binary())],
+                names=[*names, "n_bytes", "packed"])
 
-    schema = T.StructType([docs.schema["doc_id"], docs.schema["text_hash"],
-                           *T.StructType.fromDDL("n_bytes bigint, packed binary").fields])
-    return docs.mapInArrow(pack, schema)
+    return docs.mapInArrow(pack, T.StructType(
+        others.schema.fields + T.StructType.fromDDL("n_bytes bigint, packed binary").fields))
 
 
 def unpacked(batch: pa.RecordBatch) -> Iterator[bytes]:
-    """The UTF-8 bytes of each text of a packed batch."""
+    """The UTF-8 bytes of each text of a packed batch; a null text has none."""
     for packed, size in zip(batch.column("packed"), batch.column("n_bytes").to_pylist()):
-        yield pa.decompress(packed.as_buffer(), size, codec="zstd", asbytes=True)
+        yield pa.decompress(packed.as_buffer(), size or 0, codec="zstd", asbytes=True)

@@ -85,8 +85,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
 
     blocks = probe(packed, screened, width, rolling)
     index = (blocks.groupBy("hash").agg(F.count("*").alias("n"), F.max("whole").alias("indexed"))
-             .filter("indexed AND n > 1").select("hash"))
-    hits = (blocks.select("doc_id", "text_hash", "hash", "low").join(index, "hash", "left_semi")
+             .filter("indexed AND n > 1").select(F.bitwise_not("hash").alias("seen")))
+    # The inverted key gives both sides exchanges of their own, which Spark splits at hot hashes.
+    hits = (blocks.join(index, F.bitwise_not("hash") == index["seen"], "left_semi")
             .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("low")).alias("open")))
     windows = counted(probe(packed, hits, length, around).withColumn("whole", F.lit(True)))
     states = [screened, settled(windows, length)]
