@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .hashing import LOWER, WORD_BYTES, Powers, byte_rows, mix, word_spans, word_values
+from .rows import small_batches
 
 BLOCK_CHARS = 32_000_000
 HEAD = 3  # words that decide whether a suffix enters the array
@@ -110,7 +111,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> D
     total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_CHARS))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    out = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
+    out = small_batches(docs).select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
                       *(F.lit(None).cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(FOUND)))
     for number in range(blocks):
         # Bounded: about BLOCK_CHARS characters at a time.

@@ -28,9 +28,9 @@ def vocabulary_path() -> str:
 
 def bpe_round_trip(docs: DataFrame, path: str) -> DataFrame:
     """Token count of each text, with hashes of its ids and of the text that they decode to."""
-    tokens = tokenize.decode(tokenize.encode(docs, path), path)
+    tokens = tokenize.round_trip(docs, path)
     return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                         sha("ids").alias("ids_sha256"), sha("text").alias("decoded_sha256"))
+                         sha("ids").alias("ids_sha256"), sha("decoded").alias("decoded_sha256"))
 
 
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

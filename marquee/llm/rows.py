@@ -15,9 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def small_batches(table: DataFrame) -> DataFrame:
+    """``table``, in a session that hands texts to Python workers a thousand rows at a time.
+
+    Texts can be long, and a worker holds several copies of its batch.
+    """
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return table
+
+
 def documents_of(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and the text's hash; other columns are left behind."""
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return small_batches(docs).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
 
 
 def join_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:

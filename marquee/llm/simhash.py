@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from ..sources.lake import ensure_checkpoint_dir
 from .components import connected
 from .hashing import LOWER, NON_SPACE, byte_rows, word_spans
+from .rows import small_batches
 
 BITS, LEAF, SHARD = 64, 256, 20_000
 
@@ -67,7 +68,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
                 names=["doc_id", "fingerprint"])
 
     schema = T.StructType([docs.schema["doc_id"], T.StructField("fingerprint", T.LongType())])
-    return docs.select("doc_id", "text").mapInArrow(compute, schema)
+    return small_batches(docs).select("doc_id", "text").mapInArrow(compute, schema)
 
 
 def compare(points: np.ndarray, left: np.ndarray, right: np.ndarray, distance: int):

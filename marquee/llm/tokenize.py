@@ -18,9 +18,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from .rows import small_batches
+
 # How byte-level vocabularies split a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-SHORT, REMEMBERED = 64, 400_000
+SHORT, REMEMBERED = 64, 250_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -108,22 +110,32 @@ class Vocabulary(dict):
         return b"".join([self.tokens[i] for i in ids]).decode("utf-8", "replace")
 
 
-def with_column(table: DataFrame, source: str, name: str, kind: T.DataType, path: str, convert) -> DataFrame:
-    """``doc_id``, ``source`` and the converted column, with the vocabulary sent to each worker once."""
+def convert(table: DataFrame, path: str, source: str, steps: dict) -> DataFrame:
+    """``doc_id``, ``source`` and one column per step, each made from the one before it.
+
+    ``steps`` maps a column to its Spark type and to a function of the vocabulary and a value.
+    The vocabulary file is read here and sent to each worker once.
+    """
     with open(path, encoding="utf-8") as file:
         model = table.sparkSession.sparkContext.broadcast(file.read())
+    arrow = {"binary": pa.binary(), "string": pa.string()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, arrow = Vocabulary(model.value), pa.binary() if kind == T.BinaryType() else pa.string()
+        vocabulary = Vocabulary(model.value)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                values = [convert(vocabulary, v.as_py()) for v in part.column(source)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values, arrow)],
-                                                 names=[*part.schema.names, name])
+            columns, values = batch.columns, batch.column(source).to_pylist()
+            for kind, function in steps.values():
+                values = [function(vocabulary, v) for v in values]
+                columns = [*columns, pa.array(values, arrow[kind])]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", source, *steps])
+
+    kept = small_batches(table).select("doc_id", source)
+    made = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, (kind, _) in steps.items()))
+    return kept.mapInArrow(run, T.StructType(kept.schema.fields + made.fields))
 
-    kept = table.select("doc_id", source)
-    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(name, kind)]))
+
+ENCODE = ("binary", lambda vocabulary, text: vocabulary.encode(text or ""))
+DECODE = ("string", lambda vocabulary, ids: vocabulary.decode(ids or b""))
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
@@ -131,10 +143,14 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
 
     ``path`` names the vocabulary file.  A null text is empty and has no ids.
     """
-    return with_column(docs, "text", "ids", T.BinaryType(), path,
-                       lambda v, text: v.encode(text or "")).select("doc_id", "ids")
+    return convert(docs, path, "text", {"ids": ENCODE}).select("doc_id", "ids")
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they spell; invalid UTF-8 becomes U+FFFD."""
-    return with_column(encoded, "ids", "text", T.StringType(), path, lambda v, ids: v.decode(ids or b""))
+    return convert(encoded, path, "ids", {"text": DECODE})
+
+
+def round_trip(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id``, the ``ids`` of each text and ``decoded``, the text that they spell, in one pass."""
+    return convert(docs, path, "text", {"ids": ENCODE, "decoded": DECODE}).select("doc_id", "ids", "decoded")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .hashing import WORD_BYTES, Powers, byte_rows, mix, word_spans, word_values
+from .rows import small_batches
 
 WIDTH = 22  # bits of a coordinate; the last one is the bias
 ALPHA, BETA, L1, L2, EPOCHS = 1.0, 1.0, 3.0, 0.1, 3
@@ -69,7 +70,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> tuple[n
     """
     sample = (labels.select("doc_id", F.col("toxic").cast("int").alias("label")).dropna()
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = (small_batches(docs).select("doc_id", "text").join(F.broadcast(sample), "doc_id")
             .select("doc_id", "text", "label").dropDuplicates(["doc_id"]))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,4 +104,4 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              names=[*names, "score"])
 
-    return docs.select(*names).mapInArrow(apply, schema)
+    return small_batches(docs).select(*names).mapInArrow(apply, schema)

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from marquee.llm.tokenize import Vocabulary, decode, encode
+from marquee.llm.tokenize import Vocabulary, decode, encode, round_trip
 
 
 @pytest.fixture(scope="module")
@@ -40,4 +40,6 @@ def test_table_round_trip(documents, path):
     texts = [*odd_texts()[:60], None, "same", "same"]
     rows = decode(encode(documents(texts), path), path).collect()
     assert {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in enumerate(texts)}
+    both = round_trip(documents(texts), path).collect()
+    assert {(r.doc_id, bytes(r.ids), r.decoded) for r in both} == {(r.doc_id, bytes(r.ids), r.text) for r in rows}
     assert encode(documents(["x"]).filter("false"), path).count() == 0
