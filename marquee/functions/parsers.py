@@ -106,12 +106,9 @@ def iso_date_text(c) -> Column:
     micros = F.unix_micros(_col(c))
     day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
     second_of_day = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / F.lit(1_000_000)).cast("int")
-    wall = F.make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day),
-        (second_of_day / 3600).cast("int"), ((second_of_day % 3600) / 60).cast("int"),
-        (second_of_day % 60).cast("decimal(8,6)"),
-    )
-    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
+    clock = [F.lpad(x.cast("int").cast("string"), 2, "0")
+             for x in (second_of_day / 3600, second_of_day % 3600 / 60, second_of_day % 60)]
+    return F.concat(day.cast("string"), F.lit("T"), clock[0], F.lit(":"), clock[1], F.lit(":"), clock[2])
 
 
 def label_fallback(title, name) -> Column:

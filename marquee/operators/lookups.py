@@ -44,17 +44,18 @@ def latest_within(
     all right columns, null when nothing matches.  With ``prune_right`` the
     right side is first cut to the left side's time span, a filter that reaches
     the Parquet scan.  ``bounds`` gives that span (least and greatest left
-    time, or any wider range) when the caller knows it; otherwise a one-row
-    aggregate over ``left`` finds it.
+    time, or any wider range, in UTC microseconds) when the caller knows it;
+    otherwise a one-row aggregate over ``left`` finds it.
     """
     width = int(horizon.total_seconds() * 1_000_000)
     if prune_right:
         lo, hi = bounds if bounds is not None else (
-            left.agg(F.min(left_time), F.max(left_time)).first())
+            left.agg(F.unix_micros(F.min(left_time)), F.unix_micros(F.max(left_time))).first())
         if lo is None:
             right = right.limit(0)
         else:
-            right = right.where(F.col(right_time).between(F.lit(lo), F.lit(hi + horizon)))
+            right = right.where(F.col(right_time).between(F.timestamp_micros(F.lit(lo)),
+                                                          F.timestamp_micros(F.lit(hi + width))))
 
     right_struct_type = right.select(F.struct(*right.columns).alias("s")).schema["s"].dataType
     left_struct_type = left.select(F.struct(*left.columns).alias("s")).schema["s"].dataType
@@ -138,7 +139,7 @@ def last_write_wins(df: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def fetch_span(pages: DataFrame, day: dt.date | None) -> tuple | None:
-    """Least and greatest ``fetched_at`` over every landing of ``day``.
+    """Least and greatest ``fetched_at`` over every landing of ``day``, in UTC microseconds.
 
     Every current entry of the date was fetched inside this span, so it bounds
     the times both lookup hops can match.  One aggregate over a scan with the
@@ -148,7 +149,7 @@ def fetch_span(pages: DataFrame, day: dt.date | None) -> tuple | None:
     if day is None:
         return None
     return tuple(for_date(pages, day)
-                 .agg(F.min("fetched_at"), F.max("fetched_at")).first())
+                 .agg(F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))).first())
 
 
 def resolve_ids(pages: DataFrame, links: DataFrame, day: dt.date | None,
@@ -189,7 +190,7 @@ def lookup_details(resolved: DataFrame, responses: DataFrame,
     landed = responses.select("imdb_id", "requested_at", "response_id", "body")
     bounds = None
     if span is not None and span[0] is not None:
-        bounds = (span[0], span[1] + horizon)
+        bounds = (span[0], span[1] + int(horizon.total_seconds() * 1_000_000))
     found = latest_within(wanted, landed, left_key="imdb_id", right_key="imdb_id",
                           left_time="looked_up_at", right_time="requested_at",
                           tie_order=("response_id",), horizon=horizon, match="_resp",

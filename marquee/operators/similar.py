@@ -6,12 +6,12 @@ other films sharing at least one tag, ranked by shared tags (descending), gap
 is quadratic, and joining on single tags is too, since a few genres hold most
 films.  The method here is exact and bounded:
 
-1. Every candidate is placed in one *block* per non-empty subset ``S`` of its
-   tags (``2^t - 1`` blocks for ``t`` tags), and within a block in the *cell*
-   of its rating.  A cell keeps only its first ``k + 1`` films by
-   ``(title, id)``; the extra one allows for the query film itself.
-2. Cells of a block are numbered by rating.  A query visits each subset ``S``
-   of its own tags and takes the ``k + 1`` nearest cells at or below ``rq``
+1. Every candidate is placed in one *block* per combination of its tags that it
+   shares with some film's tag set, and within a block in the *cell* of its
+   rating.  A cell keeps only its first ``k + 1`` films by ``(title, id)``; the
+   extra one allows for the query film itself.
+2. Cells of a block are numbered by rating.  A query visits each
+   combination that it shares with some film and takes the ``k + 1`` nearest cells at or below ``rq``
    and the ``k + 1`` nearest above it.
 3. The gathered candidates get their exact shared count and gap and are ranked.
 
@@ -22,8 +22,8 @@ overall too; fewer than ``k`` films other than ``q`` can.  A film cut from a
 cell, or lying beyond ``k + 1`` cells on its side, would be beaten by at least
 ``k`` others, so ``b`` is gathered through block ``T``.
 
-Cost per query film: at most ``(2^t - 1)(2k + 2)(k + 1)`` candidates, whatever
-the catalog size.  The per-cell cut is a ``row_number() <= n`` filter, which
+Cost per query film: at most ``(2k + 2)(k + 1)`` candidates per combination, and
+combinations depend on the distinct tag sets, not on the number of films.  The per-cell cut is a ``row_number() <= n`` filter, which
 Spark plans with a partial group limit before the shuffle, so a hot genre
 never reaches one task whole.  Cell numbering sorts each block's distinct
 ratings (not its films).
@@ -36,31 +36,23 @@ from pyspark.sql import functions as F
 
 from marquee.functions.tags import UNKNOWN_TAG, genre_tags, without_tags
 
-# Beyond this many tags per film the 2^t blocks get too many; see approximate_similar.
-MAX_TAGS = 12
 NO_RECOMMENDATION = "N/A"
 SEPARATOR = ", "
 
 
-def tag_subsets(tags: Column) -> Column:
-    """All non-empty subsets of a tag array, each in the array's order."""
-    n_masks = F.pow(F.lit(2), F.size(tags)).cast("int") - 1
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(n_masks, F.lit(1))),
-        lambda m: F.filter(tags, lambda _x, i: (F.floor(m / F.pow(F.lit(2), i)) % 2) == 1),
-    )
+def shared_blocks(queries: DataFrame, candidates: DataFrame, scope) -> DataFrame:
+    """The tag combination that each pair of distinct tag sets has in common.
 
-
-def bounded_subsets(tags: Column, max_tags: int) -> Column:
-    """``tag_subsets``, failing the task clearly when a film has too many tags.
-
-    Tags are never truncated silently: exact recommendations need every subset.
+    Columns: the ``scope`` columns, ``qtags``, ``ctags`` and ``block``.  Tag sets are far fewer
+    than films, and a combination that no two of them share is never built.
     """
-    message = F.concat(F.lit("a film carries "), F.size(tags).cast("string"),
-                       F.lit(f" tags; exact recommendations enumerate 2^t tag subsets and are "
-                             f"limited to {max_tags} tags per film: use approximate_similar "
-                             f"for such catalogs"))
-    return F.when(F.size(tags) > max_tags, F.raise_error(message)).otherwise(tag_subsets(tags))
+    scope = list(scope)
+    q = queries.select(*scope, "qtags").distinct().withColumn("tag", F.explode("qtags"))
+    c = (candidates.select(*scope, F.col("tags").alias("ctags")).distinct()
+         .withColumn("tag", F.explode("ctags")))
+    return (q.join(c, [*scope, "tag"]).select(*scope, "qtags", "ctags").distinct()
+            .withColumn("common", F.array_intersect("qtags", "ctags"))
+            .withColumn("block", F.struct(*scope, F.col("common").alias("tags"))).drop("common"))
 
 
 def collapse_candidates(rows: DataFrame, *, id_col: str = "tmdb_id", title: str = "title",
@@ -83,8 +75,7 @@ def collapse_candidates(rows: DataFrame, *, id_col: str = "tmdb_id", title: str
 
 
 def top_similar(queries: DataFrame, candidates: DataFrame, *, k: int = 3,
-                query_key=("qid", "qrating", "qtags"), max_tags: int = MAX_TAGS,
-                scope=()) -> DataFrame:
+                query_key=("qid", "qrating", "qtags"), scope=()) -> DataFrame:
     """Exact top ``k`` candidates of every query.
 
     ``queries`` has ``qid`` (the film's own id, never recommended to itself),
@@ -100,19 +91,16 @@ def top_similar(queries: DataFrame, candidates: DataFrame, *, k: int = 3,
     qk = list(dict.fromkeys(scope + list(query_key)))
     qcols = list(dict.fromkeys(qk + ["qid", "qrating", "qtags"]))
 
-    def block_of(tags: str) -> Column:
-        subsets = bounded_subsets(F.col(tags), max_tags)
-        if not scope:
-            return F.explode(subsets)
-        return F.explode(F.transform(subsets, lambda s: F.struct(
-            *[F.col(c) for c in scope], s.alias("tags"))))
+    blocks = shared_blocks(queries, candidates, scope)
+    c_blocks = blocks.select(*scope, F.col("ctags").alias("tags"), "block").distinct()
+    q_sets = blocks.select(*scope, "qtags", "block").distinct()
 
     if "mult" not in candidates.columns:
         candidates = candidates.withColumn("mult", F.lit(1).cast("bigint"))
 
     # 1. Candidate entries per (block, rating cell, film), then k + 1 films per cell.
-    entries = candidates.select("id", "name", "rating", "tags", "mult",
-                                block_of("tags").alias("block"))
+    entries = (candidates.join(c_blocks, [*scope, "tags"])
+               .select("id", "name", "rating", "tags", "mult", "block"))
     per_film = (entries.groupBy("block", "rating", "id")
                 .agg(F.min("name").alias("first_name"),
                      F.collect_list(F.struct("name", "tags", "mult")).alias("entries")))
@@ -123,7 +111,8 @@ def top_similar(queries: DataFrame, candidates: DataFrame, *, k: int = 3,
              .agg(F.collect_list(F.struct("id", "entries")).alias("members")))
 
     # 2. Number the cells of each block by rating; find where each query rating falls.
-    q_blocks = queries.select(*qcols, block_of("qtags").alias("block")).distinct()
+    q_blocks = (queries.select(*qcols).join(q_sets, [*scope, "qtags"])
+                .select(*qcols, "block").distinct())
     rating_type = candidates.schema["rating"].dataType
     points = (cells.select("block", "rating", F.lit(0).alias("side"))
               .unionByName(q_blocks.select("block", F.col("qrating").cast(rating_type)
@@ -179,7 +168,7 @@ def similar_titles(rows: DataFrame, *, k: int = 3, id_col: str = "tmdb_id", titl
                    rating: str = "imdbRating", genre: str = "Genre",
                    ignore_tags=(UNKNOWN_TAG,), collapse_ids: bool = True,
                    float_ratings: bool = False, out: str = "recommended_similar",
-                   max_tags: int = MAX_TAGS, scope=()) -> DataFrame:
+                   scope=()) -> DataFrame:
     """Adds ``out``: the ``k`` most similar other films' titles joined with ``', '``.
 
     Each row is a query with its own tags and rating; it gets ``'N/A'`` when
@@ -213,7 +202,7 @@ def similar_titles(rows: DataFrame, *, k: int = 3, id_col: str = "tmdb_id", titl
                            & (F.size("_qtags") > 0))
                .select(*scope, F.col("_qid").alias("qid"), F.col("_qrating").alias("qrating"),
                        F.col("_qtags").alias("qtags")).distinct())
-    ranked = top_similar(queries, cands, k=k, max_tags=max_tags, scope=scope)
+    ranked = top_similar(queries, cands, k=k, scope=scope)
     # The list's keys are renamed, since they share lineage with ``keyed``.
     lists = titles_list(ranked, scope + ["qid", "qrating", "qtags"])
     lists = lists.select(*[F.col(c).alias(f"_l_{c}") for c in scope],
@@ -229,13 +218,12 @@ def similar_titles(rows: DataFrame, *, k: int = 3, id_col: str = "tmdb_id", titl
 
 
 def similar_top_k(rows: DataFrame, *, k: int = 3, ignore_tags=(UNKNOWN_TAG,),
-                  max_tags: int = MAX_TAGS, **cols) -> DataFrame:
+                  **cols) -> DataFrame:
     """For each qualifying film, its ``k`` most similar films, one row per rank."""
     cands = collapse_candidates(rows, ignore_tags=ignore_tags, **cols)
     queries = cands.select(F.col("id").alias("qid"), F.col("rating").alias("qrating"),
                            F.col("tags").alias("qtags"))
-    ranked = top_similar(queries, cands.select("id", "name", "rating", "tags"), k=k,
-                         max_tags=max_tags)
+    ranked = top_similar(queries, cands.select("id", "name", "rating", "tags"), k=k)
     return ranked.select(F.col("qid").alias("film_id"), F.col("rank").cast("int").alias("rank"),
                          "candidate_id", "candidate_title", F.col("shared").cast("int"),
                          F.col("gap").cast(cands.schema["rating"].dataType).alias("gap"))
@@ -299,7 +287,7 @@ def approximate_similar(rows: DataFrame, *, k: int = 3, max_tags: int = 6,
         q_short.select("qid", "qrating", "_qkey", F.col("qtags").alias("full_q"),
                        F.col("_short").alias("qtags")),
         short.select("id", "name", "rating", F.col("_short").alias("tags")),
-        k=k * 4, query_key=("qid", "qrating", "_qkey", "full_q"), max_tags=max_tags)
+        k=k * 4, query_key=("qid", "qrating", "_qkey", "full_q"))
     full = short.select(F.col("id").alias("candidate_id"), F.col("tags").alias("ctags"))
     rescored = (ranked.join(full, "candidate_id")
                 .withColumn("shared", F.size(F.array_intersect("full_q", "ctags")))

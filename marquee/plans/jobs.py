@@ -138,8 +138,8 @@ def enrich_table(catalog: DataFrame, details: DataFrame, out: str, *, k: int = 3
                                       f"{out}/enriched")
     counts = (E.stage_count(catalog, "catalog")
               .unionByName(E.stage_count(details, "details"))
-              .unionByName(E.stage_count(enriched, "joined")))
-    return enriched, counts
+              .unionByName(E.stage_count(catalog.sparkSession.read.parquet(f"{out}/joined"), "joined")))
+    return enriched, lake.overwrite_parquet(counts, f"{out}/stage_counts")
 
 
 # -- publish ---------------------------------------------------------------
@@ -165,6 +165,7 @@ def publish(spark: SparkSession, enriched: DataFrame, index_fields: DataFrame, o
     accepted, rejected, flagged = S.split_accepted_rejected(enriched, mapping)
     flagged = lake.overwrite_parquet(flagged, f"{out}/publish_flags")
     rejected = lake.overwrite_parquet(rejected, f"{out}/rejected")
+    accepted = lake.overwrite_parquet(accepted, f"{out}/accepted")
     serving = lake.overwrite_parquet(S.collapse_by_key(accepted), f"{out}/serving")
     documents = lake.overwrite_parquet(S.sparse_documents(serving), f"{out}/documents")
     bulk = S.bulk_lines(documents, index_name)
@@ -198,8 +199,8 @@ def backfill_enriched_history(spark: SparkSession, land: Landings, out: str,
     """The enriched table of every landed date in one job, partitioned by date.
 
     All dates run together: every key is scoped by ``snapshot_date``, so each
-    date uses its own landing, details and recommendations.  The write replaces
-    only the date partitions it rebuilds.
+    date uses its own landing, details and recommendations.  Every date in scope is
+    replaced, also by nothing; with ``days`` the other stored dates stay.
     """
     pages = land.pages
     if days is not None:
@@ -214,9 +215,15 @@ def backfill_enriched_history(spark: SparkSession, land: Landings, out: str,
     enriched = enrich(catalog, details, scope=("snapshot_date",),
                       staging=f"{out}/history_joined")
     path = f"{out}/enriched_history"
-    (enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if days is not None and lake.table_exists(spark, path):
+        others = (spark.read.schema(enriched.schema).parquet(path)
+                  .where(~F.col("snapshot_date").isin(list(days))))
+        lake.ensure_checkpoint_dir(spark)
+        # The write replaces files this plan reads, so the rows are checkpointed first.
+        enriched = enriched.unionByName(others).checkpoint()
+    (enriched.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("snapshot_date").parquet(path))
-    return (spark.read.parquet(path)
+    return (spark.read.schema(enriched.schema).parquet(path)
             .select("snapshot_date", *[c for c in enriched.columns if c != "snapshot_date"]))
 
 

@@ -47,6 +47,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def stream_table(spark: SparkSession, schema: str, folder: str, files: str) -> DataFrame:
+    """Stream the Parquet tables ``files`` in ``folder``, each one file or a folder of part files."""
+    # Braces make the path a pattern, which may match a file as well as a folder.
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{{{files}}}")
+
+
 def run_folder(spark: SparkSession, data_dir: str, job: str) -> str:
     """A stable folder for one job's outputs over one lake folder.
 

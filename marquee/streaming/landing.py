@@ -61,8 +61,7 @@ def land_pages(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
 
 def page_stream(spark: SparkSession, folder: str, files: str = "*.parquet") -> DataFrame:
     """Landed pages arriving as Parquet files named like ``files`` in ``folder``."""
-    return (spark.readStream.schema(PAGE_SCHEMA).option("pathGlobFilter", files)
-            .parquet(folder))
+    return lake.stream_table(spark, PAGE_SCHEMA, folder, files)
 
 
 def stream_landing(spark: SparkSession, folder: str, out: str,

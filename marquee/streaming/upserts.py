@@ -47,8 +47,9 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, key: Sequence
      .partitionBy(BUCKET).parquet(path))
 
 
-def read_merged(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_merged(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """The table at ``path`` with the columns of ``rows``, also when no row was ever merged."""
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 # -- details ---------------------------------------------------------------
@@ -70,9 +71,9 @@ def merge_details(spark: SparkSession, responses: DataFrame, path: str) -> DataF
 
     Failures never overwrite or delete; the newest success per id wins.
     """
-    merge_into(spark, typed_successes(responses), path, ["imdb_id"],
-               ["requested_at", "response_id"])
-    return read_merged(spark, path, DETAILS_COLUMNS)
+    rows = typed_successes(responses)
+    merge_into(spark, rows, path, ["imdb_id"], ["requested_at", "response_id"])
+    return read_merged(spark, path, rows)
 
 
 def stream_details(spark: SparkSession, folder: str, out: str,
@@ -84,13 +85,13 @@ def stream_details(spark: SparkSession, folder: str, out: str,
     """
     table = f"{out}/table"
     schema = f"{RESPONSE_SCHEMA}, body {BODY_SCHEMA.simpleString()}"
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", files).parquet(folder)
+    stream = lake.stream_table(spark, schema, folder, files)
     query = (stream.writeStream
              .foreachBatch(lambda batch, _id: merge_details(spark, batch, table))
              .option("checkpointLocation", f"{out}/_progress")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_merged(spark, table, DETAILS_COLUMNS)
+    return read_merged(spark, table, typed_successes(stream))
 
 
 # -- crosswalk -------------------------------------------------------------
@@ -110,19 +111,19 @@ def merge_crosswalk(spark: SparkSession, links: DataFrame, path: str) -> DataFra
     A failed or empty lookup never erases a known id; the latest lookup wins,
     ties going to the greatest id.
     """
-    merge_into(spark, crosswalk_rows(links), path, ["tmdb_id"], ["resolved_at", "imdb_id"])
-    return read_merged(spark, path, CROSSWALK_COLUMNS)
+    rows = crosswalk_rows(links)
+    merge_into(spark, rows, path, ["tmdb_id"], ["resolved_at", "imdb_id"])
+    return read_merged(spark, path, rows)
 
 
 def stream_crosswalk(spark: SparkSession, folder: str, out: str,
                      files: str = "*.parquet") -> DataFrame:
     """Stream crosswalk lookups (files ``files`` in ``folder``) into the crosswalk table under ``out``."""
     table = f"{out}/table"
-    stream = (spark.readStream.schema(LINK_SCHEMA).option("pathGlobFilter", files)
-              .parquet(folder))
+    stream = lake.stream_table(spark, LINK_SCHEMA, folder, files)
     query = (stream.writeStream
              .foreachBatch(lambda batch, _id: merge_crosswalk(spark, batch, table))
              .option("checkpointLocation", f"{out}/_progress")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_merged(spark, table, CROSSWALK_COLUMNS)
+    return read_merged(spark, table, crosswalk_rows(stream))

@@ -156,12 +156,15 @@ def test_reference_order_variant(spark):
     assert got == brute_reference_order(rows)
 
 
-def test_too_many_tags_fail_clearly(spark):
-    genre = ", ".join(f"g{i}" for i in range(SIM.MAX_TAGS + 1))
-    rows = [(1, "A", Decimal("5"), genre), (2, "B", Decimal("6"), "g1")]
-    df = spark.createDataFrame(rows, SCHEMA)
-    with pytest.raises(Exception, match="tags"):
-        SIM.similar_titles(df).collect()
+def test_films_with_many_tags_match_brute_force(spark):
+    rng = random.Random(11)
+    names = [f"g{i:02}" for i in range(32)]
+    rows = [(i, f"T{i % 9}", Decimal(rng.randrange(50, 60)) / 10,
+             ", ".join(rng.sample(names[:size + 2], size)))
+            for i, size in enumerate([13, 20, 30, 13, 20, 30, 1, 2, 3, 14, 29, 30] * 3, start=1)]
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("_order", F.monotonically_increasing_id())
+    got = [r["recommended_similar"] for r in SIM.similar_titles(df).orderBy("_order").collect()]
+    assert got == brute_similar_titles(rows)
 
 
 def test_approximate_similar_keeps_every_row(spark):
