@@ -73,7 +73,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
 
 def compare(points: np.ndarray, left: np.ndarray, right: np.ndarray, distance: int):
     """Index pairs of ``left`` and ``right`` within the distance, in blocks of bounded size."""
-    step = max(1, 1_000_000 // max(1, len(right)))
+    step = max(1, 100_000 // max(1, len(right)))
     for at in range(0, len(left), step):
         rows = left[at:at + step]
         i, j = np.nonzero(np.bitwise_count(points[rows][:, None] ^ points[right]) <= distance)

@@ -57,9 +57,16 @@ def fit(examples: list[tuple[np.ndarray, int]], epochs: int = EPOCHS) -> tuple[n
             grown = n[at] + gradient * gradient
             z[at] += gradient - (np.sqrt(grown) - np.sqrt(n[at])) / ALPHA * w
             n[at] = grown
-    every = weights(np.arange(1 << WIDTH))
-    used = np.flatnonzero(every)
-    return used, every[used]
+    used = np.flatnonzero(np.abs(z) > L1)
+    return used, weights(used)
+
+
+def linear(at: np.ndarray, used: np.ndarray, weight: np.ndarray) -> float:
+    """The sum of a text's weights, looked up in the sorted coordinates of the model."""
+    if not len(used):
+        return 0.0
+    place = np.minimum(np.searchsorted(used, at), len(used) - 1)
+    return float(weight[place[used[place] == at]].sum())
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +90,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> tuple[n
 
     order = F.xxhash64("doc_id", F.lit(1))
     model = (rows.repartition(1).sortWithinPartitions(order, "doc_id")
-             .mapInArrow(learn, "at bigint, weight double").toPandas())
+             .mapInArrow(learn, "at bigint, weight double").toPandas().sort_values("at"))
     return model["at"].to_numpy(), model["weight"].to_numpy()
 
 
@@ -97,10 +104,9 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     schema = T.StructType([*docs.select(*names).schema.fields, T.StructField("score", T.DoubleType())])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, dense = Powers(), np.zeros(1 << WIDTH, dtype=np.float32)
-        dense[shared.value[0]] = shared.value[1]
+        table, (used, weight) = Powers(), shared.value
         for batch in batches:
-            scores = [sigmoid(dense[coordinates(d, table)].sum()) for d in lower_rows(batch.column("text"))]
+            scores = [sigmoid(linear(coordinates(d, table), used, weight)) for d in lower_rows(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              names=[*names, "score"])
 
