@@ -4,11 +4,13 @@ In each pass the vectors are ordered by the concatenated signs of random project
 vectors at a small angle tend to stand close together.  Each is compared with those in a
 window around it, and the window grows while its far end still holds links.  Every link is
 verified by its cosine in double precision.  Passes use projections of their own and their
-links are united, so a pair that one pass parts is found by another.
+links are united, so a pair that one pass parts is found by another.  The number of passes
+follows from the number of vectors and the recall to aim for.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,6 +54,16 @@ def window_links(vectors: np.ndarray, sizes: np.ndarray, threshold: float, windo
                 break
 
 
+def passes_needed(n: int, threshold: float, window: int, recall: float) -> int:
+    """Passes until a pair at the threshold has met with the chance ``recall``.
+
+    Two of ``n`` vectors meet in a window if they agree in about ``log2(n / window)`` signs.
+    """
+    agree = 1 - math.acos(threshold) / math.pi
+    meet = min(agree ** max(1.0, math.log2(max(n, 1) / window)), 0.999)
+    return math.ceil(math.log(1 - recall) / math.log(1 - meet))
+
+
 def near_links(vectors: DataFrame, threshold: float, passes: int, window: int) -> DataFrame:
     """Distinct links (a, b) between the ``key`` values of usable, distinct vectors."""
 
@@ -80,14 +92,14 @@ def near_links(vectors: DataFrame, threshold: float, passes: int, window: int) -
             .mapInArrow(search, "a bigint, b bigint").distinct())
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, passes: int = 12,
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.999,
                            window: int = 1024) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept``, one row per row of ``vectors``.
 
     ``n_links`` counts the other vectors with a cosine of at least ``threshold`` that were
     found, ``component_id`` is the smallest ``vec_id`` that links reach, and ``kept`` marks that
-    vector.  Vectors that are null, zero or hold a null or non-finite component link with
-    nothing.  Equal vectors are compared as one and counted each; rows that repeat an id and a
+    vector.  ``recall`` is the chance to aim for that a link right at the threshold is found.
+    Vectors that are null, zero or hold a null or non-finite component link with nothing.  Equal vectors are compared as one and counted each; rows that repeat an id and a
     vector count once.  Vectors of different lengths never link.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
@@ -96,6 +108,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, passes: i
     usable = vectors.filter(finite & F.exists("embedding", lambda x: x != 0)).distinct()
     groups = (usable.groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
               .withColumn("key", F.monotonically_increasing_id()).checkpoint())
+    passes = passes_needed(groups.count(), threshold, window, recall)
     links = near_links(groups, threshold, passes, window).checkpoint()
     both = links.union(links.select("b", "a"))
     weight = groups.select(F.col("key").alias("b"), "copies")
