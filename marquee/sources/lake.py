@@ -8,8 +8,8 @@ executor-local disks) cuts lineage and survives lost executors.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path`` with the given schema, without rows if none was written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def stream_table(spark: SparkSession, schema: str, folder: str, files: str) -> DataFrame:
     """Stream the Parquet tables ``files`` in ``folder``, each one file or a folder of part files."""
     # Braces make the path a pattern, which may match a file as well as a folder.
@@ -54,14 +64,12 @@ def stream_table(spark: SparkSession, schema: str, folder: str, files: str) -> D
 
 
 def run_folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A stable folder for one job's outputs over one lake folder.
+    """A new folder for the outputs of one run of a job over one lake folder.
 
-    The lake folder is part of the name, so jobs over different lakes never
-    overwrite each other, while a rerun over the same lake replaces its tables.
+    Results of earlier runs, and of other sessions, stay readable.
     """
     tag = os.path.basename(data_dir.rstrip("/")) or "lake"
-    digest = hashlib.sha1(data_dir.encode()).hexdigest()[:8]
-    return f"{work_root(spark)}/marquee/{tag}-{digest}/{job}"
+    return f"{work_root(spark)}/marquee/{tag}/{job}-{uuid.uuid4().hex}"
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Landing the trending feed by snapshot date and page, in batch and as a stream.
 
 The landed state keeps, per ``(snapshot_date, page)``, the landing with the
-greatest ``fetched_at`` (ties: greater ``run_id``).  It is stored as page rows
-partitioned by ``snapshot_date``; a landing rewrites only the dates it
-touches, so other dates are never read or written.  No lateness bound is
-applied: a run arriving days after its date still merges into that date.
+greatest ``fetched_at`` (ties: greater ``run_id``).  Landings are only added, as page
+rows partitioned by ``snapshot_date``, and resolved when read, so a landing that stops
+half way loses nothing.  No lateness bound is applied: a run arriving days after its
+date still merges into that date.
 """
 
 from __future__ import annotations
@@ -27,26 +27,14 @@ PAGE_COLUMNS = ("snapshot_date", "page", "run_id", "fetched_at", "total_results"
 
 
 def merge_pages(spark: SparkSession, pages: DataFrame, path: str) -> None:
-    """Merge landed pages into the page table at ``path``, rewriting touched dates only."""
-    lake.ensure_checkpoint_dir(spark)
-    fresh = current_landing(pages.select(*PAGE_COLUMNS))
-    if lake.table_exists(spark, path):
-        touched = fresh.select("snapshot_date").distinct()
-        stored = (spark.read.schema(PAGE_SCHEMA).parquet(path)
-                  .join(F.broadcast(touched), "snapshot_date", "left_semi")
-                  .select(*PAGE_COLUMNS))
-        # The write replaces files this plan reads, so the merged rows are
-        # checkpointed to the shared folder first.
-        merged = current_landing(stored.unionByName(fresh)).checkpoint(eager=True)
-    else:
-        merged = fresh
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Add landed pages to the page table at ``path``."""
+    (current_landing(pages.select(*PAGE_COLUMNS)).write.mode("append")
      .partitionBy("snapshot_date").parquet(path))
 
 
 def landed_view(spark: SparkSession, path: str) -> DataFrame:
     """The landed page table as one row per element (empty pages as one null row)."""
-    pages = spark.read.schema(PAGE_SCHEMA).parquet(path)
+    pages = current_landing(lake.read_or_empty(spark, path, PAGE_SCHEMA).select(*PAGE_COLUMNS))
     return (explode_results(pages, keep=("snapshot_date", "page", "run_id", "fetched_at",
                                          "total_results"), outer=True)
             .select("snapshot_date", "page", "run_id", "fetched_at", "total_results",

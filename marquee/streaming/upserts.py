@@ -1,12 +1,10 @@
 """Keyed upserts of the details and crosswalk tables, in batch and as streams.
 
-A merge keeps, per key, the row with the greatest order (``max_by``), so it is
-idempotent and order-free: merging the same input again, in another batch
-split, or replaying a batch after a restart, changes nothing.  The table is
-partitioned by a hash bucket of the key, and a merge rewrites only the
-buckets its input touches (dynamic partition overwrite).  When stored rows
-take part, the merged rows are checkpointed to the shared work folder before
-the overwrite, so the write never reads the files it replaces.
+A merge only adds rows: the newest of each key in its input.  A reader picks, per key, the
+row with the greatest order (``max_by``).  Stored rows are never replaced, so a merge that
+stops half way loses nothing, and merging the same input again, in another batch split or
+after a restart, changes nothing.  What ``merge_*`` returns can be written elsewhere as a
+compact table that later merges add to.
 """
 
 from __future__ import annotations
@@ -21,39 +19,29 @@ from marquee.operators.formatting import typed_detail_fields
 from marquee.sources import lake
 from marquee.sources.tables import BODY_SCHEMA
 
-BUCKET = "_bucket"
-
 RESPONSE_SCHEMA = "response_id bigint, imdb_id string, requested_at timestamp, landed_date date"
 LINK_SCHEMA = "tmdb_id bigint, imdb_id string, looked_up_at timestamp, http_status int"
 
 
 def merge_into(spark: SparkSession, updates: DataFrame, path: str, key: Sequence[str],
-               order: Sequence[str], buckets: int = 16) -> None:
-    """Upsert ``updates`` into the table at ``path``: per key, the greatest ``order`` wins."""
-    lake.ensure_checkpoint_dir(spark)
-    key, order = list(key), list(order)
-    fresh = L.last_write_wins(updates, key, order).withColumn(
-        BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
-    if lake.table_exists(spark, path):
-        touched = fresh.select(BUCKET).distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
-        # The write replaces files this plan reads, so the merged rows are
-        # checkpointed to the shared folder first.
-        merged = L.last_write_wins(stored.unionByName(fresh), key + [BUCKET],
-                                   order).checkpoint(eager=True)
-    else:
-        merged = fresh
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def read_merged(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    """The table at ``path`` with the columns of ``rows``, also when no row was ever merged."""
-    return spark.read.schema(rows.schema).parquet(path)
+               order: Sequence[str]) -> DataFrame:
+    """Upsert ``updates`` into the table at ``path`` and return the table."""
+    L.last_write_wins(updates, key, order).write.mode("append").parquet(path)
+    return read_merged(spark, path, updates, key, order)
+
+
+def read_merged(spark: SparkSession, path: str, like: DataFrame, key: Sequence[str],
+                order: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``order`` per key; without any merge, no rows.
+
+    ``like`` has the table's columns.
+    """
+    return L.last_write_wins(lake.read_or_empty(spark, path, like.schema), key, order)
 
 
 # -- details ---------------------------------------------------------------
 
+DETAILS_KEY, DETAILS_ORDER = ["imdb_id"], ["requested_at", "response_id"]
 DETAILS_COLUMNS = ("imdb_id", "response_id", "requested_at", "Title", "Genre", "imdbRating",
                    "imdbVotes", "Runtime", "BoxOffice", "Year", "Released")
 
@@ -71,9 +59,7 @@ def merge_details(spark: SparkSession, responses: DataFrame, path: str) -> DataF
 
     Failures never overwrite or delete; the newest success per id wins.
     """
-    rows = typed_successes(responses)
-    merge_into(spark, rows, path, ["imdb_id"], ["requested_at", "response_id"])
-    return read_merged(spark, path, rows)
+    return merge_into(spark, typed_successes(responses), path, DETAILS_KEY, DETAILS_ORDER)
 
 
 def stream_details(spark: SparkSession, folder: str, out: str,
@@ -91,12 +77,12 @@ def stream_details(spark: SparkSession, folder: str, out: str,
              .option("checkpointLocation", f"{out}/_progress")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_merged(spark, table, typed_successes(stream))
+    return read_merged(spark, table, typed_successes(stream), DETAILS_KEY, DETAILS_ORDER)
 
 
 # -- crosswalk -------------------------------------------------------------
 
-CROSSWALK_COLUMNS = ("tmdb_id", "imdb_id", "resolved_at")
+CROSSWALK_KEY, CROSSWALK_ORDER = ["tmdb_id"], ["resolved_at", "imdb_id"]
 
 
 def crosswalk_rows(links: DataFrame) -> DataFrame:
@@ -111,9 +97,7 @@ def merge_crosswalk(spark: SparkSession, links: DataFrame, path: str) -> DataFra
     A failed or empty lookup never erases a known id; the latest lookup wins,
     ties going to the greatest id.
     """
-    rows = crosswalk_rows(links)
-    merge_into(spark, rows, path, ["tmdb_id"], ["resolved_at", "imdb_id"])
-    return read_merged(spark, path, rows)
+    return merge_into(spark, crosswalk_rows(links), path, CROSSWALK_KEY, CROSSWALK_ORDER)
 
 
 def stream_crosswalk(spark: SparkSession, folder: str, out: str,
@@ -126,4 +110,4 @@ def stream_crosswalk(spark: SparkSession, folder: str, out: str,
              .option("checkpointLocation", f"{out}/_progress")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_merged(spark, table, crosswalk_rows(stream))
+    return read_merged(spark, table, crosswalk_rows(stream), CROSSWALK_KEY, CROSSWALK_ORDER)

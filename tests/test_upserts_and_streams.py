@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import landing as LD
+from marquee.plans import queries
 from marquee.sources.tables import read_table
 from marquee.streaming import landing as SL
 from marquee.streaming import upserts as U
@@ -30,11 +32,43 @@ def test_details_merge_is_split_free_and_idempotent(spark, small_lake):
     late = responses.where(F.col("landed_date") >= "2026-09-15")
     early = responses.where(F.col("landed_date") < "2026-09-15")
     U.merge_details(spark, late, split)        # newer responses arrive first
-    U.merge_details(spark, early, split)
-    assert as_set(U.read_merged(spark, split, U.DETAILS_COLUMNS)) == whole
+    assert as_set(U.merge_details(spark, early, split)) == whole
+    # A replayed merge changes nothing.
+    assert as_set(U.merge_details(spark, responses, split)) == whole
 
-    U.merge_details(spark, responses, split)   # a replayed merge changes nothing
-    assert as_set(U.read_merged(spark, split, U.DETAILS_COLUMNS)) == whole
+
+def test_merge_that_stops_half_way_loses_nothing(spark, small_lake):
+    responses = read_table(spark, small_lake, "detail_responses")
+    path = f"{fresh_folder()}/details"
+    early, late = (responses.where(F.col("landed_date") < "2026-09-15"),
+                   responses.where(F.col("landed_date") >= "2026-09-15"))
+    before = as_set(U.merge_details(spark, early, path))
+    broken = late.withColumn("response_id", F.when(F.rand() >= 0, F.raise_error("stopped")).cast("bigint"))
+    with pytest.raises(Exception, match="stopped"):
+        U.merge_details(spark, broken, path)
+    assert as_set(U.merge_details(spark, early.limit(0), path)) == before
+    whole = as_set(U.merge_details(spark, responses, f"{fresh_folder()}/details"))
+    assert as_set(U.merge_details(spark, late, path)) == whole
+
+
+def test_merge_of_failures_alone_gives_an_empty_table(spark, small_lake):
+    failed = read_table(spark, small_lake, "detail_responses").where("body.Response = 'False'")
+    merged = U.merge_details(spark, failed, f"{fresh_folder()}/details")
+    assert merged.columns == list(U.DETAILS_COLUMNS) and merged.count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_lake):
+    folder = fresh_folder()
+    links = read_table(spark, small_lake, "id_links")
+    links.repartition(3).write.parquet(f"{folder}/id_links.parquet")
+    streamed = U.stream_crosswalk(spark, folder, fresh_folder(), "id_links.parquet")
+    assert as_set(streamed) == as_set(U.merge_crosswalk(spark, links, f"{fresh_folder()}/crosswalk"))
+
+
+def test_results_of_two_runs_are_both_readable(spark, small_lake):
+    first = queries.crosswalk_upsert(spark, small_lake)
+    second = queries.crosswalk_upsert(spark, small_lake)
+    assert as_set(first) == as_set(second)
 
 
 def test_details_merge_keeps_newest_success(spark, small_lake):
