@@ -44,18 +44,19 @@ def thread_roots(replies: DataFrame) -> DataFrame:
     """The first message of each reply's thread and the number of steps to it.
 
     Every round doubles the distance looked back, so a thread of n replies takes log(n) rounds.
+    Replies that have reached the first message take no part in later ones.
     """
-    ahead = replies.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")).checkpoint()
-    while True:
+    ahead = replies.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"),
+                           F.lit(True).alias("moved")).checkpoint()
+    while ahead.filter("moved").limit(1).count():
         back = ahead.select(F.col("conv_id").alias("c"), F.col("turn").alias("t"),
                             F.col("thread").alias("further"), F.col("depth").alias("more"))
-        step = ahead.join(back, (ahead["conv_id"] == back["c"]) & (ahead["thread"] == back["t"]), "left").select(
+        step = ahead.filter("moved").join(back, F.expr("conv_id = c AND thread = t"), "left").select(
             "conv_id", "turn", F.coalesce("further", "thread").alias("thread"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("further").isNotNull().alias("moved")).checkpoint()
-        if not step.filter("moved").limit(1).count():
-            return step.drop("moved")
-        ahead = step.drop("moved")
+            F.col("further").isNotNull().alias("moved"))
+        ahead = step.union(ahead.filter("NOT moved")).checkpoint()
+    return ahead.drop("moved")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
