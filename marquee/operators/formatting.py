@@ -18,8 +18,13 @@ def format_catalog(pages: DataFrame, day: dt.date | None, keep_date: bool = Fals
     of a valid ``yyyy-MM-dd`` date and null otherwise.  With ``day`` None every
     date is formatted, and ``keep_date`` keeps ``snapshot_date`` first.
     """
-    return current_entries(pages, day).select(
-        *(["snapshot_date"] if keep_date else []),
+    return type_entries(current_entries(pages, day), ["snapshot_date"] if keep_date else [])
+
+
+def type_entries(entries: DataFrame, keep=()) -> DataFrame:
+    """Listed films with the feed's element fields as the typed catalog, after ``keep`` columns."""
+    return entries.select(
+        *keep,
         F.col("id").alias("tmdb_id"), "title", "overview",
         P.parse_release_date("release_date").alias("release_date"),
         "vote_average", "vote_count", "popularity", "genre_ids", "original_language",

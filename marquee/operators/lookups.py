@@ -146,10 +146,22 @@ def fetch_span(pages: DataFrame, day: dt.date | None) -> tuple | None:
     date filter pushed down; None (no pruning) when ``day`` is None, since all
     dates span the whole table anyway.
     """
-    if day is None:
-        return None
-    return tuple(for_date(pages, day)
-                 .agg(F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))).first())
+    return None if day is None else time_span(for_date(pages, day))
+
+
+def time_span(pages: DataFrame) -> tuple:
+    """Least and greatest ``fetched_at`` of the given pages, in UTC microseconds."""
+    return tuple(pages.agg(F.unix_micros(F.min("fetched_at")),
+                           F.unix_micros(F.max("fetched_at"))).first())
+
+
+def with_payloads(found: DataFrame, responses: DataFrame) -> DataFrame:
+    """Adds the ``body`` of the response whose unique ``response_id`` each row holds, or null.
+
+    Matching by time moves ids only; each payload moves once, under its own key, so an
+    id that holds a large share of the responses does not gather them in one task.
+    """
+    return found.join(responses.select("response_id", "body"), "response_id", "left")
 
 
 def resolve_ids(pages: DataFrame, links: DataFrame, day: dt.date | None,
@@ -187,16 +199,19 @@ def lookup_details(resolved: DataFrame, responses: DataFrame,
     it every response is a candidate.
     """
     wanted = resolved.where(F.col("imdb_id").isNotNull())
-    landed = responses.select("imdb_id", "requested_at", "response_id", "body")
+    landed = responses.select("imdb_id", "requested_at", "response_id")
     bounds = None
     if span is not None and span[0] is not None:
-        bounds = (span[0], span[1] + int(horizon.total_seconds() * 1_000_000))
+        width = int(horizon.total_seconds() * 1_000_000)
+        bounds = (span[0], span[1] + width)
+        responses = responses.where(F.col("requested_at").between(
+            F.timestamp_micros(F.lit(span[0])), F.timestamp_micros(F.lit(span[1] + 2 * width))))
     found = latest_within(wanted, landed, left_key="imdb_id", right_key="imdb_id",
                           left_time="looked_up_at", right_time="requested_at",
                           tie_order=("response_id",), horizon=horizon, match="_resp",
                           prune_right=bounds is not None, bounds=bounds)
-    return found.select(*resolved.columns, F.col("_resp.response_id").alias("response_id"),
-                        F.col("_resp.body").alias("body"))
+    found = found.select(*resolved.columns, F.col("_resp.response_id").alias("response_id"))
+    return with_payloads(found, responses).select(*resolved.columns, "response_id", "body")
 
 
 def details_records(pages: DataFrame, links: DataFrame, responses: DataFrame,
@@ -218,10 +233,11 @@ def nest_detail_records(links: DataFrame, responses: DataFrame,
                         horizon: dt.timedelta = HORIZON) -> DataFrame:
     """Every usable crosswalk lookup paired with the usable response that followed it."""
     usable = valid_key_filter(links).select("tmdb_id", "imdb_id", "looked_up_at")
-    landed = responses.select("imdb_id", "requested_at", "response_id", "body")
+    landed = responses.select("imdb_id", "requested_at", "response_id")
     found = latest_within(usable, landed, left_key="imdb_id", right_key="imdb_id",
                           left_time="looked_up_at", right_time="requested_at",
                           tie_order=("response_id",), horizon=horizon, prune_right=False,
                           match="_resp")
-    return (found.where(usable_payload("_resp.body"))
-            .select("tmdb_id", "imdb_id", F.col("_resp.body").alias("omdb")))
+    found = found.select("tmdb_id", "imdb_id", F.col("_resp.response_id").alias("response_id"))
+    return (with_payloads(found, responses).where(usable_payload("body"))
+            .select("tmdb_id", "imdb_id", F.col("body").alias("omdb")))

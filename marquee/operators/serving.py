@@ -87,14 +87,14 @@ def split_accepted_rejected(df: DataFrame, mapping: Mapping[str, str], key: str
     """``(accepted, rejected, flagged)`` of a conformance pass.
 
     ``accepted`` holds conformed rows with nothing failed; ``rejected`` holds the
-    original key, title and ``failed_fields``; ``flagged`` is every row with its
+    original columns and ``failed_fields``, so rows can be repaired and loaded again; ``flagged`` is every row with its
     original key and title, ``failed_fields`` and ``accepted``.
     """
     prefix = "_c_"
     staged = with_failed_fields(df, mapping, key, prefix)
     ok = F.size("failed_fields") == 0
     accepted = staged.where(ok).select(*[F.col(prefix + c).alias(c) for c in df.columns])
-    rejected = staged.where(~ok).select(key, "title", "failed_fields")
+    rejected = staged.where(~ok).select(*df.columns, "failed_fields")
     flagged = staged.select(key, "title", "failed_fields", ok.alias("accepted"))
     return accepted, rejected, flagged
 

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from marquee.operators import enrich as E
 from marquee.operators import formatting as FMT
+from marquee.operators import landing as LD
 from marquee.operators import lookups as L
 from marquee.operators import serving as S
 from marquee.operators import similar as SIM
-from marquee.sources import lake
+from marquee.sources import lake, raw_json
 from marquee.sources.tables import DETAILS_RECORD_SCHEMA, JOINED_COLUMNS, read_table
 
 log = logging.getLogger(__name__)
@@ -88,6 +89,8 @@ def assemble_details_snapshot(spark: SparkSession, land: Landings, day: dt.date,
     The payload is stored nested under ``omdb``.  Returns that day's snapshot
     read back (with ``snapshot_date``).
     """
+    if day is None:
+        raise LookupError("trending feed has no landings")
     records = L.details_records(land.pages, land.links, land.responses, day)
     path = f"{out}/details_snapshots"
     lake.write_dated_snapshot(records.select(*DETAILS_RECORD_SCHEMA.fieldNames()), path, day)
@@ -145,21 +148,25 @@ def enrich_table(catalog: DataFrame, details: DataFrame, out: str, *, k: int = 3
 # -- publish ---------------------------------------------------------------
 
 @dataclass(frozen=True)
-class Published:
+class Stored:
+    """The serving table, and how each enriched row fared on its way there."""
+
     serving: DataFrame
     rejected: DataFrame
     flagged: DataFrame
+
+
+@dataclass(frozen=True)
+class Published(Stored):
     documents: DataFrame
     bulk: DataFrame
     report: DataFrame
 
 
-def publish(spark: SparkSession, enriched: DataFrame, index_fields: DataFrame, out: str,
-            index_name: str = INDEX_NAME, max_records_per_file: int = 50_000) -> Published:
-    """Publish an enriched table to serving rows, documents, bulk lines and a report.
+def store_serving(enriched: DataFrame, index_fields: DataFrame, out: str) -> Stored:
+    """Conform an enriched table to the serving mapping and replace the serving table.
 
-    Rejected rows never fail the run.  The serving table replaces the previous
-    one wholly, so ids missing from this run vanish.
+    Rejected rows never fail the run.  Ids missing from this run vanish.
     """
     mapping = S.read_mapping(index_fields)
     accepted, rejected, flagged = S.split_accepted_rejected(enriched, mapping)
@@ -167,11 +174,18 @@ def publish(spark: SparkSession, enriched: DataFrame, index_fields: DataFrame, o
     rejected = lake.overwrite_parquet(rejected, f"{out}/rejected")
     accepted = lake.overwrite_parquet(accepted, f"{out}/accepted")
     serving = lake.overwrite_parquet(S.collapse_by_key(accepted), f"{out}/serving")
-    documents = lake.overwrite_parquet(S.sparse_documents(serving), f"{out}/documents")
+    return Stored(serving, rejected, flagged)
+
+
+def publish(spark: SparkSession, enriched: DataFrame, index_fields: DataFrame, out: str,
+            index_name: str = INDEX_NAME, max_records_per_file: int = 50_000) -> Published:
+    """Publish an enriched table to serving rows, documents, bulk lines and a report."""
+    stored = store_serving(enriched, index_fields, out)
+    documents = lake.overwrite_parquet(S.sparse_documents(stored.serving), f"{out}/documents")
     bulk = S.bulk_lines(documents, index_name)
     S.write_bulk_lines(bulk, f"{out}/bulk", max_records_per_file)
-    report = lake.overwrite_parquet(S.load_report(flagged, serving), f"{out}/load_report")
-    return Published(serving, rejected, flagged, documents, bulk, report)
+    report = lake.overwrite_parquet(S.load_report(stored.flagged, stored.serving), f"{out}/load_report")
+    return Published(stored.serving, stored.rejected, stored.flagged, documents, bulk, report)
 
 
 # -- whole runs ------------------------------------------------------------
@@ -206,8 +220,9 @@ def backfill_enriched_history(spark: SparkSession, land: Landings, out: str,
     if days is not None:
         pages = pages.where(F.col("snapshot_date").isin(list(days)))
     catalog = FMT.format_catalog(pages, None, keep_date=True)
-    resolved = L.resolve_ids(pages, land.links, None)
-    found = L.lookup_details(resolved, land.responses)
+    span = L.time_span(pages) if days is not None else None
+    resolved = L.resolve_ids(pages, land.links, None, span=span)
+    found = L.lookup_details(resolved, land.responses, span=span)
     records = (found.where(L.usable_payload("body"))
                .select("snapshot_date", "tmdb_id", "imdb_id", F.col("body").alias("omdb")))
     records = lake.overwrite_parquet(records, f"{out}/history_records")
@@ -221,10 +236,26 @@ def backfill_enriched_history(spark: SparkSession, land: Landings, out: str,
         lake.ensure_checkpoint_dir(spark)
         # The write replaces files this plan reads, so the rows are checkpointed first.
         enriched = enriched.unionByName(others).checkpoint()
-    (enriched.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("snapshot_date").parquet(path))
-    return (spark.read.schema(enriched.schema).parquet(path)
-            .select("snapshot_date", *[c for c in enriched.columns if c != "snapshot_date"]))
+    return lake.overwrite_by_date(enriched, path).select(
+        "snapshot_date", *[c for c in enriched.columns if c != "snapshot_date"])
+
+
+def import_json_archive(spark: SparkSession, archive: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Load a folder of dated raw JSON files and join the two feeds day by day.
+
+    Writes both typed feeds below ``out``, partitioned by date.  Returns the joined rows
+    and the files that hold invalid JSON; those are left out and the other days load.
+    """
+    pages, records = raw_json.read_catalog_files(spark, archive), raw_json.read_details_files(spark, archive)
+    entries = (LD.explode_results(raw_json.valid(pages), keep=("snapshot_date",))
+               .select("snapshot_date", *LD.element_columns()))
+    catalog = lake.overwrite_by_date(FMT.type_entries(entries, ["snapshot_date"]), f"{out}/catalog")
+    details = lake.overwrite_by_date(_format_details_scoped(raw_json.valid(records)), f"{out}/details")
+    faulty = raw_json.faulty_files(pages, "results").unionByName(
+        raw_json.faulty_files(records, "tmdb_id"))
+    joined = E.join_sources(catalog, details, key=["snapshot_date", "tmdb_id"],
+                            columns=["snapshot_date", *JOINED_COLUMNS])
+    return joined, lake.overwrite_parquet(faulty, f"{out}/faulty_files")
 
 
 def _format_details_scoped(records: DataFrame) -> DataFrame:

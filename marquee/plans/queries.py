@@ -69,6 +69,12 @@ def published(spark: SparkSession, data_dir: str, job: str,
                         _out(spark, data_dir, job))
 
 
+def stored(spark: SparkSession, data_dir: str, job: str) -> jobs.Stored:
+    """The newest date's serving table, without documents and bulk lines."""
+    table, _ = enriched(spark, data_dir, job)
+    return jobs.store_serving(table, _land(spark, data_dir).index_fields, _out(spark, data_dir, job))
+
+
 # -- landings and lookups --------------------------------------------------
 
 def valid_key_filter(spark, data_dir):
@@ -341,8 +347,7 @@ def conform_to_mapping(spark, data_dir):
 
 def split_accepted_rejected(spark, data_dir):
     """Every enriched row flagged accepted or rejected, with the fields that failed."""
-    p = published(spark, data_dir, "split_accepted_rejected")
-    return p.flagged
+    return stored(spark, data_dir, "split_accepted_rejected").flagged
 
 
 def publish_serving(spark, data_dir):
@@ -352,7 +357,7 @@ def publish_serving(spark, data_dir):
 
 def serving_field_coverage(spark, data_dir):
     """Per serving field of the newest date's published rows: how many documents carry a value."""
-    return R.field_coverage(published(spark, data_dir, "serving_field_coverage").serving)
+    return R.field_coverage(stored(spark, data_dir, "serving_field_coverage").serving)
 
 
 def sparse_documents(spark, data_dir):
@@ -403,8 +408,7 @@ def stage_counts(spark, data_dir):
     job = "stage_counts"
     catalog, details = formatted(spark, data_dir, job)
     table, counts = jobs.enrich_table(catalog, details, _out(spark, data_dir, job))
-    p = jobs.publish(spark, table, _land(spark, data_dir).index_fields,
-                     _out(spark, data_dir, job))
+    p = jobs.store_serving(table, _land(spark, data_dir).index_fields, _out(spark, data_dir, job))
     return R.stage_counts(counts, table, p.flagged, p.serving)
 
 
@@ -415,12 +419,12 @@ def typed_preview(spark, data_dir):
 
 def reject_sample(spark, data_dir):
     """The first five rejected rows of the newest publish."""
-    return R.reject_sample(published(spark, data_dir, "reject_sample").rejected)
+    return R.reject_sample(stored(spark, data_dir, "reject_sample").rejected)
 
 
 def top_by_score(spark, data_dir):
     """The five serving rows with the highest popularity score."""
-    return R.top_by_score(published(spark, data_dir, "top_by_score").serving)
+    return R.top_by_score(stored(spark, data_dir, "top_by_score").serving)
 
 
 def raw_to_serving(spark, data_dir):
@@ -581,4 +585,4 @@ def stream_daily_counts(spark, data_dir):
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "dt", "DataFrame", "SparkSession", "Window", "F", "P", "E", "FMT", "LD", "L", "R", "S",
     "SIM", "jobs", "lake", "genre_tags", "BODY_FIELDS", "JOINED_COLUMNS", "read_table",
-    "annotations", "formatted", "joined", "enriched", "published"}]
+    "annotations", "formatted", "joined", "enriched", "published", "stored"}]

@@ -82,6 +82,16 @@ def overwrite_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def overwrite_by_date(df: DataFrame, path: str, date_column: str = "snapshot_date") -> DataFrame:
+    """Replace the whole table at ``path``, one folder per date, and return it read back.
+
+    A table without rows is read back with all its columns.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(date_column).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def date_partition_path(path: str, date_column: str, day: dt.date) -> str:
     return f"{path.rstrip('/')}/{date_column}={day.isoformat()}"
 
