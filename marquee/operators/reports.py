@@ -530,3 +530,50 @@ def field_coverage(serving: DataFrame) -> DataFrame:
     return (counts.select(docs, F.explode(rows).alias("f"))
             .select("f.position", "f.field", docs.alias("documents"), "f.present",
                     F.when(docs > 0, F.col("f.present") / docs).alias("coverage")))
+
+
+def coverage_history(history: DataFrame, fields: list[str]) -> DataFrame:
+    """Per date and serving field: rows, rows with a non-null value, and their share.
+
+    Shows when a field stopped arriving.  A field that the history lacks has share 0.
+    """
+    filled = [F.count(F.col(f) if f in history.columns else F.lit(None)).alias(f"_c{i}")
+              for i, f in enumerate(fields)]
+    per_day = history.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("enriched_rows"), *filled)
+    rows = F.array(*[F.struct(F.lit(f).alias("field_name"), F.col(f"_c{i}").alias("filled_rows"))
+                     for i, f in enumerate(fields)])
+    return (per_day.select("snapshot_date", "enriched_rows", F.explode(rows).alias("f"))
+            .select("snapshot_date", "f.field_name", "enriched_rows", "f.filled_rows",
+                    (F.col("f.filled_rows") / F.col("enriched_rows")).alias("share")))
+
+
+# The credit field behind each role.
+ROLES = {"directed": "Director", "written": "Writer", "acted": "Actors"}
+
+
+def credited_names(c: Column) -> Column:
+    """The distinct names of a comma-separated credit field; none for null."""
+    names = F.transform(F.split(c, ","), lambda n: F.trim(n))
+    named = F.filter(names, lambda n: ~n.isin("", P.UNKNOWN))
+    return F.coalesce(F.array_distinct(named), F.array().cast("array<string>"))
+
+
+def person_profiles(responses: DataFrame) -> DataFrame:
+    """Career of every credited person over the newest usable response of each film.
+
+    A film counts once per person and role.  Ratings, revenue and years leave out films
+    without them.  Each task sums up a prolific person's films before the shuffle.
+    """
+    measures = {f: DETAIL_PARSERS[f](F.col("body").getField(f)).alias(f)
+                for f in ("imdbRating", "BoxOffice", "Year")}
+    usable = responses.where(L.usable_payload()).select(
+        "imdb_id", "requested_at", "response_id", *measures.values(),
+        *[credited_names(F.col("body").getField(f)).alias(role) for role, f in ROLES.items()])
+    films = L.last_write_wins(usable, ["imdb_id"], ["requested_at", "response_id"])
+    credits = films.select(*measures, *ROLES, F.explode(F.array_distinct(F.concat(*ROLES))).alias("person"))
+    return credits.groupBy("person").agg(
+        F.count(F.lit(1)).alias("films"),
+        *[F.count_if(F.array_contains(role, F.col("person"))).alias(role) for role in ROLES],
+        F.try_divide(F.sum("imdbRating").cast("double"), F.count("imdbRating")).alias("mean_rating"),
+        F.sum(F.col("BoxOffice").cast("decimal(20,0)")).cast("decimal(38,0)").alias("total_box_office"),
+        F.min("Year").alias("first_year"), F.max("Year").alias("last_year"))

@@ -208,6 +208,21 @@ def raw_to_serving(spark: SparkSession, land: Landings, out: str,
     return publish(spark, enriched, land.index_fields, out, index_name)
 
 
+def typed_history(pages: DataFrame, land: Landings, out: str,
+                  span: tuple | None = None) -> tuple[DataFrame, DataFrame]:
+    """The typed catalog and details of every date in ``pages``, each with its date.
+
+    ``span`` is the pages' time span, which limits the lookups and responses read.
+    """
+    catalog = FMT.format_catalog(pages, None, keep_date=True)
+    resolved = L.resolve_ids(pages, land.links, None, span=span)
+    found = L.lookup_details(resolved, land.responses, span=span)
+    records = (found.where(L.usable_payload("body"))
+               .select("snapshot_date", "tmdb_id", "imdb_id", F.col("body").alias("omdb")))
+    records = lake.overwrite_parquet(records, f"{out}/history_records")
+    return catalog, _format_details_scoped(records)
+
+
 def backfill_enriched_history(spark: SparkSession, land: Landings, out: str,
                               days: list[dt.date] | None = None) -> DataFrame:
     """The enriched table of every landed date in one job, partitioned by date.
@@ -219,14 +234,8 @@ def backfill_enriched_history(spark: SparkSession, land: Landings, out: str,
     pages = land.pages
     if days is not None:
         pages = pages.where(F.col("snapshot_date").isin(list(days)))
-    catalog = FMT.format_catalog(pages, None, keep_date=True)
     span = L.time_span(pages) if days is not None else None
-    resolved = L.resolve_ids(pages, land.links, None, span=span)
-    found = L.lookup_details(resolved, land.responses, span=span)
-    records = (found.where(L.usable_payload("body"))
-               .select("snapshot_date", "tmdb_id", "imdb_id", F.col("body").alias("omdb")))
-    records = lake.overwrite_parquet(records, f"{out}/history_records")
-    details = _format_details_scoped(records)
+    catalog, details = typed_history(pages, land, out, span)
     enriched = enrich(catalog, details, scope=("snapshot_date",),
                       staging=f"{out}/history_joined")
     path = f"{out}/enriched_history"

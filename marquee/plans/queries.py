@@ -441,6 +441,16 @@ def backfill_enriched_history(spark, data_dir):
 
 
 
+def serving_coverage_history(spark, data_dir):
+    """Per date and serving field, the share of enriched rows with a value."""
+    land = _land(spark, data_dir)
+    # No serving field holds recommendations, so the history is joined without them.
+    catalog, details = jobs.typed_history(land.pages, land,
+                                          _out(spark, data_dir, "serving_coverage_history"))
+    return R.coverage_history(jobs.join_with_kpis(catalog, details, scope=("snapshot_date",)),
+                              list(S.read_mapping(land.index_fields)))
+
+
 def enriched_day_changes(spark, data_dir):
     """Films whose KPIs or similar-titles list changed between the two newest enriched dates."""
     land = _land(spark, data_dir)
@@ -484,6 +494,11 @@ def rank_movement(spark, data_dir):
     return R.rank_movement(read_table(spark, data_dir, "trending_pages"))
 
 
+def person_profiles(spark, data_dir):
+    """Films, roles, ratings and revenue of every credited director, writer and actor."""
+    return R.person_profiles(read_table(spark, data_dir, "detail_responses"))
+
+
 def rating_drift(spark, data_dir):
     """Per external id, how its rating and vote count moved across usable responses."""
     return R.rating_drift(read_table(spark, data_dir, "detail_responses"))

@@ -13,6 +13,7 @@ from decimal import Decimal
 import pytest
 
 from marquee.functions import kpis
+from marquee.operators import reports as R
 from marquee.plans import queries as Q
 from marquee.sources.raw_json import FILM_SCHEMA
 from marquee.sources.tables import BODY_FIELDS, BODY_SCHEMA, JOINED_COLUMNS
@@ -36,8 +37,9 @@ def body(**fields):
 
 ALPHA = body(Title="Alpha", Year="2019", Released="05 May 2020", Runtime="90 min",
              Genre="Drama, Comedy", imdbRating="7.5", imdbVotes="1,000", BoxOffice="$12,345",
-             Metascore="N/A", Response="True")
-EPSILON = body(Title="Epsilon", Year="2019–2021", Genre="drama", imdbRating="N/A",
+             Metascore="N/A", Response="True", Director="Ann Lee", Writer="Ann Lee, Bo Ek , N/A",
+             Actors="Cy Day,, Cy Day")
+EPSILON = body(Title="Epsilon", Director="N/A", Actors="Ann Lee", Year="2019–2021", Genre="drama", imdbRating="N/A",
                BoxOffice="$3,000,000,000", Response="True")
 
 
@@ -166,3 +168,24 @@ def test_stage_counts(spark, built):
     assert dict(rows(Q.stage_counts(spark, built))) == {
         "catalog": 7, "details": 3, "joined": 5, "enriched": 5, "accepted": 4, "rejected": 1,
         "stored": 1}
+
+
+def test_coverage_of_each_date(spark, built):
+    assert rows(Q.serving_coverage_history(spark, built)) == [
+        (DAY, "BoxOffice", 5, 5, 1.0), (DAY, "title", 5, 5, 1.0), (DAY, "tmdb_id", 5, 5, 1.0)]
+
+
+def test_coverage_counts_nulls_and_missing_fields(spark):
+    history = spark.createDataFrame([(DAY, 1, None), (DAY, 2, "N/A"), (BEFORE, 3, None)],
+                                    "snapshot_date date, tmdb_id int, Plot string")
+    assert rows(R.coverage_history(history, ["Plot", "Awards"])) == [
+        (BEFORE, "Awards", 1, 0, 0.0), (BEFORE, "Plot", 1, 0, 0.0),
+        (DAY, "Awards", 2, 0, 0.0), (DAY, "Plot", 2, 1, 0.5)]
+
+
+def test_people_count_each_film_once(spark, built):
+    assert rows(Q.person_profiles(spark, built)) == [
+        # films, directed, written, acted, mean rating, revenue, first and last year
+        ("Ann Lee", 2, 1, 1, 1, 7.5, Decimal(3_000_012_345), 2019, 2019),
+        ("Bo Ek", 1, 0, 1, 0, 7.5, Decimal(12345), 2019, 2019),
+        ("Cy Day", 1, 0, 0, 1, 7.5, Decimal(12345), 2019, 2019)]
