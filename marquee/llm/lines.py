@@ -24,14 +24,23 @@ from .repeats import lists
 from .rows import documents_of, join_documents, packed_documents, unpacked
 
 PARTS = 16
+SPACES = np.array([chr(c).isspace() for c in range(0x3002)])
 
 
 def line_spans(text: str, table: Powers):
-    """Hashes over the characters of a text, with the start and end of each of its lines."""
+    """Hashes over the characters of a text and over its words.
+
+    Also the start and end of each of its lines, in characters and in words.
+    """
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     breaks = np.flatnonzero(codes == 10)
-    hashes = RangeHash(mix(codes.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)), table)
-    return hashes, np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(codes)]])
+    chars = RangeHash(mix(codes.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)), table)
+    inside = np.zeros(len(codes) + 2, np.int8)
+    inside[1:-1] = ~SPACES[np.minimum(codes, len(SPACES) - 1)]
+    edges = np.flatnonzero(np.diff(inside))
+    words = RangeHash(chars.of(edges[::2], edges[1::2]), table)
+    start, end = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(codes)]])
+    return chars, words, start, end, *np.searchsorted(edges[::2], [start, end])
 
 
 def halves(hashes: RangeHash, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -55,27 +64,32 @@ def deletions(hashes: RangeHash, start: int, end: int) -> np.ndarray:
 
 
 def read_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """One row per line of at least ``min_chars`` characters: its place, hash and half hashes."""
+    """One row per line that is not blank: its place, hash and half hashes.
+
+    The half hashes of lines of fewer than ``min_chars`` characters are null.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Powers()
         for batch in batches:
-            rows, lines, own, half = [], [], [], []
+            rows, lines, own, half, short = [], [], [], [], []
             for i, text in enumerate(batch.column("text")):
-                hashes, start, end = line_spans(text.as_py() or "", table)
-                long = np.flatnonzero(end - start >= min_chars)
-                rows.append(np.full(len(long), i))
-                lines.append(long)
-                own.append(hashes.of(start[long], end[long]))
-                half.append(halves(hashes, start[long], end[long]))
+                hashes, _, start, end, low, high = line_spans(text.as_py() or "", table)
+                filled = np.flatnonzero(high > low)
+                start, end = start[filled], end[filled]
+                rows.append(np.full(len(filled), i))
+                lines.append(filled)
+                own.append(hashes.of(start, end))
+                half.append(halves(hashes, start, end))
+                short.append(end - start < min_chars)
             if not rows:
                 continue
-            row = pa.array(np.concatenate(rows))
+            row, short = pa.array(np.concatenate(rows)), np.concatenate(short)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(row), batch.column("text_hash").take(row),
                  pa.array(np.concatenate(lines).astype(np.int32)),
                  pa.array(np.concatenate(own).view(np.int64)),
-                 *(pa.array(np.ascontiguousarray(c).view(np.int64)) for c in np.concatenate(half).T)],
+                 *(pa.array(np.ascontiguousarray(c).view(np.int64), mask=short) for c in np.concatenate(half).T)],
                 names=["doc_id", "text_hash", "line", "hash", "h0", "h1", "h2", "h3"])
 
     schema = T.StructType([docs.schema["doc_id"], docs.schema["text_hash"], *T.StructType.fromDDL(
@@ -113,7 +127,7 @@ def with_hashes(texts: DataFrame, name: str, compute) -> DataFrame:
             for at in range(0, len(batch), 500):
                 part, values = batch.slice(at, 500), []
                 for content in part.column("content"):
-                    hashes, _, end = line_spans(content.as_py(), table)
+                    hashes, _, _, end, *_ = line_spans(content.as_py(), table)
                     values.append(compute(hashes, int(end[-1])).view(np.int64))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values, pa.list_(pa.int64()))],
                                                  names=[*part.schema.names, name])
@@ -144,6 +158,7 @@ def sharing(keyed: DataFrame, key: str) -> DataFrame:
 
 def near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Hashes of the distinct lines that are one edit away from an earlier one."""
+    distinct = distinct.filter("h0 IS NOT NULL")
     half = F.explode(F.array_distinct(F.array("h0", "h1", "h2", "h3"))).alias("half")
     texts = line_texts(docs, distinct.select("hash", "first").join(
         sharing(distinct.select("hash", half), "half"), "hash", "left_semi")).checkpoint()
@@ -179,8 +194,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 16) -> DataFrame:
 
     Earlier means a smaller ``doc_id`` (null first), then a smaller line number.  A line goes if
     any earlier line is that close, whether or not that one stays.  Lines of fewer than
-    ``min_chars`` characters stay, as chance makes them alike.  All rows and columns stay, null
-    texts stay null, and rows that repeat an id and text keep the same lines.
+    ``min_chars`` characters go only as exact copies, as chance makes them alike, and blank lines
+    stay.  All rows and columns stay, null texts stay null, and rows that repeat an id and text
+    keep the same lines.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     slim = documents_of(docs)

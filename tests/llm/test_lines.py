@@ -21,10 +21,10 @@ def plain(texts, min_chars=16):
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < min_chars:
+            if not line.strip():
                 kept.append(line)
                 continue
-            if not any(one_edit(line, e) for e in earlier):
+            if not any(line == e or min(len(line), len(e)) >= min_chars and one_edit(line, e) for e in earlier):
                 kept.append(line)
             earlier.append(line)
         out.append(None if text is None else "\n".join(kept))
@@ -57,3 +57,9 @@ def test_repeated_rows_null_ids_and_empty_table(documents):
     rows = sorted((r.doc_id or 0, r.text) for r in remove_repeated_lines(docs).collect())
     assert rows == [(0, line), (3, ""), (3, ""), (9, "")]
     assert remove_repeated_lines(docs.filter("false")).count() == 0
+
+
+def test_short_copies_go_and_blank_lines_stay(documents):
+    docs = documents(["Share\n\n \nShare\nShore", "Share\n\n \nx", "x"])
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == {
+        0: "Share\n\n \nShore", 1: "\n \nx", 2: ""}
