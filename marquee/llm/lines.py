@@ -3,7 +3,8 @@
 Two lines are one edit apart if deleting one character from either gives the same text, or
 if one of them is what the other leaves after a deletion.  Each line therefore emits a hash
 of itself and of all its variants, equal variants are joined, and the edit distance of the
-pairs is verified.  Exact copies are folded first.  A line can only have a neighbour if it
+pairs is verified.  Longer lines do the same over their words, so that a replaced word of any
+length joins them.  Exact copies are folded first.  A line can only have a neighbour if it
 shares its first or last half with another line, and all but a small part of itself, so other
 lines emit no variants.
 """
@@ -63,40 +64,58 @@ def deletions(hashes: RangeHash, start: int, end: int) -> np.ndarray:
                + (hashes.sums[end] - hashes.sums[at + 1]) * hashes.down[start + 1])
 
 
-def read_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """One row per line that is not blank: its place, hash and half hashes.
-
-    The half hashes of lines of fewer than ``min_chars`` characters are null.
-    """
+def read_lines(docs: DataFrame) -> DataFrame:
+    """One row per line that is not blank: its place and hash."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Powers()
         for batch in batches:
-            rows, lines, own, half, short = [], [], [], [], []
+            rows, lines, own = [], [], []
             for i, text in enumerate(batch.column("text")):
-                hashes, _, start, end, low, high = line_spans(text.as_py() or "", table)
+                chars, _, start, end, low, high = line_spans(text.as_py() or "", table)
                 filled = np.flatnonzero(high > low)
-                start, end = start[filled], end[filled]
                 rows.append(np.full(len(filled), i))
                 lines.append(filled)
-                own.append(hashes.of(start, end))
-                half.append(halves(hashes, start, end))
-                short.append(end - start < min_chars)
+                own.append(chars.of(start[filled], end[filled]))
             if not rows:
                 continue
-            row, short = pa.array(np.concatenate(rows)), np.concatenate(short)
+            row = pa.array(np.concatenate(rows))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(row), batch.column("text_hash").take(row),
                  pa.array(np.concatenate(lines).astype(np.int32)),
-                 pa.array(np.concatenate(own).view(np.int64)),
-                 *(pa.array(np.ascontiguousarray(c).view(np.int64), mask=short) for c in np.concatenate(half).T)],
-                names=["doc_id", "text_hash", "line", "hash", "h0", "h1", "h2", "h3"])
+                 pa.array(np.concatenate(own).view(np.int64))],
+                names=["doc_id", "text_hash", "line", "hash"])
 
-    schema = T.StructType([docs.schema["doc_id"], docs.schema["text_hash"], *T.StructType.fromDDL(
-        "line int, hash bigint, h0 bigint, h1 bigint, h2 bigint, h3 bigint").fields])
+    schema = T.StructType([docs.schema["doc_id"], docs.schema["text_hash"],
+                           *T.StructType.fromDDL("line int, hash bigint").fields])
     return docs.mapInArrow(emit, schema)
 
 
+def read_halves(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
+    """``hash`` and ``half`` for the halves of each line of at least ``min_chars`` characters.
+
+    Lines of ``min_words`` words or more are halved between words.  An edited space changes the
+    number of words by one, so lines just below that bound are halved both ways.
+    """
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = Powers()
+        for batch in batches:
+            own, half = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+            for text in batch.column("text"):
+                chars, words, *spans = line_spans(text.as_py() or "", table)
+                start, end, low, high = (s[(spans[1] - spans[0] >= min_chars) & (spans[3] > spans[2])] for s in spans)
+                hashes, size = chars.of(start, end), high - low
+                for few, units, first, last in ((size < min_words, chars, start, end),
+                                                (size >= min_words - 1, words, low, high)):
+                    own.append(np.repeat(hashes[few], 4))
+                    half.append(halves(units, first[few], last[few]).ravel())
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).view(np.int64)) for c in (own, half)],
+                                             names=["hash", "half"])
+
+    return docs.mapInArrow(emit, "hash bigint, half bigint")
+
+
 def line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``lines`` (``first``, ``hash``) with their text as ``content``."""
     wanted = lines.groupBy("first.doc_id", "first.text_hash").agg(
@@ -118,8 +137,11 @@ def line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
             .join(lines.select("hash", "first"), "hash"))
 
 
-def with_hashes(texts: DataFrame, name: str, compute) -> DataFrame:
-    """``texts`` with the array of hashes that ``compute(hashes, length)`` gives for each content."""
+def with_hashes(texts: DataFrame, name: str, by_word: bool, compute) -> DataFrame:
+    """``texts`` with the array of hashes that ``compute(hashes, length)`` gives for each content.
+
+    The hashes and the length are those of its words or of its characters.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Powers()
@@ -127,8 +149,9 @@ def with_hashes(texts: DataFrame, name: str, compute) -> DataFrame:
             for at in range(0, len(batch), 500):
                 part, values = batch.slice(at, 500), []
                 for content in part.column("content"):
-                    hashes, _, _, end, *_ = line_spans(content.as_py(), table)
-                    values.append(compute(hashes, int(end[-1])).view(np.int64))
+                    chars, words, _, end, _, high = line_spans(content.as_py(), table)
+                    units, n = (words, high) if by_word else (chars, end)
+                    values.append(compute(units, int(n[-1])).view(np.int64))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values, pa.list_(pa.int64()))],
                                                  names=[*part.schema.names, name])
 
@@ -150,47 +173,80 @@ def frames(hashes: RangeHash, n: int) -> np.ndarray:
 
 
 def sharing(keyed: DataFrame, key: str) -> DataFrame:
-    """Hashes of the lines that share a value of ``key`` with another line."""
-    shared = (keyed.groupBy(key).count().filter("count > 1").select(F.bitwise_not(key).alias("seen")))
+    """Hashes of the lines that share a value of ``key`` with a different line."""
+    shared = (keyed.groupBy(key).agg(F.min("hash").alias("least"), F.max("hash").alias("most"))
+              .filter("least < most").select(F.bitwise_not(key).alias("seen")))
     # The inverted key gives both sides exchanges of their own, which Spark splits at hot values.
     return keyed.join(shared, F.bitwise_not(key) == shared["seen"], "left_semi").select("hash").distinct()
 
 
-def near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Hashes of the distinct lines that are one edit away from an earlier one."""
-    distinct = distinct.filter("h0 IS NOT NULL")
-    half = F.explode(F.array_distinct(F.array("h0", "h1", "h2", "h3"))).alias("half")
-    texts = line_texts(docs, distinct.select("hash", "first").join(
-        sharing(distinct.select("hash", half), "half"), "hash", "left_semi")).checkpoint()
+def one_word_apart(pairs: DataFrame) -> DataFrame:
+    """The pairs whose ``content`` and ``earlier`` differ by at most one word."""
+
+    def close(a: list[str], b: list[str]) -> bool:
+        a, b = sorted((a, b), key=len)
+        at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+        return len(b) - len(a) < 2 and a[at + (len(a) == len(b)):] == b[at + 1:]
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch.column("content").to_pylist(), batch.column("earlier").to_pylist())
+            yield batch.filter(pa.array([close(a.split(), b.split()) for a, b in both], pa.bool_()))
+
+    return pairs.mapInArrow(check, pairs.schema)
+
+
+def neighbours(texts: DataFrame, by_word: bool) -> DataFrame:
+    """Hashes of the lines of ``texts`` that are one character or one word away from an earlier one."""
     frame = F.explode(F.array_distinct("frames")).alias("frame")
-    texts = texts.join(sharing(with_hashes(texts, "frames", frames).select("hash", frame), "frame"),
+    texts = texts.join(sharing(with_hashes(texts, "frames", by_word, frames).select("hash", frame), "frame"),
                        "hash", "left_semi").checkpoint()
 
-    # A variant is keyed with the position deleted, where lines with a replaced character meet,
-    # and without it, where a line meets those that have one character more.
-    longer = with_hashes(texts, "deleted", lambda hashes, n: deletions(hashes, 0, n)).select(
-        "hash", "first", F.posexplode("deleted").alias("at", "variant"))
-    replaced = longer.select("hash", "first", "variant", "at")
-    added = longer.select("hash", "first", "variant", F.lit(-1).alias("at"))
-    itself = texts.select("hash", "first", F.col("hash").alias("variant"), F.lit(-1).alias("at"))
-    every = (replaced.union(added).withColumn("short", F.lit(False))
-             .union(itself.withColumn("short", F.lit(True))))
+    # A variant is keyed with the position deleted, where lines with a replaced unit meet,
+    # and without it, where a line meets those that have one unit more.
+    variants = with_hashes(texts, "variants", by_word, lambda hashes, n: np.append(
+        deletions(hashes, 0, n), hashes.of(np.array([0]), np.array([n])))).select(
+        "hash", "first", F.size("variants").alias("n"), F.posexplode("variants").alias("at", "variant"))
+    short = F.col("at") == F.col("n") - 1  # the whole line comes last
+    every = variants.select("hash", "first", "variant", short.alias("short"), F.explode(
+        F.when(short, F.array(F.lit(-1))).otherwise(F.array("at", F.lit(-1)))).alias("at"))
     place = F.struct("first", "hash")
     groups = every.groupBy("variant", "at").agg(
         F.min(F.when(F.col("short"), place)).alias("short_one"),
-        F.min(F.when(~F.col("short"), place)).alias("long_one"))
-    partner = F.when((F.col("at") >= 0) | F.col("short"), F.col("long_one")).otherwise(F.col("short_one"))
+        F.min(F.when(~F.col("short"), place)).alias("long_one"),
+        F.min("hash").alias("least"), F.max("hash").alias("most")).filter("least < most")
+    # Lines with the same words but other white space meet as whole lines.
+    partner = (F.when(F.col("at") >= 0, F.col("long_one"))
+               .when(F.col("short"), F.least("long_one", "short_one")).otherwise(F.col("short_one")))
     pairs = (every.join(groups, ["variant", "at"]).withColumn("partner", partner)
              .filter(F.col("partner.first") < F.col("first"))
              .select("hash", F.col("partner.hash").alias("other")).distinct())
     content = texts.select("hash", "content")
-    return (pairs.join(content, "hash")
-            .join(content.select(F.col("hash").alias("other"), F.col("content").alias("earlier")), "other")
-            .filter(F.levenshtein("content", "earlier", 1) >= 0).select("hash").distinct())
+    pairs = (pairs.join(content, "hash")
+             .join(content.select(F.col("hash").alias("other"), F.col("content").alias("earlier")), "other"))
+    pairs = one_word_apart(pairs) if by_word else pairs.filter(F.levenshtein("content", "earlier", 1) >= 0)
+    return pairs.select("hash")
+
+
+def near_copies(docs: DataFrame, distinct: DataFrame, min_chars: int, min_words: int) -> DataFrame:
+    """Hashes of the distinct lines that are one edit away from an earlier one."""
+    texts = line_texts(docs, distinct.join(
+        sharing(read_halves(docs, min_chars, min_words), "half"), "hash", "left_semi")).checkpoint()
+
+    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([len(c.as_py().split()) >= min_words for c in batch.column("content")],
+                                        pa.bool_()))
+
+    by_word = neighbours(texts.mapInArrow(longer, texts.schema), True)
+    return neighbours(texts, False).union(by_word).distinct()
+
 
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 16, min_words: int = 7) -> DataFrame:
+    """``docs`` without lines that repeat an earlier line or are one edit away from one.
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 16) -> DataFrame:
-    """``docs`` without lines that repeat an earlier line or are one character edit away from one.
+    An edit adds, drops or replaces a character or, between lines of at least ``min_words`` words,
+    a word.
 
     Earlier means a smaller ``doc_id`` (null first), then a smaller line number.  A line goes if
     any earlier line is that close, whether or not that one stays.  Lines of fewer than
@@ -200,11 +256,10 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 16) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     slim = documents_of(docs)
-    lines = read_lines(slim, min_chars).checkpoint()
+    lines = read_lines(slim).checkpoint()
     distinct = lines.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "line", "text_hash")).alias("first"),
-        *(F.min(h).alias(h) for h in ("h0", "h1", "h2", "h3"))).checkpoint()
-    near = near_copies(slim, distinct).withColumn("near", F.lit(True))
+        F.min(F.struct("doc_id", "line", "text_hash")).alias("first")).checkpoint()
+    near = near_copies(slim, distinct, min_chars, min_words).withColumn("near", F.lit(True))
     first = distinct.select("hash", "first").join(near, "hash", "left")
     own = F.struct("doc_id", "line", "text_hash")
     removed = (lines.select("doc_id", "text_hash", "line", "hash").join(first, "hash")

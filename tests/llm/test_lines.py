@@ -16,7 +16,13 @@ def one_edit(a, b):
     return a[at + (len(a) == len(b)):] == b[at + 1:]
 
 
-def plain(texts, min_chars=16):
+def near(a, b, min_chars=16, min_words=7):
+    words = a.split(), b.split()
+    return min(len(a), len(b)) >= min_chars and (
+        one_edit(a, b) or min(map(len, words)) >= min_words and one_edit(*words))
+
+
+def plain(texts):
     earlier, out = [], []
     for text in texts:
         kept = []
@@ -24,7 +30,7 @@ def plain(texts, min_chars=16):
             if not line.strip():
                 kept.append(line)
                 continue
-            if not any(line == e or min(len(line), len(e)) >= min_chars and one_edit(line, e) for e in earlier):
+            if not any(line == e or near(line, e) for e in earlier):
                 kept.append(line)
             earlier.append(line)
         out.append(None if text is None else "\n".join(kept))
@@ -63,3 +69,23 @@ def test_short_copies_go_and_blank_lines_stay(documents):
     docs = documents(["Share\n\n \nShare\nShore", "Share\n\n \nx", "x"])
     assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == {
         0: "Share\n\n \nShore", 1: "\n \nx", 2: ""}
+
+
+def test_replaced_words_match_comparing_all_lines(documents):
+    rng = random.Random(4)
+    words = ["on", "the", "river", "a", "was", "seventeen", "boats", "\u00e9t\u00e9", "of"]
+    base = [[rng.choice(words) for _ in range(rng.randrange(4, 14))] for _ in range(40)]
+    texts = []
+    for _ in range(150):
+        line = list(rng.choice(base))
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(line))
+            line[at:at + rng.randrange(2)] = rng.choice([[], ["considerably"], ["x"]])
+        line = " ".join(line)
+        at = rng.randrange(len(line))
+        if line[at] == " " and rng.random() < 0.7:  # joined, linked or spaced words
+            line = line[:at] + rng.choice(["", "-", "  ", "\u00a0"]) + line[at + 1:]
+        texts.append(line)
+    texts += ["It was sold in Leeds by the owner", "It was sold in Birmingham by the owner"]
+    result = {r.doc_id: r.text for r in remove_repeated_lines(documents(texts)).collect()}
+    assert result == plain(texts) and result[len(texts) - 1] == ""
