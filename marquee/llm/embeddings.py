@@ -5,7 +5,7 @@ vectors at a small angle tend to stand close together.  Each is compared with th
 window around it, and the window grows while its far end still holds links.  Every link is
 verified by its cosine in double precision.  Passes use projections of their own and their
 links are united, so a pair that one pass parts is found by another.  The number of passes
-follows from the number of vectors and the recall to aim for.
+follows from how well signs split the table and from the recall to aim for.
 """
 
 from __future__ import annotations
@@ -54,13 +54,42 @@ def window_links(vectors: np.ndarray, sizes: np.ndarray, threshold: float, windo
                 break
 
 
-def passes_needed(n: int, threshold: float, window: int, recall: float) -> int:
+def signs_to_fit(sizes: list[float], window: int) -> float:
+    """Leading signs until a vector shares them with a window of others, from their number per sign."""
+    at = next((i for i, size in enumerate(sizes) if size <= window), len(sizes) - 1)
+    if at == 0 or sizes[at] > window:
+        return at
+    return at - 1 + math.log(sizes[at - 1] / window) / math.log(sizes[at - 1] / sizes[at])
+
+
+def leading_signs(vectors: DataFrame, window: int) -> float:
+    """How many leading signs it takes until groups of equal signs fit a window, weighted by rows.
+
+    Vectors that share a common direction agree in most signs, which then split them little.
+    """
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                unit, _ = matrix(batch.column("embedding"))
+                yield pa.RecordBatch.from_arrays([pa.array(signatures(unit, 0))], names=["signature"])
+
+    signs = F.explode(F.sequence(F.lit(0), F.lit(SIGNS))).alias("signs")
+    found = (vectors.select("embedding").mapInArrow(project, "signature bigint")
+             .groupBy("signature").count().select("signature", "count", signs)
+             .groupBy("signs", F.expr(f"shiftright(signature, {SIGNS} - signs)").alias("lead"))
+             .agg(F.sum("count").cast("double").alias("n"))
+             .groupBy("signs").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("size")))
+    return signs_to_fit([row["size"] for row in found.orderBy("signs").collect()] or [0.0], window)
+
+
+def passes_needed(signs: float, threshold: float, recall: float) -> int:
     """Passes until a pair at the threshold has met with the chance ``recall``.
 
-    Two of ``n`` vectors meet in a window if they agree in about ``log2(n / window)`` signs.
+    Two vectors meet in a window if they agree in the leading ``signs``.
     """
     agree = 1 - math.acos(threshold) / math.pi
-    meet = min(agree ** max(1.0, math.log2(max(n, 1) / window)), 0.999)
+    meet = min(agree ** max(1.0, signs), 0.999)
     return math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
@@ -108,7 +137,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, recall: f
     usable = vectors.filter(finite & F.exists("embedding", lambda x: x != 0)).distinct()
     groups = (usable.groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
               .withColumn("key", F.monotonically_increasing_id()).checkpoint())
-    passes = passes_needed(groups.count(), threshold, window, recall)
+    passes = passes_needed(leading_signs(groups, window), threshold, recall)
     links = near_links(groups, threshold, passes, window).checkpoint()
     both = links.union(links.select("b", "a"))
     weight = groups.select(F.col("key").alias("b"), "copies")

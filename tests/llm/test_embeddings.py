@@ -47,3 +47,16 @@ def test_repeated_rows_and_empty_table(spark):
     rows = sorted(tuple(r)[:3] for r in near_duplicate_vectors(vectors).filter("vec_id > 0").collect())
     assert rows == [(1, 1, 1), (1, 1, 1), (2, 1, 1)]
     assert near_duplicate_vectors(vectors.filter("false")).count() == 0
+
+
+def test_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(5)
+    n, size = 6000, 64
+    noise = rng.standard_normal((n, size)) / np.sqrt(size)
+    noise[1::2] = 0.75 * noise[::2] + 0.66 * noise[1::2]  # pairs a little above the threshold
+    rows = np.concatenate([np.full((n, 1), 1.4), noise], axis=1)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    expected = int((unit @ unit.T >= 0.9).sum()) - n
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(vectors, 0.9, window=32).agg({"n_links": "sum"}).first()[0]
+    assert expected > n / 2 and 0.998 * expected <= found <= expected
