@@ -2,8 +2,8 @@
 
 Lines that start with ``>`` are quoted, one level per mark.  Each run of lines of one level
 is a passage.  Its normalised text is hashed and joined to the message of the same
-conversation that first said it, which makes the quoting message a reply to it.  The quotes
-are then dropped, and replies are ordered into threads.  Everything is built-in column
+conversation that first said it, which makes the quoting message a reply to it.  A passage
+that nobody said as a whole is looked up by its paragraphs and lines.  The quotes are then dropped, and replies are ordered into threads.  Everything is built-in column
 expressions and joins.
 """
 
@@ -59,6 +59,30 @@ def thread_roots(replies: DataFrame) -> DataFrame:
     return ahead.drop("moved")
 
 
+def said_in_parts(passages: DataFrame, said: DataFrame) -> DataFrame:
+    """The first message (``original``) that holds every paragraph of a passage, whole or by its lines.
+
+    ``passages`` has ``conv_id``, ``hash`` and ``body``, and ``said`` has a row per conversation,
+    message (``own``) and ``hash`` of a part of it.
+    """
+    filled = lambda parts: F.array_distinct(F.filter(F.transform(parts, normalised), lambda p: p != ""))
+    split = (passages.select("conv_id", F.col("hash").alias("passage"),
+                             F.filter(F.split("body", r"\n[ \t]*\n"), lambda p: normalised(p) != "").alias("all"))
+             .select("conv_id", "passage", F.size("all").alias("paragraphs"), F.posexplode("all").alias("at", "one"))
+             .withColumn("lines", filled(F.split("one", "\n"))).withColumn("needed", F.size("lines")))
+    # A whole paragraph counts as much as all its lines.
+    parts = split.select("conv_id", "passage", "paragraphs", "at", "needed", F.explode(F.concat(
+        F.array(F.struct(normalised(F.col("one")).alias("part"), F.col("needed").alias("weight"))),
+        F.transform("lines", lambda line: F.struct(line.alias("part"), F.lit(1).alias("weight"))))).alias("p"))
+    parts = parts.select("*", F.xxhash64("p.part").alias("hash"), "p.weight").drop("p")
+    held = (parts.join(said, ["conv_id", "hash"])
+            .groupBy("conv_id", "passage", "paragraphs", "at", "needed", "own")
+            .agg(F.sum("weight").alias("found"), F.min("turn").alias("turn")).filter("found >= needed")
+            .groupBy("conv_id", "passage", "paragraphs", "own")
+            .agg(F.count("*").alias("n"), F.min("turn").alias("turn")).filter("n = paragraphs"))
+    return held.groupBy("conv_id", F.col("passage").alias("hash")).agg(F.min("turn").alias("original"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Messages (``conv_id``, ``turn``, ``role``, ``text``) without quotes, ordered by reply.
 
@@ -69,7 +93,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     them).  Sorting a conversation by ``thread`` and ``turn`` puts each reply after its original.
 
     A passage links to the first earlier message of its conversation that holds it as its whole
-    own text, one of its paragraphs or one of its lines.  Null texts are empty.  Messages with a
+    own text, one of its paragraphs or one of its lines, or else to the first that holds all of
+    the passage's paragraphs or their lines.  Null texts are empty.  Messages with a
     null conversation or turn link to nothing; rows that repeat both share their links.
     """
     ensure_checkpoint_dir(messages.sparkSession)
@@ -79,13 +104,24 @@ def link_quotations(messages: DataFrame) -> DataFrame:
             .withColumn("text", F.regexp_replace("text", r"^\s+|\s+$", ""))
             .withColumn("quotes", F.transform(
                 F.filter("passages", lambda p: (p["level"] > 0) & (normalised(p["body"]) != "")),
-                lambda p: F.struct(p["level"].alias("level"), F.xxhash64(normalised(p["body"])).alias("hash")))))
+                lambda p: F.struct(p["level"].alias("level"), F.xxhash64(normalised(p["body"])).alias("hash"),
+                                   p["body"].alias("body")))))
     said = F.array_distinct(F.transform(
         F.concat(F.array("text"), F.split("text", r"\n[ \t]*\n"), F.split("text", "\n")), normalised))
-    originals = (read.select("conv_id", "turn", F.explode(said).alias("said")).filter("said <> ''")
-                 .groupBy("conv_id", F.xxhash64("said").alias("hash")).agg(F.min("turn").alias("original")))
-    quoted = read.select("conv_id", "turn", F.explode("quotes").alias("q")).select("conv_id", "turn", "q.*").distinct()
-    linked = quoted.join(originals, ["conv_id", "hash"]).filter("original < turn")
+    # Messages that say the same count as one, said at the first of their turns.
+    said = (read.select("conv_id", "turn", F.xxhash64("text").alias("own"), F.explode(said).alias("said"))
+            .filter("said <> ''").groupBy("conv_id", "own", F.xxhash64("said").alias("hash"))
+            .agg(F.min("turn").alias("turn")))
+    originals = said.groupBy("conv_id", "hash").agg(F.min("turn").alias("original"))
+    quotes = read.select("conv_id", "turn", F.explode("quotes").alias("q")).select("conv_id", "turn", "q.*")
+    quoted = quotes.drop("body").distinct()
+    whole = quoted.join(originals, ["conv_id", "hash"], "left").withColumn(
+        "whole", F.coalesce(F.col("original") < F.col("turn"), F.lit(False))).checkpoint()
+    rest = whole.filter("NOT whole").drop("original")
+    bodies = (quotes.join(rest.select("conv_id", "hash").distinct(), ["conv_id", "hash"], "left_semi")
+              .groupBy("conv_id", "hash").agg(F.min("body").alias("body")))
+    in_parts = rest.join(said_in_parts(bodies, said), ["conv_id", "hash"]).filter("original < turn")
+    linked = whole.filter("whole").unionByName(in_parts)
     replies = linked.groupBy("conv_id", "turn").agg(
         F.max(F.struct(-F.col("level"), "original"))["original"].alias("reply_to"),
         F.count_distinct("hash", "level").alias("n_linked")).checkpoint()

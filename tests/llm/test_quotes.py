@@ -41,3 +41,14 @@ def test_long_thread_repeated_rows_and_empty_table(spark):
     assert len(rows) == 41
     assert {r.turn: (r.thread, r.depth) for r in rows} == {t: (0, t) for t in range(40)}
     assert link_quotations(messages.filter("false")).count() == 0
+
+
+def test_quoted_parts_of_a_message(spark):
+    # A made-up thread.
+    thread = ["one\ntwo\nthree\n\nfour\nfive\n\nsix", "one\ntwo", "> two\n> three\nyes",
+              "> four five\n> \n> six\nno", "> one\n> two\n> \n> six\nwell", "> two\n> seven\nwhat?",
+              "> one\n> two\nfirst"]
+    messages = spark.createDataFrame([(1, t, "user", text) for t, text in enumerate(thread)],
+                                     "conv_id long, turn int, role string, text string")
+    rows = {r.turn: (r.reply_to, r.n_linked) for r in link_quotations(messages).collect()}
+    assert rows == {0: (None, 0), 1: (None, 0), 2: (0, 1), 3: (0, 1), 4: (0, 1), 5: (None, 0), 6: (1, 1)}
