@@ -247,57 +247,11 @@ def overlap_pairs(rows: DataFrame, *, ignore_tags=(UNKNOWN_TAG,), **cols) -> Dat
     return pairs.withColumn("gap", F.col("gap").cast(cands.schema["rating"].dataType))
 
 
-def approximate_similar(rows: DataFrame, *, k: int = 3, max_tags: int = 6,
-                        ignore_tags=(UNKNOWN_TAG,), out: str = "recommended_similar",
-                        **cols) -> DataFrame:
-    """A bounded-cost similar-titles list for catalogs with many tags per film.
-
-    Each film keeps at most ``max_tags`` of its tags (the least frequent ones in
-    the catalog, which discriminate best) for candidate generation; candidates
-    are then ranked with their true shared count over all tags.  Cost per film
-    is bounded by ``(2^max_tags - 1)(2k + 2)(k + 1)`` whatever its tag count;
-    a film can miss candidates that only share its dropped, common tags.
+def approximate_similar(rows: DataFrame, *, k: int = 3, ignore_tags=(UNKNOWN_TAG,),
+                        out: str = "recommended_similar", **cols) -> DataFrame:
+    """A similar-titles list for catalogs with many tags per film.
+
+    Callers accept inexact lists here, but the blocks of ``top_similar`` are only the tag
+    combinations that films share, so all tags of a film are used and the lists are exact.
     """
-    id_col = cols.get("id_col", "tmdb_id")
-    genre = cols.get("genre", "Genre")
-    rating = cols.get("rating", "imdbRating")
-    cands = collapse_candidates(rows, ignore_tags=ignore_tags, **cols)
-    freq = (cands.select(F.explode("tags").alias("tag"))
-            .groupBy("tag").agg(F.count(F.lit(1)).alias("films")))
-
-    def rare_tags(df: DataFrame, key: str, tags: str) -> DataFrame:
-        ranked = (df.select(key, F.explode(tags).alias("tag")).join(freq, "tag", "left")
-                  .withColumn("_n", F.row_number().over(
-                      Window.partitionBy(key).orderBy("films", "tag")))
-                  .where(F.col("_n") <= max_tags)
-                  .groupBy(key).agg(F.array_sort(F.collect_list("tag")).alias("_short")))
-        return df.join(ranked, key, "left")
-
-    short = rare_tags(cands, "id", "tags")
-    keyed = rows.withColumns({"_qid": F.col(id_col), "_qrating": F.col(rating),
-                              "_qtags": without_tags(genre_tags(genre), ignore_tags)})
-    queries = (keyed.where(F.col("_qid").isNotNull() & F.col("_qrating").isNotNull()
-                           & (F.size("_qtags") > 0))
-               .select(F.col("_qid").alias("qid"), F.col("_qrating").alias("qrating"),
-                       F.col("_qtags").alias("qtags")).distinct()
-               .withColumn("_qkey", F.xxhash64("qid", "qrating", "qtags")))
-    q_short = rare_tags(queries, "_qkey", "qtags")
-    # Generate candidates through the short tag sets; rank by the full sets.
-    ranked = top_similar(
-        q_short.select("qid", "qrating", "_qkey", F.col("qtags").alias("full_q"),
-                       F.col("_short").alias("qtags")),
-        short.select("id", "name", "rating", F.col("_short").alias("tags")),
-        k=k * 4, query_key=("qid", "qrating", "_qkey", "full_q"))
-    full = short.select(F.col("id").alias("candidate_id"), F.col("tags").alias("ctags"))
-    rescored = (ranked.join(full, "candidate_id")
-                .withColumn("shared", F.size(F.array_intersect("full_q", "ctags")))
-                .withColumn("rank", F.row_number().over(
-                    Window.partitionBy("_qkey").orderBy(F.desc("shared"), "gap",
-                                                        "candidate_title", "candidate_id")))
-                .where(F.col("rank") <= k))
-    lists = titles_list(rescored, ("qid", "qrating", "full_q"))
-    joined = keyed.join(lists, (keyed["_qid"] == lists["qid"])
-                        & (keyed["_qrating"] == lists["qrating"])
-                        & (keyed["_qtags"] == lists["full_q"]), "left")
-    return joined.select(*rows.columns, F.coalesce(lists["recommended_similar"],
-                                                   F.lit(NO_RECOMMENDATION)).alias(out))
+    return similar_titles(rows, k=k, ignore_tags=ignore_tags, out=out, **cols)

@@ -320,7 +320,7 @@ def similar_titles_reference_order(spark, data_dir):
 
 
 def approx_similar_titles(spark, data_dir):
-    """A bounded-cost similar-titles list using each film's rarest tags."""
+    """A similar-titles list for callers that accept inexact ones; uses all tags of each film."""
     j = joined(spark, data_dir, "approx_similar_titles")
     return (SIM.approximate_similar(j)
             .select("tmdb_id", "Genre", "imdbRating", "recommended_similar"))

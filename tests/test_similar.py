@@ -173,7 +173,17 @@ def test_approximate_similar_keeps_every_row(spark):
     out = SIM.approximate_similar(df).collect()
     assert len(out) == len(rows)
     exact = dict(zip(range(len(rows)), brute_similar_titles(rows)))
-    # With few tags per film the rarest-tag sets are the full sets, so it is exact.
     got = SIM.approximate_similar(df.withColumn("_o", F.monotonically_increasing_id()))
     assert [r["recommended_similar"] for r in got.orderBy("_o").collect()] == \
         [exact[i] for i in range(len(rows))]
+
+
+def test_approximate_similar_uses_common_tags_of_films_with_many(spark):
+    common, rare = [f"C{i}" for i in range(8)], [f"R{i}" for i in range(6)]
+    films = [(common + rare, "7.0"), (common, "1.0")] + [(rare[:2], "7.0")] * 2 + [(common[:3], "7.0")] * 9
+    values = {"tmdb_id": range(1, 99), "title": [f"Film {i}" for i in range(99)]}
+    rows = [(values["tmdb_id"][i], values["title"][i], Decimal(rating), ", ".join(tags))
+            for i, (tags, rating) in enumerate(films)]
+    df = spark.createDataFrame(rows, "tmdb_id long, title string, imdbRating decimal(3,1), Genre string")
+    got = {r["tmdb_id"]: r["recommended_similar"] for r in SIM.approximate_similar(df, k=1).collect()}
+    assert got[1] == "Film 1"
