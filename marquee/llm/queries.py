@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (decontaminate, embeddings, lines, secrets, simhash, substrings, suffix_sort, tokenize,
-               toxicity)
+from . import (decontaminate, embeddings, infill, lines, mixing, secrets, simhash, substrings,
+               suffix_sort, tokenize, toxicity)
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -104,3 +104,16 @@ def group_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, sf_dir, "documents"), 4, 4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A mix of half as many words again as all documents hold, with sources weighing 5, 2 and 1 in turn."""
+    mixed = mixing.mix(read_table(spark, sf_dir, "documents"), (5, 2, 1), 1.5)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def rearrange_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document prepared for learning to fill in the middle, with hashes of the output and of its text."""
+    made = infill.infill(read_table(spark, sf_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", sha("output").alias("output_sha256"),
+                       F.sha2(infill.restored().cast("binary"), 256).alias("restored_sha256"))
