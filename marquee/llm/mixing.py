@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.lake import ensure_checkpoint_dir
+from ..sources.lake import ensure_checkpoint_dir, overwrite_parquet, run_folder
 
 SPACE = r"\x20\x09-\x0D"
 SLICES = 1 << 16
@@ -62,7 +62,7 @@ def with_place(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return join_sources(rows, sources).withColumn("place", F.when(F.col("part") > 0, 1 - 1 / (1 + draw)))
 
 
-def sample_ends(placed: DataFrame) -> DataFrame:
+def sample_ends(placed: DataFrame, folder: str) -> DataFrame:
     """Where each ``source`` stops: ``last``, its last place taken, and ``filler``, one later place.
 
     Documents are taken while they fit into ``rest``.  The filler is the document whose size
@@ -74,14 +74,16 @@ def sample_ends(placed: DataFrame) -> DataFrame:
              .withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
              .filter("before < rest and rest <= before + words")
              .select("source", F.col("slice").alias("edge"), "before"))
+    edges = overwrite_parquet(edges, f"{folder}/edges")
     inside = join_sources(placed.select("source", "slice", "place", "size", "rest"), edges).filter("slice = edge")
     # Rows that share a place are counted together, as the window's range does.
     words = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("place"))
-    ends = (inside.withColumn("words", words).groupBy("source").agg(
+    ends = inside.withColumn("words", words).groupBy("source").agg(
                 F.coalesce(F.max(F.when(F.col("words") <= F.col("rest"), F.col("place"))),
                            (F.first("edge") - 0.5) / SLICES).alias("last"),
                 (F.first("rest") - F.coalesce(F.max(F.when(F.col("words") <= F.col("rest"), F.col("words"))),
-                                              F.first("before"))).alias("missing")).checkpoint())
+                                              F.first("before"))).alias("missing"))
+    ends = overwrite_parquet(ends, f"{folder}/ends")
     off = F.abs(F.col("size") - F.col("missing"))
     fillers = (join_sources(placed.select("source", "place", "size"), ends)
                .filter((F.col("place") > F.col("last")) & (off < F.col("missing")))
@@ -112,8 +114,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1,), share: float = 1.0, mo
     sources = source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     sources = (sources.withColumn("whole", F.floor(times)).withColumn("part", times - F.col("whole"))
-               .withColumn("rest", F.col("part") * F.col("source_size")).checkpoint())
-    sources = join_sources(sources, sample_ends(with_place(slim, sources))).checkpoint()
+               .withColumn("rest", F.col("part") * F.col("source_size")))
+    # Spark knows the size of written tables, and broadcasts them where they are small.
+    folder = run_folder(docs.sparkSession, "", "mixing")
+    sources = overwrite_parquet(sources, f"{folder}/targets")
+    ends = sample_ends(with_place(slim, sources), folder)
+    sources = overwrite_parquet(join_sources(sources, ends), f"{folder}/sources")
     sampled = F.coalesce((F.col("place") <= F.col("last")) | (F.col("place") == F.col("filler")), F.lit(False))
     return with_place(rows, sources).select("doc_id", "text", "source", "size", "source_size", "target",
                                             (F.col("whole") + sampled.cast("int")).cast("int").alias("copies"))

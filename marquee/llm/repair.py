@@ -7,9 +7,9 @@ edits are its shortest path, found by Viterbi's algorithm from the last message
 Long conversations are solved in parallel.  Each chunk of messages starts from a guess of the
 costs behind it.  Chunks whose guess differs from what the chunk behind them found run again,
 until old and new costs differ by a constant only, since a constant doesn't change a choice.
-That happens within a few messages, so chunks seldom run more than twice.  The states in which
-chunks are entered are then settled in the same way from front to back, and every message gets
-its edits.
+That happens within a few messages, so chunks seldom run more than twice.  The costs then lead
+from front to back: each chunk tells in which state it is left for each one in which it can be
+entered, and with the right one every message gets its edits.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import groupby
+from itertools import groupby, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -110,8 +110,8 @@ class Edits:
             edits += "I" + "-sua"[state]
         return edits, len(edits) // 2 * self.costs.insert
 
-    def costs_before(self, codes: bytes, after: tuple[int, ...], old: tuple[int, ...] | None,
-                     old_result: tuple[int, ...] | None) -> tuple[int, ...]:
+    def costs_before(self, codes: bytes, after: tuple[int, ...], old: tuple[int, ...] | None = None,
+                     old_result: tuple[int, ...] | None = None) -> tuple[int, ...]:
         """Costs before a chunk.  Stops where they agree with those of an earlier guess but for a constant."""
         for code in reversed(codes):
             after = self.behind(after, code)
@@ -149,10 +149,10 @@ def coded(messages: DataFrame) -> DataFrame:
 
 
 def chunked(codes: DataFrame) -> DataFrame:
-    """Chunks of consecutive messages of one conversation: ``place`` of the first, ``ids`` and ``codes``.
+    """Chunks of consecutive messages of one conversation, without texts.
 
-    Messages are dealt to tasks by range, so a long conversation is spread over several.
-    ``next`` and ``previous`` are the neighbours' places, and ``role`` is the last one before the chunk.
+    ``place`` is that of the first message, ``ids`` and ``codes`` are those of all, and ``last`` is the
+    role of the last one.  Messages are dealt to tasks by range, which spreads a long conversation.
     """
     placed = (codes.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
               .select("conv_id", F.monotonically_increasing_id().alias("place"), "id", "code"))
@@ -171,77 +171,90 @@ def chunked(codes: DataFrame) -> DataFrame:
                      pa.array([codes[b - 1] // 4 for _, b in spans], pa.int32())],
                     names=["conv_id", "place", "ids", "codes", "last"])
 
-    chunks = placed.mapInArrow(run, T.StructType([placed.schema["conv_id"], *T.StructType.fromDDL(
-        "place bigint, ids array<bigint>, codes binary, last int").fields])).checkpoint()
-    order = Window.partitionBy("conv_id").orderBy("place")  # over one small row for each chunk
-    links = chunks.select("place", F.lead("place").over(order).alias("next"), F.lag("place").over(order).alias("previous"),
-                          F.lag("last").over(order).alias("role"))
-    return chunks.select("place", "ids", "codes").join(links, "place").checkpoint()
+    return placed.mapInArrow(run, T.StructType([placed.schema["conv_id"], *T.StructType.fromDDL(
+        "place bigint, ids array<bigint>, codes binary, last int").fields]))
 
 
-def in_chunks(chunks: DataFrame, costs: Costs, function: Callable, inputs: list[str], schema: str) -> DataFrame:
-    """Rows of ``schema`` that ``function`` yields for the columns ``inputs`` of each chunk."""
-    schema = T.StructType.fromDDL(schema)
-    fields = to_arrow_schema(schema)
+def with_results(chunks: DataFrame, costs: Costs, function: Callable, inputs: Sequence[str], results: str) -> DataFrame:
+    """``chunks`` with the columns ``results``, which ``function`` returns for the columns ``inputs`` of each."""
+    made = T.StructType.fromDDL(results)
+    fields = to_arrow_schema(made)
+    others = [c for c in chunks.columns if c not in made.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edits = Edits(costs)
         for batch in batches:
-            rows = [row for values in zip(*(batch.column(c).to_pylist() for c in inputs))
-                    for row in function(edits, *values)]
+            rows = [function(edits, *values) for values in zip(*(batch.column(c).to_pylist() for c in inputs))]
             columns = zip(*rows) if rows else [()] * len(fields)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, others), *(pa.array(c, f.type) for c, f in zip(columns, fields))],
+                names=[*others, *fields.names])
 
-    return chunks.select(*inputs).mapInArrow(run, schema)
+    return chunks.mapInArrow(run, T.StructType([*(chunks.schema[c] for c in others), *made.fields]))
 
 
-def settle(chunks: DataFrame, costs: Costs, beside: str, known: Sequence[int], guess: Sequence[int],
-           function: Callable) -> DataFrame:
-    """``place`` and ``entry`` of each chunk: the ``result`` of the chunk that the column ``beside`` names.
+def first_pass(edits, codes):
+    return edits.end, edits.costs_before(codes, edits.end), True
 
-    Chunks at the end are entered with ``known`` and the others with ``guess`` at first.  Those
-    that were entered with a wrong value run again until none is left.
-    """
-    values = lambda numbers: F.array(*map(F.lit, numbers))
-    inputs = ["place", beside, "codes", "after", "entry", "old", "old_result"]
-    schema = f"place bigint, {beside} bigint, entry array<int>, result array<int>"
-    none = F.lit(None).cast("array<int>")
 
-    def run(edits, place, neighbour, codes, *entries):
-        yield place, neighbour, entries[1], function(edits, codes, *entries)
+def next_pass(edits, codes, found, after, before):
+    """Costs before a chunk from those found behind it; ``changed`` if they differ from the last pass."""
+    found, after, before = tuple(found or edits.end), tuple(after), tuple(before)
+    now = before if found == after else edits.costs_before(codes, found, after, before)
+    return found, now, now != before
+
 
-    entry = F.when(F.col(beside).isNull(), values(known)).otherwise(values(guess))
-    settled = in_chunks(chunks.withColumns({"entry": entry, "old": none, "old_result": none}),
-                        costs, run, inputs, schema).checkpoint()
+def settle(chunks: DataFrame, costs: Costs) -> DataFrame:
+    """``chunks`` with ``after``, the costs behind each, and ``role``, that of the message before it.
+
+    All chunks first run as if they ended their conversation.  Then each takes the costs that the
+    one behind it found, until a pass changes nothing.
+    """
+    results = "after array<int>, before array<int>, changed boolean"
+    chunks = with_results(chunks, costs, first_pass, ["codes"], results).checkpoint()
+    order = Window.partitionBy("conv_id").orderBy("place")  # over one small row for each chunk
     while True:
-        found = settled.select(F.col("place").alias(beside), F.col("result").alias("found"))
-        wrong = (settled.join(found, beside).filter("found <> entry")
-                 .select("place", F.col("found").alias("entry"), F.col("entry").alias("old"),
-                         F.col("result").alias("old_result")).checkpoint())
-        if wrong.isEmpty():
-            return settled.select("place", "entry")
-        again = in_chunks(chunks.join(wrong, "place"), costs, run, inputs, schema)
-        settled = settled.join(wrong.select("place"), "place", "left_anti").unionByName(again).checkpoint()
+        beside = chunks.select("place", F.lead("before").over(order).alias("found"), F.lag("last").over(order).alias("role"))
+        chunks = with_results(chunks.drop("found", "role").join(beside, "place"), costs, next_pass,
+                              ["codes", "found", "after", "before"], results).checkpoint()
+        if chunks.filter("changed").isEmpty():
+            return chunks
+
 
+def exits(edits, codes, after):
+    """The state behind a chunk for each state in which it can be entered."""
+    return [[state for *_, state in edits.walk(codes, tuple(after), start)][-1] for start in range(4)],
 
-def costs_before(edits, codes, _, entry, old, old_result):
-    return edits.costs_before(codes, tuple(entry), old and tuple(old), old_result)
 
+def enter(chunks: DataFrame, costs: Costs) -> DataFrame:
+    """``place`` of each chunk and the ``state`` in which the cheapest way enters it."""
+    ways = with_results(chunks.select("conv_id", "place", "codes", "after"), costs, exits, ["codes", "after"],
+                        "exits array<int>").select("conv_id", "place", "exits")
 
-def state_after(edits, codes, after, entry, old, old_result):
-    *_, (_, _, state) = edits.walk(codes, tuple(after), entry[0])
-    return [state]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversation, state = object(), NOTHING
+        for batch in batches:
+            states = []
+            for conv, ends in zip(batch.column("conv_id").to_pylist(), batch.column("exits").to_pylist()):
+                states.append(state if conv == conversation else NOTHING)
+                conversation, state = conv, ends[states[-1]]
+            yield pa.RecordBatch.from_arrays([batch.column("place"), pa.array(states, pa.int32())], ["place", "state"])
 
+    return (ways.repartition("conv_id").sortWithinPartitions("conv_id", "place")
+            .mapInArrow(run, "place bigint, state int"))
 
-def edits_of(edits, place, ids, codes, following, role, after, entry):
-    """One row for each message of a chunk."""
-    for at, (message, code, (made, cost, state)) in enumerate(zip(ids, codes, edits.walk(codes, tuple(after), entry[0]))):
-        if following is None and at == len(codes) - 1:
+
+def edits_of(edits, place, ids, codes, found, role, after, state):
+    """What is found out about each message of a chunk."""
+    rows = []
+    for at, (message, code, (made, cost, state)) in enumerate(zip(ids, codes, edits.walk(codes, tuple(after), state))):
+        if found is None and at == len(codes) - 1:
             more, more_cost = edits.complete(state)
             made, cost = made + more, cost + more_cost
         before, role = role, code // 4
         misplaced = before is not None and (before == NOTHING or role != FOLLOWS[before])
-        yield message, place + at, FAULTS[code % 4], misplaced, cost, made
+        rows.append((message, place + at, FAULTS[code % 4], misplaced, cost, made))
+    return rows,
 
 
 def find_edits(messages: DataFrame, costs: Costs = Costs()) -> DataFrame:
@@ -262,15 +275,12 @@ def find_edits(messages: DataFrame, costs: Costs = Costs()) -> DataFrame:
     ensure_checkpoint_dir(messages.sparkSession)
     messages = (messages.select("conv_id", "turn", "role", "text")
                 .withColumn("id", F.monotonically_increasing_id()).checkpoint())
-    chunks = chunked(coded(messages))
-    entered = lambda entries, name: chunks.join(entries.withColumnRenamed("entry", name), "place")
-    after = settle(chunks.withColumn("after", F.lit(None).cast("array<int>")), costs, "next",
-                   Edits(costs).end, [0] * 4, costs_before)
-    chunks = entered(after, "after").checkpoint()
-    chunks = entered(settle(chunks, costs, "previous", [NOTHING], [ASSISTANT], state_after), "entry")
-    found = in_chunks(chunks, costs, edits_of, ["place", "ids", "codes", "next", "role", "after", "entry"],
-                      "id bigint, place bigint, fault string, misplaced boolean, cost bigint, edits string")
-    return messages.join(found, "id").drop("id")
+    chunks = settle(chunked(coded(messages)), costs)
+    found = with_results(chunks.join(enter(chunks, costs), "place"), costs, edits_of,
+                         ["place", "ids", "codes", "found", "role", "after", "state"],
+                         "rows array<struct<id: bigint, place: bigint, fault: string, misplaced: boolean, "
+                         "cost: bigint, edits: string>>")
+    return messages.join(found.select(F.inline("rows")), "id").drop("id")
 
 
 def repaired_messages() -> Column:
@@ -295,32 +305,43 @@ def summarize(edited: DataFrame) -> DataFrame:
     conversation, written as ``role:text`` lines.
     """
     lines = F.array_join(F.transform(repaired_messages(), lambda m: F.concat_ws(":", m["role"], m["text"])), "\n")
-    numbers = edited.groupBy("conv_id").agg(
-        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.countDistinct("turn"), F.lit(0)).cast("long").alias("gaps"),
-        *[F.count_if(F.col("fault") == f).alias(f) for f in ("blank", "duplicate", "truncated")],
-        F.count_if("misplaced").alias("illegal"), F.sum("cost").alias("cost"))
-    # A hash is computed from front to back; long conversations reach its task as a few large pieces.
     said = F.struct("place", F.regexp_replace("edits", "(.).", "$1").alias("letters"),
                     F.when(F.regexp_like("edits", F.lit("[KRI]")), lines).alias("lines"))
+    counts = ("blank", "duplicate", "truncated", "illegal", "cost")
+    # A hash is computed from front to back; long conversations reach its task as a few large pieces.
     pieces = (edited.groupBy("conv_id", F.shiftright("place", PIECE).alias("piece"))
-              .agg(F.array_sort(F.collect_list(said)).alias("said"))
-              .select("conv_id", "piece", F.array_join("said.letters", "").alias("letters"),
-                      F.array_size(F.array_compact("said.lines")).alias("n"), F.array_join("said.lines", "\n").alias("lines"))
+              .agg(F.array_sort(F.collect_list(said)).alias("said"), F.min("turn").alias("first"), F.max("turn").alias("last"),
+                   F.size(F.collect_set("turn")).alias("turns"),
+                   *[F.count_if(F.col("fault") == f).alias(f) for f in counts[:3]],
+                   F.count_if("misplaced").alias("illegal"), F.sum("cost").alias("cost"))
+              .select("conv_id", "piece", "first", "last", "turns", F.array(*counts).alias("counts"),
+                      F.array_join("said.letters", "").alias("letters"),
+                      F.size(F.array_compact("said.lines")).alias("n"), F.array_join("said.lines", "\n").alias("lines"))
               .repartition("conv_id").sortWithinPartitions("conv_id", "piece"))
+    schema = T.StructType([pieces.schema["conv_id"], *T.StructType.fromDDL(
+        f"gaps bigint, {', '.join(f'{c} bigint' for c in counts)}, audit string, repaired_sha256 string").fields])
+    fields = to_arrow_schema(schema)
+
+    def summary(conversation, parts) -> tuple:
+        digest, letters, totals, mark = hashlib.sha256(), [], [0] * len(counts), b""
+        start = end = None
+        turns = 0
+        for _, _, first, last, distinct, numbers, some, n, lines in parts:
+            if first is not None:  # pieces follow each other by turn and can share one
+                turns += distinct - (first == end)
+                start, end = first if start is None else start, last
+            totals = [a + b for a, b in zip(totals, numbers)]
+            letters.append(some)
+            if n:
+                digest.update(mark + lines.encode())
+                mark = b"\n"
+        gaps = 0 if start is None else end - start + 1 - turns
+        return conversation, gaps, *totals, "".join(letters), digest.hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for conversation, parts in groupby(rows, key=lambda row: row[0]):
-            digest, letters, mark = hashlib.sha256(), [], b""
-            for _, _, some, n, lines in parts:
-                letters.append(some)
-                if n:
-                    digest.update(mark + lines.encode())
-                    mark = b"\n"
-            yield pa.RecordBatch.from_pylist([dict(zip(names, (conversation, "".join(letters), digest.hexdigest())))],
-                                             schema=fields)
-
-    schema = T.StructType([pieces.schema["conv_id"], *T.StructType.fromDDL("audit string, repaired_sha256 string").fields])
-    fields, names = to_arrow_schema(schema), schema.names
-    texts = pieces.mapInArrow(run, schema).withColumnRenamed("conv_id", "same")
-    return numbers.join(texts, numbers["conv_id"].eqNullSafe(texts["same"])).drop("same")
+        made = (summary(*group) for group in groupby(rows, key=lambda row: row[0]))
+        while some := list(islice(made, 1000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), fields)], schema=fields)
+
+    return pieces.mapInArrow(run, schema)
