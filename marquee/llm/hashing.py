@@ -1,8 +1,8 @@
 """Vectorised hashes over the bytes and words of one text.
 
 ``RangeHash`` answers the hash of any range of a sequence from its prefix sums, so all
-windows of a text cost a few array operations.  Values are polynomials modulo 2**64 over
-random 64-bit symbol values.
+windows of a text cost a few array operations.  A hash joins two polynomials over random symbol
+values.  Their modulus is prime: modulo a power of two, some texts collide at any base.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-BASE = 0x9E3779B97F4A7C15
+PRIME = np.uint64(2**31 - 1)
+BASES = (1_226_874_159, 1_871_329_867)
 BYTE_VALUES = np.random.default_rng(11).integers(1, 2**64 - 1, 256, dtype=np.uint64) | np.uint64(1)
 
 # Byte classes: anything but ASCII white space; ASCII letters, digits and all non-ASCII bytes.
@@ -25,24 +26,36 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def fold(x: np.ndarray) -> np.ndarray:
+    """Smaller numbers with the same remainder: below 2**32 for any below 2**62."""
+    return (x & PRIME) + (x >> np.uint64(31))
+
+
+def reduce(x: np.ndarray) -> np.ndarray:
+    """Numbers below 2**62 modulo the prime."""
+    x = fold(fold(x))
+    return np.minimum(x, x - PRIME)  # a negative difference wraps around and is the greater one
+
+
 def powers(n: int, base: int) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo 2**64."""
-    out = np.full(n, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """The first ``n`` powers of ``base`` modulo the prime."""
+    out = np.ones(1, np.uint64)
+    while len(out) < n:
+        out = np.concatenate([out, reduce(out * np.uint64(pow(base, len(out), int(PRIME))))])
+    return out[:n]
 
 
 class Powers:
-    """Powers of the base and of its inverse, grown to the longest sequence met."""
+    """Powers of the bases and of their inverses, grown to the longest sequence met."""
 
     def __init__(self) -> None:
         self.size = 0
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+    def upto(self, n: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
         if n > self.size:
             self.size = max(2 * self.size, n, 4096)
-            self.up = powers(self.size, BASE)
-            self.down = powers(self.size, pow(BASE, -1, 2**64))
+            self.up = [powers(self.size, base) for base in BASES]
+            self.down = [powers(self.size, pow(base, -1, int(PRIME))) for base in BASES]
         return self.up, self.down
 
 
@@ -51,11 +64,20 @@ class RangeHash:
 
     def __init__(self, values: np.ndarray, table: Powers) -> None:
         up, self.down = table.upto(len(values) + 1)
-        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * up[:len(values)], out=self.sums[1:])
+        self.sums = []
+        for power, shift in zip(up, (0, 33)):  # each polynomial takes other bits of a value
+            sums = np.zeros(len(values) + 1, np.uint64)
+            np.cumsum(fold(((values >> np.uint64(shift)) & PRIME) * power[:len(values)]), out=sums[1:])
+            self.sums.append(sums)
 
     def of(self, start, end) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.down[start])
+        return self.joined((start, end, start))
+
+    def joined(self, *ranges: tuple) -> np.ndarray:
+        """Hashes of ranges put together.  Each has a start, an end and the place that counts as its 0."""
+        high, low = (reduce(sum(fold(fold(fold(sums[end] - sums[start])) * down[zero]) for start, end, zero in ranges))
+                     for sums, down in zip(self.sums, self.down))
+        return mix(high << np.uint64(31) | low)
 
 
 def byte_rows(column: pa.Array):

@@ -60,8 +60,7 @@ def halves(hashes: RangeHash, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 def deletions(hashes: RangeHash, start: int, end: int) -> np.ndarray:
     """The hash of the line without each of its characters, as ``RangeHash.of`` would give it."""
     at = np.arange(start, end)
-    return mix((hashes.sums[at] - hashes.sums[start]) * hashes.down[start]
-               + (hashes.sums[end] - hashes.sums[at + 1]) * hashes.down[start + 1])
+    return hashes.joined((start, at, start), (at + 1, end, start + 1))
 
 
 def read_lines(docs: DataFrame) -> DataFrame:

@@ -57,6 +57,14 @@ def test_matches_comparing_all_lines(documents):
     assert {r.doc_id: r.text for r in result.collect()} == plain(texts)
 
 
+def test_long_lines_without_a_copy_stay(documents):
+    # The Thue-Morse word and its complement differ everywhere, but not modulo a power of two.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    texts = [word, word.translate(str.maketrans("ab", "ba")), word]
+    kept = {r.doc_id: r.text for r in remove_repeated_lines(documents(texts)).collect()}
+    assert kept == {0: texts[0], 1: texts[1], 2: ""}
+
+
 def test_repeated_rows_null_ids_and_empty_table(documents):
     line = "a line that is long enough"
     docs = documents([line, line, line, line + "!"], [3, 3, None, 9])
