@@ -6,13 +6,8 @@ response that followed its lookup.  Both hops are the same operator,
 :func:`latest_within`: an as-of join that, for every left row, finds the latest
 right row of the same key whose time lies in ``[t, t + horizon]``.
 
-It is built from a union and a running window rather than a range join.  Rows
-of both sides are keyed by ``(key, time bucket)`` with buckets one horizon
-wide; a right row is copied into its own bucket and the next one, so every row
-a left row can match is in its partition.  Sorting each partition by time and
-taking the last right row seen gives the answer in one pass.  A very popular
-film listed on every page therefore costs a sort of its rows inside one
-horizon-wide bucket, never the product of its listings and its lookups.
+The latest row up to ``t + horizon`` comes from :func:`marquee.operators.asof.latest_before`, which
+spreads the rows of a very popular film over tasks; a match before ``t`` doesn't count.
 """
 
 from __future__ import annotations
@@ -20,9 +15,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.asof import latest_before
 from marquee.operators.landing import (current_landing, explode_results, for_date,
                                        valid_film_id, with_element_fields)
 from marquee.functions.parsers import label_fallback
@@ -57,42 +53,10 @@ def latest_within(
             right = right.where(F.col(right_time).between(F.timestamp_micros(F.lit(lo)),
                                                           F.timestamp_micros(F.lit(hi + width))))
 
-    right_struct_type = right.select(F.struct(*right.columns).alias("s")).schema["s"].dataType
-    left_struct_type = left.select(F.struct(*left.columns).alias("s")).schema["s"].dataType
-    tie_cols = list(tie_order)
-
-    def bucket(micros: Column) -> Column:
-        return F.floor(micros / F.lit(width))
-
-    r_micros = F.unix_micros(F.col(right_time))
-    rights = (right.where(F.col(right_key).isNotNull())
-              .select(F.col(right_key).alias("_k"), r_micros.alias("_t"), F.lit(0).alias("_side"),
-                      *[F.col(c).alias(f"_o{i}") for i, c in enumerate(tie_cols)],
-                      F.lit(None).cast(left_struct_type).alias("_left"),
-                      F.struct(*right.columns).alias("_right"),
-                      F.explode(F.array(bucket(r_micros), bucket(r_micros) + 1)).alias("_b")))
-
-    l_target = F.unix_micros(F.col(left_time)) + F.lit(width)
-    keyed = left.where(F.col(left_key).isNotNull())
-    lefts = keyed.select(F.col(left_key).alias("_k"), l_target.alias("_t"), F.lit(1).alias("_side"),
-                         *[F.lit(None).cast(right.schema[c].dataType).alias(f"_o{i}")
-                           for i, c in enumerate(tie_cols)],
-                         F.struct(*left.columns).alias("_left"),
-                         F.lit(None).cast(right_struct_type).alias("_right"),
-                         bucket(l_target).alias("_b"))
-
-    w = (Window.partitionBy("_k", "_b")
-         .orderBy("_t", "_side", *[f"_o{i}" for i in range(len(tie_cols))])
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    seen = F.last("_right", ignorenulls=True).over(w)
-    found = (rights.unionByName(lefts)
-             .select("_side", "_t", "_left", seen.alias("_seen"))
-             .where(F.col("_side") == 1))
-    in_window = F.unix_micros(F.col("_seen").getField(right_time)) >= F.col("_t") - F.lit(width)
-    matched = found.select("_left.*", F.when(in_window, F.col("_seen")).alias(match))
-    unkeyed = left.where(F.col(left_key).isNull()).withColumn(
-        match, F.lit(None).cast(right_struct_type))
-    return matched.unionByName(unkeyed)
+    found = latest_before(left, right, left_key=left_key, right_key=right_key, right_time=right_time,
+                          until=F.unix_micros(left_time) + F.lit(width), tie_order=tie_order, match="_seen")
+    in_window = F.unix_micros(F.col("_seen").getField(right_time)) >= F.unix_micros(left_time)
+    return found.select(*left.columns, F.when(in_window, F.col("_seen")).alias(match))
 
 
 def nonempty_text(c) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from marquee.functions import parsers as P
 from marquee.functions.tags import genre_tags, without_tags
 from marquee.operators import lookups as L
-from marquee.operators.formatting import DETAIL_PARSERS
+from marquee.operators.asof import latest_before
+from marquee.operators.formatting import DETAIL_PARSERS, format_details
 from marquee.operators.landing import (current_entries, current_landing, explode_results,
                                        for_date, valid_film_id, with_element_fields)
 
@@ -247,27 +248,62 @@ def detail_field_quality(responses: DataFrame) -> DataFrame:
                     "f.bad_count", "f.parsed_count"))
 
 
-def unmatched_entries(pages: DataFrame, links: DataFrame, responses: DataFrame,
-                      day: dt.date) -> DataFrame:
-    """Listed films of ``day`` without a details record, with the first reason."""
+def dropped_entries(pages: DataFrame, links: DataFrame, responses: DataFrame,
+                    day: dt.date | None) -> DataFrame:
+    """Listed films without a details record, of ``day`` or of all dates, with the first reason.
+
+    Columns: snapshot_date, page, position, fetched_at, tmdb_id, the imdb_id found by the page's
+    lookup, and reason.
+    """
+    key = ["snapshot_date", "page", "position"]
     ids = with_element_fields(for_date(pages, day), ("id",))
-    entries = (explode_results(current_landing(ids), keep=("page",))
-               .select("page", "position", F.col("_el.id").alias("tmdb_id")))
+    entries = (explode_results(current_landing(ids), keep=("snapshot_date", "page", "fetched_at"))
+               .select(*key, "fetched_at", F.col("_el.id").alias("tmdb_id")))
     span = L.fetch_span(pages, day)
     resolved = L.resolve_ids(pages, links, day, span=span)
     found = L.lookup_details(resolved, responses, span=span)
-    status = (resolved.select("page", "position", "imdb_id")
-              .join(found.select("page", "position", "response_id", "body"),
-                    ["page", "position"], "left"))
-    joined = entries.join(status, ["page", "position"], "left")
+    status = (resolved.select(*key, "imdb_id")
+              .join(found.select(*key, "response_id", L.usable_payload("body").alias("usable")), key, "left"))
+    joined = entries.join(status, key, "left")
     reason = (F.when(~valid_film_id("tmdb_id"), F.lit("no_id"))
               .when(F.col("imdb_id").isNull(), F.lit("no_external_id"))
               .when(F.col("response_id").isNull(), F.lit("no_response"))
-              .when(~L.usable_payload("body"), F.lit("failed_response")))
-    return (joined.select("page", "position", "tmdb_id", reason.alias("reason"))
+              .when(~F.col("usable"), F.lit("failed_response")))
+    return (joined.select(*key, "fetched_at", "tmdb_id", "imdb_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
+def unmatched_entries(pages: DataFrame, links: DataFrame, responses: DataFrame,
+                      day: dt.date) -> DataFrame:
+    """Listed films of ``day`` without a details record, with the first reason."""
+    return dropped_entries(pages, links, responses, day).select("page", "position", "tmdb_id", "reason")
+
+
+def recover_dropped_films(pages: DataFrame, links: DataFrame, responses: DataFrame,
+                          day: dt.date | None = None) -> DataFrame:
+    """Listed films that a failed lookup or response dropped, with the details known before.
+
+    An entry without an external id takes the film's last one looked up before its page was
+    fetched.  Its details are the last usable response requested before then, of any age.
+    Entries without either are left out.
+    """
+    dropped = dropped_entries(pages, links, responses, day).where(F.col("reason") != "no_id")
+    known = links.where(L.nonempty_text("imdb_id")).select("tmdb_id", "imdb_id", "looked_up_at")
+    before = F.unix_micros("fetched_at")
+    found = latest_before(dropped, known, left_key="tmdb_id", right_key="tmdb_id", until=before,
+                          right_time="looked_up_at", tie_order=("imdb_id",), inclusive=False, match="_known")
+    found = found.withColumn("imdb_id", F.coalesce("imdb_id", "_known.imdb_id")).drop("_known")
+    usable = responses.where(L.usable_payload()).select("imdb_id", "requested_at", "response_id")
+    found = (latest_before(found, usable, left_key="imdb_id", right_key="imdb_id", until=before,
+                           right_time="requested_at", tie_order=("response_id",), inclusive=False, match="_last")
+             .where(F.col("_last").isNotNull())
+             .select("snapshot_date", "page", "position", "reason", "tmdb_id", "imdb_id",
+                     "_last.response_id", "_last.requested_at"))
+    origin = F.struct("snapshot_date", "page", "position", "reason", "response_id", "requested_at", "tmdb_id")
+    typed = format_details(L.with_payloads(found, responses).withColumn("tmdb_id", origin), "body")
+    return typed.select("tmdb_id.*", *typed.columns[1:])
+
+
 def lookup_failure_summary(responses: DataFrame) -> DataFrame:
     """Responses and distinct ids per landing day and outcome."""
     body = F.col("body")

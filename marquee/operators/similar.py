@@ -229,29 +229,71 @@ def similar_top_k(rows: DataFrame, *, k: int = 3, ignore_tags=(UNKNOWN_TAG,),
                          F.col("gap").cast(cands.schema["rating"].dataType).alias("gap"))
 
 
-def overlap_pairs(rows: DataFrame, *, ignore_tags=(UNKNOWN_TAG,), **cols) -> DataFrame:
+def overlap_pairs(rows: DataFrame, *, ignore_tags=(UNKNOWN_TAG,), part_size: int = 5_000, **cols) -> DataFrame:
     """Every ordered pair of distinct qualifying films sharing a tag.
 
-    The output is all such pairs by definition; it is produced by an equi-join
-    on single tags, which emits each output pair once per shared tag before the
-    per-pair count, so the work stays proportional to the output.
+    The output is all such pairs by definition.  Films meet under each shared tag, and a pair
+    is kept under the first of them only, so pairs are never grouped.  A tag's films are split into
+    parts of about ``part_size``; each part meets all films of the tag in a task of its own.
     """
     cands = collapse_candidates(rows, ignore_tags=ignore_tags, **cols)
-    by_tag = cands.select("id", "rating", F.explode("tags").alias("tag"))
-    a, b = by_tag.alias("a"), by_tag.alias("b")
-    pairs = (a.join(b, F.col("a.tag") == F.col("b.tag"))
-             .where(F.col("a.id") != F.col("b.id"))
-             .groupBy(F.col("a.id").alias("film_id"), F.col("b.id").alias("candidate_id"))
-             .agg(F.count(F.lit(1)).cast("int").alias("shared"),
-                  F.first(F.abs(F.col("a.rating") - F.col("b.rating"))).alias("gap")))
-    return pairs.withColumn("gap", F.col("gap").cast(cands.schema["rating"].dataType))
-
-
-def approximate_similar(rows: DataFrame, *, k: int = 3, ignore_tags=(UNKNOWN_TAG,),
-                        out: str = "recommended_similar", **cols) -> DataFrame:
-    """A similar-titles list for catalogs with many tags per film.
-
-    Callers accept inexact lists here, but the blocks of ``top_similar`` are only the tag
-    combinations that films share, so all tags of a film are used and the lists are exact.
+    by_tag = cands.select("id", "rating", "tags", F.explode("tags").alias("tag"))
+    parts = by_tag.groupBy("tag").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts"))
+    by_tag = by_tag.join(parts, "tag")
+    a = by_tag.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).alias("a")
+    b = by_tag.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("b")
+    common = F.array_intersect("a.tags", "b.tags")
+    pairs = (a.join(b, (F.col("a.tag") == F.col("b.tag")) & (F.col("a.part") == F.col("b.part")))
+             .where((F.col("a.id") != F.col("b.id")) & (common[0] == F.col("a.tag"))))
+    return pairs.select(F.col("a.id").alias("film_id"), F.col("b.id").alias("candidate_id"),
+                        F.size(common).alias("shared"),
+                        F.abs(F.col("a.rating") - F.col("b.rating")).cast(cands.schema["rating"].dataType).alias("gap"))
+
+
+def min_hash_buckets(tags: str, hashes: int) -> Column:
+    """Buckets of a tag set: each tag, pairs of least tags under ``hashes`` orders, and the whole set.
+
+    The least tags of two sets agree with a probability equal to their Jaccard similarity.
     """
-    return similar_titles(rows, k=k, ignore_tags=ignore_tags, out=out, **cols)
+    least = [F.array_min(F.transform(tags, lambda t: F.xxhash64(F.lit(i), t))) for i in range(hashes)]
+    pairs = F.array(*[F.xxhash64(a, b) for a, b in zip(least, least[1:] + least[:1])],
+                    F.xxhash64(F.array_join(tags, "\0")))
+    return F.array_distinct(F.concat(F.transform(tags, lambda t: F.xxhash64(t)), pairs))
+
+
+def approximate_similar(rows: DataFrame, *, k: int = 3, ignore_tags=(UNKNOWN_TAG,), hashes: int = 4, near: int = 12,
+                        part_size: int = 100_000, id_col: str = "tmdb_id", title: str = "title",
+                        rating: str = "imdbRating", genre: str = "Genre", out: str = "recommended_similar") -> DataFrame:
+    """A similar-titles list whose cost grows with the films and their tags, not with pairs of them.
+
+    Films meet under each of their tags and in MinHash buckets of their tag sets.  There each film is
+    compared with the ``near`` films on either side of its rating only, however many carry its
+    tags.  These candidates are ranked by shared tags, rating gap, title and id like the exact lists,
+    of which they find most entries; a catalog of up to ``near`` films has exact ones.  A bucket of more than
+    ``part_size`` films is split at random, where each part still holds films of every rating.
+    """
+    names = {"id_col": id_col, "title": title, "rating": rating, "genre": genre}
+    films = collapse_candidates(rows, ignore_tags=ignore_tags, **names).select("id", "rating", "tags", "name")
+    asked = (rows.select(F.col(id_col).alias("id"), F.col(rating).alias("rating"),
+                         without_tags(genre_tags(genre), ignore_tags).alias("tags")).distinct()
+             .where(F.col("id").isNotNull() & F.col("rating").isNotNull() & (F.size("tags") > 0)))
+    # A film listed with several ratings or tag sets asks with each and is a candidate with one.
+    key = ["id", "rating", "tags"]
+    placed = asked.join(films, key, "left").withColumn("bucket", F.explode(min_hash_buckets("tags", hashes)))
+    parts = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / part_size).alias("parts"))
+    placed = placed.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    beside = Window.partitionBy("bucket", "part").orderBy("rating", "id").rowsBetween(-near, near)
+    candidate = F.when(F.col("name").isNotNull(), F.struct(*key, "name"))
+    met = (placed.select(*key, F.collect_list(candidate).over(beside).alias("others")).select(*key, F.explode("others").alias("other"))
+           .where(F.col("id") != F.col("other.id")))
+    rank = F.struct((-F.size(F.array_intersect("tags", "other.tags"))).alias("shared"),
+                    F.abs(F.col("rating") - F.col("other.rating")).alias("gap"), "other.name", "other.id")
+    found = met.select(*key, rank.alias("rank")).where("rank.shared < 0").distinct()
+    first = Window.partitionBy(*key).orderBy("rank")
+    lists = (found.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k).groupBy(*key)
+             .agg(F.array_join(F.array_sort(F.collect_list("rank"))["name"], SEPARATOR).alias("_list"))
+             .select(*[F.col(c).alias(f"_{c}") for c in key], "_list"))
+    tags = without_tags(genre_tags(genre), ignore_tags)
+    same = (F.col(id_col) == F.col("_id")) & (F.col(rating) == F.col("_rating")) & (tags == F.col("_tags"))
+    return rows.join(lists, same, "left").select(
+        *rows.columns, F.coalesce("_list", F.lit(NO_RECOMMENDATION)).alias(out))

@@ -187,3 +187,30 @@ def test_approximate_similar_uses_common_tags_of_films_with_many(spark):
     df = spark.createDataFrame(rows, "tmdb_id long, title string, imdbRating decimal(3,1), Genre string")
     got = {r["tmdb_id"]: r["recommended_similar"] for r in SIM.approximate_similar(df, k=1).collect()}
     assert got[1] == "Film 1"
+
+
+def many_tags(spark, n, seed=4):
+    """Films with ten of 40 tags each, some tags far more common than others."""
+    rng, tags = random.Random(seed), [f"t{i}" for i in range(40)]
+    rows = []
+    for i in range(n):
+        own = set()
+        while len(own) < 10:
+            own.add(tags[int(40 * rng.random() ** 2)])
+        rows.append((i + 1, f"Film {i}", Decimal(rng.randrange(10, 100)) / 10, ",".join(sorted(own))))
+    return rows, spark.createDataFrame(rows, SCHEMA)
+
+
+def test_approximate_lists_share_nearly_as_many_tags_as_exact_ones(spark):
+    rows, df = many_tags(spark, 400)
+    tags = {title: set(genre.split(",")) for _, title, _, genre in rows}
+    shared = lambda title, listed: sum(len(tags[title] & tags[t]) for t in listed.split(", "))
+    best = sum(shared(r[1], names) for r, names in zip(rows, brute_similar_titles(rows)))
+    found = sum(shared(r["title"], r["recommended_similar"]) for r in SIM.approximate_similar(df).collect())
+    assert found >= 0.9 * best
+
+
+def test_overlap_pairs_of_split_tags(spark):
+    df = spark.createDataFrame(random_rows(3), SCHEMA)
+    whole, split = SIM.overlap_pairs(df), SIM.overlap_pairs(df, part_size=3)
+    assert whole.count() == split.count() and whole.exceptAll(split).isEmpty()
