@@ -99,13 +99,13 @@ def split_accepted_rejected(df: DataFrame, mapping: Mapping[str, str], key: str
     return accepted, rejected, flagged
 
 
-def collapse_by_key(df: DataFrame, key: str = "tmdb_id") -> DataFrame:
-    """One row per key: the greatest row comparing columns left to right.
+def collapse_by_key(df: DataFrame, *key: str) -> DataFrame:
+    """One row per ``key`` (default: the film id): the greatest row comparing columns left to right.
 
     A grouped ``max`` of the row struct; partial aggregation collapses a hot
     key before the shuffle.
     """
-    return (df.groupBy(key).agg(F.max(F.struct(*df.columns)).alias("_row"))
+    return (df.groupBy(*(key or ("tmdb_id",))).agg(F.max(F.struct(*df.columns)).alias("_row"))
             .select("_row.*"))
 
 
@@ -127,21 +127,52 @@ def sparse_documents(serving: DataFrame, key: str = "tmdb_id") -> DataFrame:
 
 def bulk_lines(documents: DataFrame, index_name: str, key: str = "tmdb_id") -> DataFrame:
     """``(key, action, document)``: the bulk action naming index and id, and the document."""
-    action = F.to_json(F.struct(F.struct(F.lit(index_name).alias("_index"),
-                                         document_id(key).alias("_id")).alias("index")))
-    return documents.select(key, action.alias("action"), "document")
+    return documents.select(key, bulk_action("index", index_name, key).alias("action"), "document")
+
+
+def bulk_action(kind: str, index_name: str, key: str = "tmdb_id") -> Column:
+    """One action line of a bulk request."""
+    return F.to_json(F.struct(F.struct(F.lit(index_name).alias("_index"), document_id(key).alias("_id")).alias(kind)))
 
 
 def write_bulk_lines(bulk: DataFrame, path: str, max_records_per_file: int = 50_000) -> None:
     """Newline-delimited action and document lines, in files of bounded size.
 
     Each record is one action line followed by its document line, so a file
-    never splits a pair.
+    never splits a pair.  An action without a document, such as a deletion, stands alone.
     """
     (bulk.select(F.concat_ws("\n", "action", "document").alias("value"))
      .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).text(path))
 
 
+def table_changes(old: DataFrame, new: DataFrame, key: str = "tmdb_id") -> DataFrame:
+    """The actions that turn ``old`` into ``new``, two tables of equal columns with one row per ``key``.
+
+    ``action`` is ``index`` where a row is new or any value differs, null being equal to null, and
+    ``delete`` where the key is gone; the other columns are then null.  Equal rows give nothing.
+    """
+    others = [c for c in new.columns if c != key]
+    whole = lambda df, name: df.select(key, F.struct(*others).alias(name))
+    both = whole(old, "old").join(whole(new, "new"), key, "full")
+    action = F.when(F.col("new").isNull(), F.lit("delete")).otherwise(F.lit("index"))
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        key, action.alias("action"), *[F.col("new").getField(c).alias(c) for c in others])
+
+
+def apply_changes(old: DataFrame, changes: DataFrame, key: str = "tmdb_id") -> DataFrame:
+    """``old`` after its ``changes``.  Applying them again changes nothing."""
+    return (old.join(changes.select(key), key, "left_anti").select(*old.columns)
+            .unionByName(changes.where(F.col("action") == "index").select(*old.columns)))
+
+
+def change_lines(changes: DataFrame, index_name: str, key: str = "tmdb_id") -> DataFrame:
+    """Bulk lines of ``changes``: index actions with their documents, delete actions alone."""
+    indexed = sparse_documents(changes.where(F.col("action") == "index").drop("action"), key)
+    gone = changes.where(F.col("action") == "delete").select(
+        key, bulk_action("delete", index_name, key).alias("action"), F.lit(None).cast("string").alias("document"))
+    return bulk_lines(indexed, index_name, key).unionByName(gone)
+
+
 def load_report(flagged: DataFrame, stored: DataFrame) -> DataFrame:
     """One row: rows read, converted, accepted, rejected and stored, and the balance."""
     split = flagged.agg(F.count(F.lit(1)).alias("rows_read"),

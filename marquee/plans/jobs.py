@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import enrich as E
+from marquee.operators import estimates as EST
 from marquee.operators import formatting as FMT
 from marquee.operators import landing as LD
 from marquee.operators import lookups as L
+from marquee.operators import search as SEARCH
 from marquee.operators import serving as S
 from marquee.operators import similar as SIM
-from marquee.sources import lake, raw_json
+from marquee.sources import lake, raw_json, versions
 from marquee.sources.tables import DETAILS_RECORD_SCHEMA, JOINED_COLUMNS, read_table
 
 log = logging.getLogger(__name__)
@@ -83,24 +85,19 @@ def format_catalog_table(spark: SparkSession, pages: DataFrame, day: dt.date | N
 
 
 def assemble_details_snapshot(spark: SparkSession, land: Landings, day: dt.date,
-                              out: str) -> DataFrame:
+                              out: str, fmt: str = "parquet") -> DataFrame:
     """Write the details records of ``day`` as its dated snapshot, replacing only ``day``.
 
-    The payload is stored nested under ``omdb``.  Returns that day's snapshot
-    read back (with ``snapshot_date``).
+    The payload is stored nested under ``omdb``, as Parquet or, with ``fmt="json"``, as JSON
+    lines.  Returns that day's snapshot read back (with ``snapshot_date``).
     """
     if day is None:
         raise LookupError("trending feed has no landings")
     records = L.details_records(land.pages, land.links, land.responses, day)
     path = f"{out}/details_snapshots"
-    lake.write_dated_snapshot(records.select(*DETAILS_RECORD_SCHEMA.fieldNames()), path, day)
-    return read_details_snapshot(spark, path, day)
-
-
-def read_details_snapshot(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
-    folder = lake.date_partition_path(path, "snapshot_date", day)
-    return (spark.read.schema(DETAILS_RECORD_SCHEMA).parquet(folder)
-            .select(F.lit(day).cast("date").alias("snapshot_date"), "*"))
+    lake.write_dated_snapshot(records.select(*DETAILS_RECORD_SCHEMA.fieldNames()), path, day, fmt=fmt)
+    return (lake.read_dated_snapshots(spark, path, DETAILS_RECORD_SCHEMA, fmt=fmt)
+            .where(F.col("snapshot_date") == F.lit(day)))
 
 
 def format_details_table(records: DataFrame, out: str) -> DataFrame:
@@ -229,26 +226,82 @@ def backfill_enriched_history(spark: SparkSession, land: Landings, out: str,
 
     All dates run together: every key is scoped by ``snapshot_date``, so each
     date uses its own landing, details and recommendations.  Every date in scope is
-    replaced, also by nothing; with ``days`` the other stored dates stay.
+    replaced at once, also by nothing; with ``days`` the files of the other stored dates stay.
     """
-    pages = land.pages
-    if days is not None:
+    pages, span = land.pages, None
+    if days is None:  # one row per date
+        days = [r[0] for r in pages.select("snapshot_date").distinct().collect()]
+    else:
         pages = pages.where(F.col("snapshot_date").isin(list(days)))
-    span = L.time_span(pages) if days is not None else None
+        span = L.time_span(pages)
     catalog, details = typed_history(pages, land, out, span)
-    enriched = enrich(catalog, details, scope=("snapshot_date",),
-                      staging=f"{out}/history_joined")
-    path = f"{out}/enriched_history"
-    if days is not None and lake.table_exists(spark, path):
-        others = (spark.read.schema(enriched.schema).parquet(path)
-                  .where(~F.col("snapshot_date").isin(list(days))))
-        lake.ensure_checkpoint_dir(spark)
-        # The write replaces files this plan reads, so the rows are checkpointed first.
-        enriched = enriched.unionByName(others).checkpoint()
-    return lake.overwrite_by_date(enriched, path).select(
+    enriched = enrich(catalog, details, scope=("snapshot_date",), staging=f"{out}/history_joined")
+    return versions.switch_dates(enriched, f"{out}/enriched_history", days).select(
         "snapshot_date", *[c for c in enriched.columns if c != "snapshot_date"])
 
 
+def serving_history(spark: SparkSession, land: Landings, out: str, days: list[dt.date] | None = None,
+                    recommend: bool = False) -> DataFrame:
+    """The serving rows of every date, or of ``days``, as publishing each of them gives.
+
+    Without ``recommend`` the similar-titles list is left out, which no serving field needs.
+    """
+    if recommend:
+        enriched = backfill_enriched_history(spark, land, out, days)
+    else:
+        pages = land.pages if days is None else land.pages.where(F.col("snapshot_date").isin(list(days)))
+        catalog, details = typed_history(pages, land, out, None if days is None else L.time_span(pages))
+        enriched = join_with_kpis(catalog, details, scope=("snapshot_date",))
+    accepted, _, _ = S.split_accepted_rejected(enriched, S.read_mapping(land.index_fields))
+    return lake.overwrite_parquet(S.collapse_by_key(accepted, "snapshot_date", "tmdb_id"), f"{out}/serving_history")
+
+
+def publish_changes(spark: SparkSession, land: Landings, out: str, day: dt.date | None = None,
+                    index_name: str = INDEX_NAME) -> DataFrame:
+    """Bring the stored serving table to ``day`` (default: newest) and return the actions this took.
+
+    The actions start from the date before, whose rows are stored first if there is no table yet.
+    They are written as bulk lines, then the table is switched.  After a stop, run it again.
+    """
+    day = choose_date(land.pages, day)
+    if day is None:
+        raise LookupError("trending feed has no landings")
+    require_landing(land.pages, day)
+    before = greatest_date(land.pages.where(F.col("snapshot_date") < F.lit(day)))
+    served = serving_history(spark, land, out, [d for d in (before, day) if d is not None], recommend=True)
+    rows = lambda d: served.where(F.col("snapshot_date").eqNullSafe(F.lit(d))).drop("snapshot_date")
+    path = f"{out}/serving_versions"
+    stored = versions.current_table(spark, path)
+    if stored is None:
+        stored = versions.switch_table(rows(before), path)
+    changes = lake.overwrite_parquet(S.table_changes(stored, rows(day)), f"{out}/changes")
+    S.write_bulk_lines(S.change_lines(changes, index_name), f"{out}/change_lines")
+    versions.switch_table(S.apply_changes(stored, changes), path)
+    return changes
+
+
+def latest_published(spark: SparkSession, land: Landings, out: str) -> DataFrame:
+    """Each film's serving row of the last date that published it, with that ``snapshot_date``."""
+    return L.last_write_wins(serving_history(spark, land, out), ["tmdb_id"], ["snapshot_date"])
+
+
+def estimate_ratings(spark: SparkSession, land: Landings, out: str) -> tuple[DataFrame, DataFrame]:
+    """``(estimates, error)``: every published film with an estimated rating, and how far off these are."""
+    films = lake.overwrite_parquet(latest_published(spark, land, out), f"{out}/films")
+    estimates = lake.overwrite_parquet(
+        EST.estimate_ratings(films).select("tmdb_id", "snapshot_date", "imdbRating", "estimated_rating"),
+        f"{out}/estimates")
+    return estimates, lake.overwrite_parquet(EST.rating_error(estimates), f"{out}/error")
+
+
+def index_text(spark: SparkSession, land: Landings, out: str, day: dt.date | None = None) -> DataFrame:
+    """Write the full-text index of the films published on ``day`` (default: newest) and return its postings."""
+    day = choose_date(land.pages, day)
+    served = serving_history(spark, land, out, [day] if day else [])
+    fields = [name for name, kind in S.read_mapping(land.index_fields).items() if kind == "text"]
+    return SEARCH.write_index(SEARCH.text_postings(served, fields), f"{out}/text_index")
+
+
 def import_json_archive(spark: SparkSession, archive: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Load a folder of dated raw JSON files and join the two feeds day by day.
 

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from marquee.functions import parsers as P
 from marquee.functions.tags import genre_tags
 from marquee.operators import enrich as E
+from marquee.operators import facets as FACETS
 from marquee.operators import formatting as FMT
+from marquee.operators import history as HISTORY
 from marquee.operators import landing as LD
 from marquee.operators import lookups as L
 from marquee.operators import reports as R
@@ -463,8 +465,41 @@ def enriched_day_changes(spark, data_dir):
         spark, land, _out(spark, data_dir, "enriched_day_changes"), days=days)
     return R.enriched_day_changes(history, newest, previous)
 
+
+def incremental_publish(spark, data_dir):
+    """The index and delete actions that bring the served films from the previous date to the newest."""
+    return jobs.publish_changes(spark, _land(spark, data_dir), _out(spark, data_dir, "incremental_publish"))
+
+
+def dashboard_facets(spark, data_dir):
+    """Per date, the published films by genre, language, country, age rating and year."""
+    return FACETS.dashboard_facets(jobs.serving_history(spark, _land(spark, data_dir),
+                                                        _out(spark, data_dir, "dashboard_facets")))
+
+
+def text_search_index(spark, data_dir):
+    """The postings of a full-text index over the newest date's published films."""
+    return jobs.index_text(spark, _land(spark, data_dir), _out(spark, data_dir, "text_search_index"))
+
+
+def estimate_ratings(spark, data_dir):
+    """Every published film with a rating estimated from its other data."""
+    return jobs.estimate_ratings(spark, _land(spark, data_dir), _out(spark, data_dir, "estimate_ratings"))[0]
+
+
 # -- reports ---------------------------------------------------------------
 
+def recover_dropped_films(spark, data_dir):
+    """Listed films that a failed lookup or response dropped, with the details known before."""
+    land = _land(spark, data_dir)
+    return R.recover_dropped_films(land.pages, land.links, land.responses)
+
+
+def details_versions(spark, data_dir):
+    """Each film's details as dated versions, a new one whenever a descriptive field changes."""
+    return HISTORY.details_versions(read_table(spark, data_dir, "detail_responses"))
+
+
 def trending_history(spark, data_dir):
     """Each film's history on the trending list across all dates."""
     return R.trending_history(read_table(spark, data_dir, "trending_pages"))
@@ -599,5 +634,5 @@ def stream_daily_counts(spark, data_dir):
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "dt", "DataFrame", "SparkSession", "Window", "F", "P", "E", "FMT", "LD", "L", "R", "S",
-    "SIM", "jobs", "lake", "genre_tags", "BODY_FIELDS", "JOINED_COLUMNS", "read_table",
+    "SIM", "FACETS", "HISTORY", "jobs", "lake", "genre_tags", "BODY_FIELDS", "JOINED_COLUMNS", "read_table",
     "annotations", "formatted", "joined", "enriched", "published", "stored"}]

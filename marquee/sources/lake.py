@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def work_root(spark: SparkSession) -> str:
@@ -36,17 +37,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable Parquet table exists at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:  # the reader raises when the folder is missing or empty
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet table at ``path`` with the given schema, without rows if none was written."""
     try:
@@ -112,11 +102,15 @@ def write_dated_snapshot(
 
 
 def read_dated_snapshots(
-    spark: SparkSession, path: str, date_column: str = "snapshot_date", fmt: str = "parquet",
+    spark: SparkSession, path: str, schema: T.StructType, date_column: str = "snapshot_date",
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Read every landed day of a dated snapshot table, with its date column."""
-    return (spark.read.format(fmt).option("basePath", path).load(path)
-            .withColumn(date_column, F.col(date_column).cast("date")))
+    """Every landed day of a dated snapshot table: its date, then the columns of ``schema``.
+
+    A filter on the date reads that day's folder only.
+    """
+    dated = T.StructType([*schema.fields, T.StructField(date_column, T.DateType())])
+    return spark.read.format(fmt).schema(dated).load(path).select(date_column, *schema.fieldNames())
 
 
 def greatest_value(df: DataFrame, column: str):
