@@ -6,9 +6,10 @@ other films sharing at least one tag, ranked by shared tags (descending), gap
 is quadratic, and joining on single tags is too, since a few genres hold most
 films.  The method here is exact and bounded:
 
-1. Every candidate is placed in one *block* per combination of its tags that it
-   shares with some film's tag set, and within a block in the *cell* of its
-   rating.  A cell keeps only its first ``k + 1`` films by ``(title, id)``; the
+1. Films with the same tags share their *blocks*: one per combination of their tags.  If some
+   combination of a query's tags is held by more than ``k`` films, films that share fewer tags can't
+   win, and the query's smaller combinations are left out.  Within a block a candidate is in the
+   *cell* of its rating.  A cell keeps only its first ``k + 1`` films by ``(title, id)``; the
    extra one allows for the query film itself.
 2. Cells of a block are numbered by rating.  A query visits each
    combination that it shares with some film and takes the ``k + 1`` nearest cells at or below ``rq``
@@ -22,8 +23,10 @@ overall too; fewer than ``k`` films other than ``q`` can.  A film cut from a
 cell, or lying beyond ``k + 1`` cells on its side, would be beaten by at least
 ``k`` others, so ``b`` is gathered through block ``T``.
 
-Cost per query film: at most ``(2k + 2)(k + 1)`` candidates per combination, and
-combinations depend on the distinct tag sets, not on the number of films.  The per-cell cut is a ``row_number() <= n`` filter, which
+Cost per query film: at most ``(2k + 2)(k + 1)`` candidates per combination, whatever the number of
+films.  Most films have few tags and share all of them with more than ``k`` others, which leaves
+one combination.  Tag sets too long for all their combinations are paired with the others instead.
+The per-cell cut is a ``row_number() <= n`` filter, which
 Spark plans with a partial group limit before the shuffle, so a hot genre
 never reaches one task whole.  Cell numbering sorts each block's distinct
 ratings (not its films).
@@ -40,19 +43,43 @@ NO_RECOMMENDATION = "N/A"
 SEPARATOR = ", "
 
 
-def shared_blocks(queries: DataFrame, candidates: DataFrame, scope) -> DataFrame:
-    """The tag combination that each pair of distinct tag sets has in common.
+MOST_TAGS = 10  # of sets that are taken apart into all their combinations
 
-    Columns: the ``scope`` columns, ``qtags``, ``ctags`` and ``block``.  Tag sets are far fewer
-    than films, and a combination that no two of them share is never built.
+
+def combinations_of(tags: str) -> Column:
+    """All combinations of one or more elements of a sorted array, each sorted."""
+    none = F.array(F.array().cast("array<string>"))
+    grown = F.aggregate(tags, none, lambda made, t: F.concat(made, F.transform(made, lambda c: F.array_append(c, t))))
+    return F.filter(grown, lambda c: F.size(c) > 0)
+
+
+def shared_blocks(queries: DataFrame, candidates: DataFrame, k: int, scope) -> tuple[DataFrame, DataFrame]:
+    """The blocks of each distinct tag set: ``(queries' qtags, block)`` and ``(candidates' tags, block)``.
+
+    A block is a combination of tags within one ``scope``.  Any two sets that share tags have the
+    combination of these in common, unless more than ``k`` films share more with the query.
     """
     scope = list(scope)
-    q = queries.select(*scope, "qtags").distinct().withColumn("tag", F.explode("qtags"))
-    c = (candidates.select(*scope, F.col("tags").alias("ctags")).distinct()
-         .withColumn("tag", F.explode("ctags")))
-    return (q.join(c, [*scope, "tag"]).select(*scope, "qtags", "ctags").distinct()
-            .withColumn("common", F.array_intersect("qtags", "ctags"))
-            .withColumn("block", F.struct(*scope, F.col("common").alias("tags"))).drop("common"))
+    q = queries.select(*scope, "qtags").distinct()
+    # Films that are listed as several candidates can't be told apart here, so they count as none.
+    films = F.count(F.lit(1)) if "mult" not in candidates.columns else F.lit(0)
+    c = candidates.groupBy(*scope, "tags").agg(films.alias("films"))
+    long = lambda tags: F.size(tags) > MOST_TAGS
+
+    held = c.where(~long("tags")).select(*scope, "tags", "films", F.explode(combinations_of("tags")).alias("common"))
+    sizes = held.groupBy(*scope, "common").agg(F.sum("films").alias("films"))
+    enough = F.max(F.when(F.col("films") > k, F.size("common"))).over(Window.partitionBy(*scope, "qtags"))
+    asked = (q.where(~long("qtags")).select(*scope, "qtags", F.explode(combinations_of("qtags")).alias("common"))
+             .join(sizes, [*scope, "common"]).withColumn("enough", enough)
+             .where(F.size("common") >= F.coalesce("enough", F.lit(1))).select(*scope, "qtags", "common"))
+    held = held.join(asked.select(*scope, "common").distinct(), [*scope, "common"]).select(*scope, "tags", "common")
+
+    by_tag = lambda sets, tags: sets.select(*scope, tags, F.explode(tags).alias("tag"))
+    pairs = (by_tag(q, "qtags").join(by_tag(c, "tags"), [*scope, "tag"]).where(long("qtags") | long("tags"))
+             .select(*scope, "qtags", "tags", F.array_intersect("qtags", "tags").alias("common")).distinct())
+    block = F.struct(*scope, F.col("common").alias("tags")).alias("block")
+    return (asked.unionByName(pairs.drop("tags")).select(*scope, "qtags", block).distinct(),
+            held.unionByName(pairs.drop("qtags")).select(*scope, "tags", block).distinct())
 
 
 def collapse_candidates(rows: DataFrame, *, id_col: str = "tmdb_id", title: str = "title",
@@ -91,9 +118,7 @@ def top_similar(queries: DataFrame, candidates: DataFrame, *, k: int = 3,
     qk = list(dict.fromkeys(scope + list(query_key)))
     qcols = list(dict.fromkeys(qk + ["qid", "qrating", "qtags"]))
 
-    blocks = shared_blocks(queries, candidates, scope)
-    c_blocks = blocks.select(*scope, F.col("ctags").alias("tags"), "block").distinct()
-    q_sets = blocks.select(*scope, "qtags", "block").distinct()
+    q_sets, c_blocks = shared_blocks(queries, candidates, k, scope)
 
     if "mult" not in candidates.columns:
         candidates = candidates.withColumn("mult", F.lit(1).cast("bigint"))

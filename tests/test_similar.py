@@ -214,3 +214,11 @@ def test_overlap_pairs_of_split_tags(spark):
     df = spark.createDataFrame(random_rows(3), SCHEMA)
     whole, split = SIM.overlap_pairs(df), SIM.overlap_pairs(df, part_size=3)
     assert whole.count() == split.count() and whole.exceptAll(split).isEmpty()
+
+
+def test_films_with_ten_tags(spark):
+    rows, df = many_tags(spark, 150, seed=5)
+    rows += [(900, "Long", Decimal("5.5"), ",".join(f"t{i}" for i in range(15))), (901, "Two", Decimal("5.5"), "t39,new")]
+    df = df.union(spark.createDataFrame(rows[-2:], SCHEMA))
+    got = {r["tmdb_id"]: r["recommended_similar"] for r in SIM.similar_titles(df).collect()}
+    assert got == dict(zip([r[0] for r in rows], brute_similar_titles(rows)))
