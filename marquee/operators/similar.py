@@ -60,17 +60,19 @@ def shared_blocks(queries: DataFrame, candidates: DataFrame, k: int, scope) -> t
     combination of these in common, unless more than ``k`` films share more with the query.
     """
     scope = list(scope)
-    q = queries.select(*scope, "qtags").distinct()
+    q = queries.groupBy(*scope, "qtags").agg(F.min("qid").alias("least"), F.max("qid").alias("most"))
     # Films that are listed as several candidates can't be told apart here, so they count as none.
     films = F.count(F.lit(1)) if "mult" not in candidates.columns else F.lit(0)
-    c = candidates.groupBy(*scope, "tags").agg(films.alias("films"))
+    c = candidates.groupBy(*scope, "tags").agg(films.alias("films"), F.max("id").alias("holder"))
     long = lambda tags: F.size(tags) > MOST_TAGS
 
-    held = c.where(~long("tags")).select(*scope, "tags", "films", F.explode(combinations_of("tags")).alias("common"))
-    sizes = held.groupBy(*scope, "common").agg(F.sum("films").alias("films"))
+    held = c.where(~long("tags")).select(*scope, "tags", "films", "holder", F.explode(combinations_of("tags")).alias("common"))
+    sizes = held.groupBy(*scope, "common").agg(F.sum("films").alias("films"), F.max("holder").alias("holder"))
+    # A combination that only the asking film itself holds leads nowhere.
+    alone = (F.col("films") == 1) & (F.col("holder") == F.col("least")) & (F.col("least") == F.col("most"))
     enough = F.max(F.when(F.col("films") > k, F.size("common"))).over(Window.partitionBy(*scope, "qtags"))
-    asked = (q.where(~long("qtags")).select(*scope, "qtags", F.explode(combinations_of("qtags")).alias("common"))
-             .join(sizes, [*scope, "common"]).withColumn("enough", enough)
+    asked = (q.where(~long("qtags")).select(*q.columns, F.explode(combinations_of("qtags")).alias("common"))
+             .join(sizes, [*scope, "common"]).where(~alone).withColumn("enough", enough)
              .where(F.size("common") >= F.coalesce("enough", F.lit(1))).select(*scope, "qtags", "common"))
     held = held.join(asked.select(*scope, "common").distinct(), [*scope, "common"]).select(*scope, "tags", "common")
 
