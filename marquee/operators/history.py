@@ -1,4 +1,4 @@
-"""Dated versions of records that are landed again and again."""
+"""Versions and latest known values of records that are landed again and again."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.operators.lookups import usable_payload
 
@@ -42,3 +43,22 @@ def details_versions(responses: DataFrame, fields: Sequence[str] = TRACKED_FIELD
                         "responses", F.col("at.response_id").alias("response_id")))
     values = responses.select("response_id", tracked.alias("fields"))
     return versions.join(values, "response_id").drop("response_id").select("*", "fields.*").drop("fields")
+
+
+def latest_known(rows: DataFrame, key: Sequence[str], order: Sequence[str], unknown: Sequence[str] = ("",)) -> DataFrame:
+    """One row per ``key``, in which each other column has its own latest known value by ``order``.
+
+    Null, empty arrays and texts in ``unknown`` are not known values.  A column without a known
+    value is null.  Values are compared where they lie first, so a key with many rows isn't gathered.
+    """
+    def last(c: str):
+        kind = rows.schema[c].dataType
+        known = F.col(c).isNotNull()
+        if isinstance(kind, T.StringType):
+            known &= ~F.col(c).isin(*unknown)
+        elif isinstance(kind, T.ArrayType):
+            known &= F.size(c) > 0
+        return F.max(F.when(known, F.struct(*[F.col(o).alias(f"o{i}") for i, o in enumerate(order)],
+                                            F.col(c).alias("value"))))["value"].alias(c)
+
+    return rows.groupBy(*key).agg(*[last(c) for c in rows.columns if c not in {*key, *order}])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marquee.operators import enrich as E
 from marquee.operators import estimates as EST
 from marquee.operators import formatting as FMT
+from marquee.operators import history as HIST
 from marquee.operators import landing as LD
 from marquee.operators import lookups as L
 from marquee.operators import search as SEARCH
@@ -27,6 +28,7 @@ from marquee.operators import serving as S
 from marquee.operators import similar as SIM
 from marquee.sources import lake, raw_json, versions
 from marquee.sources.tables import DETAILS_RECORD_SCHEMA, JOINED_COLUMNS, read_table
+from marquee.streaming import upserts as U
 
 log = logging.getLogger(__name__)
 
@@ -280,6 +282,42 @@ def publish_changes(spark: SparkSession, land: Landings, out: str, day: dt.date
     return changes
 
 
+def merge_listed_films(spark: SparkSession, land: Landings, out: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Merge ``days`` (default: all landed dates) into the stored listings; return one row per film and date.
+
+    A date merged again replaces what it said before, so dates may come late and in any order.
+    """
+    pages = land.pages if days is None else land.pages.where(F.col("snapshot_date").isin(list(days)))
+    if days is None:  # one row per date
+        days = [r[0] for r in pages.select("snapshot_date").distinct().collect()]
+    entries = FMT.type_entries(LD.current_entries(pages, None), ["snapshot_date", "page", "position"])
+    listed = HIST.latest_known(entries.where(LD.valid_film_id("tmdb_id")), ["snapshot_date", "tmdb_id"], ["page", "position"])
+    return versions.switch_dates(listed, f"{out}/listed_films", days)
+
+
+def cumulative_catalog(spark: SparkSession, land: Landings, out: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Overwrite ``out/cumulative`` with one lasting record per film ever listed, and return it.
+
+    First merges ``days`` into the stored listings.  Every column has its latest known value,
+    the details those of the film's latest external id.  KPIs and similar titles follow from
+    these rows, and ``last_listed`` is the film's last date.
+    """
+    listed = merge_listed_films(spark, land, out, days)
+    films = (HIST.latest_known(listed, ["tmdb_id"], ["snapshot_date"])
+             .join(listed.groupBy("tmdb_id").agg(F.max("snapshot_date").alias("last_listed")), "tmdb_id"))
+    links = U.crosswalk_rows(land.links)
+    films = films.join(L.last_write_wins(links, U.CROSSWALK_KEY, U.CROSSWALK_ORDER).drop("resolved_at"), "tmdb_id", "left")
+    # The id column carries the order of the responses through the typing.
+    order = F.struct("requested_at", "response_id").alias("tmdb_id")
+    typed = FMT.format_details(land.responses.where(L.usable_payload()).select(order, "imdb_id", "body"), "body")
+    details = HIST.latest_known(typed.withColumnRenamed("Title", "details_title"), ["imdb_id"], ["tmdb_id"], ("", "N/A"))
+    joined = E.add_kpis(films.join(details, "imdb_id", "left").select(*JOINED_COLUMNS, "last_listed"))
+    joined = lake.overwrite_parquet(joined, f"{out}/cumulative_joined")
+    similar = SIM.similar_titles(joined)
+    return lake.overwrite_parquet(similar.select(*[c for c in similar.columns if c != "last_listed"], "last_listed"),
+                                  f"{out}/cumulative")
+
+
 def latest_published(spark: SparkSession, land: Landings, out: str) -> DataFrame:
     """Each film's serving row of the last date that published it, with that ``snapshot_date``."""
     return L.last_write_wins(serving_history(spark, land, out), ["tmdb_id"], ["snapshot_date"])

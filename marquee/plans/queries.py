@@ -471,6 +471,11 @@ def incremental_publish(spark, data_dir):
     return jobs.publish_changes(spark, _land(spark, data_dir), _out(spark, data_dir, "incremental_publish"))
 
 
+def cumulative_catalog(spark, data_dir):
+    """One lasting record per film ever listed, with the latest known value of every field."""
+    return jobs.cumulative_catalog(spark, _land(spark, data_dir), _out(spark, data_dir, "cumulative_catalog"))
+
+
 def dashboard_facets(spark, data_dir):
     """Per date, the published films by genre, language, country, age rating and year."""
     return FACETS.dashboard_facets(jobs.serving_history(spark, _land(spark, data_dir),
