@@ -1,17 +1,18 @@
 """Vectorised hashes over the bytes and words of one text.
 
 ``RangeHash`` answers the hash of any range of a sequence from its prefix sums, so all
-windows of a text cost a few array operations.  A hash joins two polynomials over random symbol
-values.  Their modulus is prime: modulo a power of two, some texts collide at any base.
+windows of a text cost a few array operations.  Hashes are polynomials over random symbol values.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 
 PRIME = np.uint64(2**31 - 1)
-BASES = (1_226_874_159, 1_871_329_867)
+BASE, PRIME_BASE, LONG = 0x9E3779B97F4A7C15, 1_226_874_159, 256
 BYTE_VALUES = np.random.default_rng(11).integers(1, 2**64 - 1, 256, dtype=np.uint64) | np.uint64(1)
 
 # Byte classes: anything but ASCII white space; ASCII letters, digits and all non-ASCII bytes.
@@ -27,21 +28,16 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def fold(x: np.ndarray) -> np.ndarray:
-    """Smaller numbers with the same remainder: below 2**32 for any below 2**62."""
+    """Smaller numbers with the same remainder modulo the prime: below 2**32 for any below 2**62."""
     return (x & PRIME) + (x >> np.uint64(31))
 
 
-def reduce(x: np.ndarray) -> np.ndarray:
-    """Numbers below 2**62 modulo the prime."""
-    x = fold(fold(x))
-    return np.minimum(x, x - PRIME)  # a negative difference wraps around and is the greater one
-
-
-def powers(n: int, base: int) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo the prime."""
+def powers(n: int, base: int, prime: bool = False) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64 or the prime."""
     out = np.ones(1, np.uint64)
     while len(out) < n:
-        out = np.concatenate([out, reduce(out * np.uint64(pow(base, len(out), int(PRIME))))])
+        more = out * np.uint64(pow(base, len(out), int(PRIME) if prime else 2**64))
+        out = np.concatenate([out, fold(fold(more)) if prime else more])
     return out[:n]
 
 
@@ -51,33 +47,51 @@ class Powers:
     def __init__(self) -> None:
         self.size = 0
 
-    def upto(self, n: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    def upto(self, n: int) -> Powers:
         if n > self.size:
             self.size = max(2 * self.size, n, 4096)
-            self.up = [powers(self.size, base) for base in BASES]
-            self.down = [powers(self.size, pow(base, -1, int(PRIME))) for base in BASES]
-        return self.up, self.down
+            self.up, self.down = (powers(self.size, b) for b in (BASE, pow(BASE, -1, 2**64)))
+            self.prime_up, self.prime_down = (powers(self.size, b, True) for b in (PRIME_BASE, pow(PRIME_BASE, -1, int(PRIME))))
+        return self
 
 
 class RangeHash:
-    """Hashes of ranges of one sequence of 64-bit symbol values."""
+    """Hashes of ranges of one sequence of 64-bit symbol values.
+
+    ``of`` is quick and serves to find candidates.  Its modulus is a power of two, so some texts of a
+    thousand symbols and more collide at any base.  ``exact``, for telling what is equal, adds a
+    polynomial modulo a prime to the hashes of long ranges.
+    """
 
     def __init__(self, values: np.ndarray, table: Powers) -> None:
-        up, self.down = table.upto(len(values) + 1)
-        self.sums = []
-        for power, shift in zip(up, (0, 33)):  # each polynomial takes other bits of a value
-            sums = np.zeros(len(values) + 1, np.uint64)
-            np.cumsum(fold(((values >> np.uint64(shift)) & PRIME) * power[:len(values)]), out=sums[1:])
-            self.sums.append(sums)
+        self.table, self.values = table.upto(len(values) + 1), values
+        self.down = table.down
+        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * table.up[:len(values)], out=self.sums[1:])
+
+    @cached_property
+    def prime_sums(self) -> np.ndarray:
+        terms = self.values >> np.uint64(33)
+        terms *= self.table.prime_up[:len(terms)]
+        high = terms >> np.uint64(31)
+        terms &= PRIME
+        terms += high
+        sums = np.zeros(len(terms) + 1, dtype=np.uint64)
+        np.cumsum(terms, out=sums[1:])
+        return sums
 
     def of(self, start, end) -> np.ndarray:
-        return self.joined((start, end, start))
+        return mix((self.sums[end] - self.sums[start]) * self.down[start])
 
-    def joined(self, *ranges: tuple) -> np.ndarray:
-        """Hashes of ranges put together.  Each has a start, an end and the place that counts as its 0."""
-        high, low = (reduce(sum(fold(fold(fold(sums[end] - sums[start])) * down[zero]) for start, end, zero in ranges))
-                     for sums, down in zip(self.sums, self.down))
-        return mix(high << np.uint64(31) | low)
+    def exact(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        out, long = self.of(start, end), np.flatnonzero(end - start > LONG)
+        if len(long):
+            start, end = start[long], end[long]
+            rest = fold(fold(self.prime_sums[end] - self.prime_sums[start])) * self.table.prime_down[start]
+            rest = fold(fold(rest))
+            rest = np.minimum(rest, rest - PRIME)  # the prime itself counts as 0
+            out[long] = mix(out[long] + rest * np.uint64(BASE))
+        return out
 
 
 def byte_rows(column: pa.Array):
@@ -105,4 +119,4 @@ def word_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: P
     """One 64-bit value per word, equal for equal words."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    return RangeHash(BYTE_VALUES[data], table).of(starts, ends) | np.uint64(1)
+    return RangeHash(BYTE_VALUES[data], table).exact(starts, ends) | np.uint64(1)

@@ -60,7 +60,8 @@ def halves(hashes: RangeHash, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 def deletions(hashes: RangeHash, start: int, end: int) -> np.ndarray:
     """The hash of the line without each of its characters, as ``RangeHash.of`` would give it."""
     at = np.arange(start, end)
-    return hashes.joined((start, at, start), (at + 1, end, start + 1))
+    return mix((hashes.sums[at] - hashes.sums[start]) * hashes.down[start]
+               + (hashes.sums[end] - hashes.sums[at + 1]) * hashes.down[start + 1])
 
 
 def read_lines(docs: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def read_lines(docs: DataFrame) -> DataFrame:
                 filled = np.flatnonzero(high > low)
                 rows.append(np.full(len(filled), i))
                 lines.append(filled)
-                own.append(chars.of(start[filled], end[filled]))
+                own.append(chars.exact(start[filled], end[filled]))
             if not rows:
                 continue
             row = pa.array(np.concatenate(rows))
@@ -104,7 +105,7 @@ def read_halves(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
             for text in batch.column("text"):
                 chars, words, *spans = line_spans(text.as_py() or "", table)
                 start, end, low, high = (s[(spans[1] - spans[0] >= min_chars) & (spans[3] > spans[2])] for s in spans)
-                hashes, size = chars.of(start, end), high - low
+                hashes, size = chars.exact(start, end), high - low
                 for few, units, first, last in ((size < min_words, chars, start, end),
                                                 (size >= min_words - 1, words, low, high)):
                     own.append(np.repeat(hashes[few], 4))

@@ -110,11 +110,11 @@ def record_hashes(hashes: RangeHash, window: int, gram: int, anchor, low, high,
         core_low, core_high = anchor, anchor + gram
     else:
         core_low, core_high = anchor - part * step, anchor - part * step - step + 1 + window
-    whole = mix_kind(hashes.of(low, high + window))
+    whole = mix_kind(hashes.exact(low, high + window))
     if step == 1:
         return whole, np.ones(len(low), bool), anchor, low, high
     both = [np.concatenate([x, x]) for x in (anchor, low, high)]
-    return (np.concatenate([hashes.of(core_low, core_high), whole]),
+    return (np.concatenate([hashes.exact(core_low, core_high), whole]),
             np.repeat([False, True], len(low)), *both)
 
 

@@ -58,7 +58,7 @@ def probe(packed: DataFrame, found: DataFrame, width: int, places) -> DataFrame:
                 values = word_sequence(np.frombuffer(text, np.uint8), table)
                 at = places(own, len(values) - width + 1)
                 rows.append(i)
-                parts.append((mix_kind(RangeHash(values, table).of(at, at + width)), at % width == 0, at, at, at))
+                parts.append((mix_kind(RangeHash(values, table).exact(at, at + width)), at % width == 0, at, at, at))
             yield records(batch, rows, parts)
 
     return join_documents(packed, found, "inner").mapInArrow(emit, record_schema(packed))
