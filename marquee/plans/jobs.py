@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import changes as CH
 from marquee.operators import enrich as E
 from marquee.operators import estimates as EST
 from marquee.operators import formatting as FMT
@@ -49,6 +51,12 @@ class Landings:
         return cls(*(read_table(spark, data_dir, n) for n in
                      ("trending_pages", "id_links", "detail_responses", "index_fields")))
 
+    def landed_by(self, day: dt.date) -> Landings:
+        """The rows that had landed when ``day`` ended (UTC)."""
+        end = CH.end_of_day(day)
+        return Landings(self.pages.where(F.col("fetched_at") < end), self.links.where(F.col("looked_up_at") < end),
+                        self.responses.where(F.col("landed_date") <= F.lit(day)), self.index_fields)
+
 
 def greatest_date(df: DataFrame, column: str = "snapshot_date") -> dt.date | None:
     """The greatest value of a date column (a one-row aggregate), or None."""
@@ -207,39 +215,67 @@ def raw_to_serving(spark: SparkSession, land: Landings, out: str,
     return publish(spark, enriched, land.index_fields, out, index_name)
 
 
-def typed_history(pages: DataFrame, land: Landings, out: str,
-                  span: tuple | None = None) -> tuple[DataFrame, DataFrame]:
+def typed_history(pages: DataFrame, land: Landings, out: str, span: tuple | None = None,
+                  entry_origin: Sequence[str] = (), record_origin: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The typed catalog and details of every date in ``pages``, each with its date.
 
-    ``span`` is the pages' time span, which limits the lookups and responses read.
+    ``span`` is the pages' time span, which limits the lookups and responses read.  The origins
+    name columns of :func:`landing.current_entries` and :func:`lookups.lookup_details` to keep.
     """
-    catalog = FMT.format_catalog(pages, None, keep_date=True)
+    catalog = FMT.type_entries(LD.current_entries(pages, None), ["snapshot_date", *entry_origin])
     resolved = L.resolve_ids(pages, land.links, None, span=span)
     found = L.lookup_details(resolved, land.responses, span=span)
     records = (found.where(L.usable_payload("body"))
-               .select("snapshot_date", "tmdb_id", "imdb_id", F.col("body").alias("omdb")))
+               .select("snapshot_date", *record_origin, "tmdb_id", "imdb_id", F.col("body").alias("omdb")))
     records = lake.overwrite_parquet(records, f"{out}/history_records")
-    return catalog, _format_details_scoped(records)
+    return catalog, _format_details_scoped(records, ["snapshot_date", *record_origin])
 
 
-def backfill_enriched_history(spark: SparkSession, land: Landings, out: str,
-                              days: list[dt.date] | None = None) -> DataFrame:
-    """The enriched table of every landed date in one job, partitioned by date.
+def enriched_days(land: Landings, out: str, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The enriched rows of ``days`` (default: all landed dates), date first.
 
-    All dates run together: every key is scoped by ``snapshot_date``, so each
-    date uses its own landing, details and recommendations.  Every date in scope is
-    replaced at once, also by nothing; with ``days`` the files of the other stored dates stay.
+    All dates run together: every key is scoped by ``snapshot_date``, so each date uses its
+    own landing, details and recommendations.
     """
     pages, span = land.pages, None
-    if days is None:  # one row per date
-        days = [r[0] for r in pages.select("snapshot_date").distinct().collect()]
-    else:
+    if days is not None:
         pages = pages.where(F.col("snapshot_date").isin(list(days)))
         span = L.time_span(pages)
     catalog, details = typed_history(pages, land, out, span)
     enriched = enrich(catalog, details, scope=("snapshot_date",), staging=f"{out}/history_joined")
-    return versions.switch_dates(enriched, f"{out}/enriched_history", days).select(
-        "snapshot_date", *[c for c in enriched.columns if c != "snapshot_date"])
+    return enriched.select("snapshot_date", *[c for c in enriched.columns if c != "snapshot_date"])
+
+
+def backfill_enriched_history(spark: SparkSession, land: Landings, out: str,
+                              days: list[dt.date] | None = None) -> DataFrame:
+    """The enriched table of every landed date in one job, partitioned by date.
+
+    Every date in scope is replaced at once, also by nothing; with ``days`` the files of the
+    other stored dates stay.
+    """
+    enriched = enriched_days(land, out, days)
+    if days is None:  # one row per date
+        days = [r[0] for r in land.pages.select("snapshot_date").distinct().collect()]
+    return versions.switch_dates(enriched, f"{out}/enriched_history", days)
+
+
+def refresh_enriched_history(spark: SparkSession, land: Landings, out: str, known: dt.date) -> DataFrame:
+    """Bring the stored history up to date with rows that landed after the day ``known``.
+
+    Only the dates that such rows can affect are built again, and the files of the others stay.
+    Returns, per date that changed, how many rows it had and has, and how many are gone and new.
+    This report is written before the new rows are shown, all at once.  After a stop, run it again.
+    """
+    path = f"{out}/enriched_history"
+    affected = CH.affected_dates(land.pages, land.links, land.responses, known)
+    days = [r[0] for r in affected.collect()]  # one row per date
+    fresh = enriched_days(land, out, days)
+    folder = versions.add_dates(fresh, path)
+    stored = versions.current_dates(spark, path, fresh.schema).where(F.col("snapshot_date").isin(days))
+    changes = lake.overwrite_parquet(
+        CH.row_changes(stored, versions.dates_in(spark, path, folder, fresh.schema)), f"{out}/history_changes")
+    versions.show_dates(spark, path, folder, days)
+    return changes
 
 
 def serving_history(spark: SparkSession, land: Landings, out: str, days: list[dt.date] | None = None,
@@ -258,6 +294,35 @@ def serving_history(spark: SparkSession, land: Landings, out: str, days: list[dt
     return lake.overwrite_parquet(S.collapse_by_key(accepted, "snapshot_date", "tmdb_id"), f"{out}/serving_history")
 
 
+def trace_served_films(spark: SparkSession, land: Landings, out: str) -> DataFrame:
+    """Per published film of every date, the landed rows that its serving row was made from.
+
+    These are the place of its catalog entry (``run_id``, ``page``, ``position``), the time of the
+    lookup and the response.  If several pairs of entry and response give the same serving row, the first is named.
+    """
+    entry, record = ["page", "position"], ["looked_up_at", "response_id"]
+    catalog, details = typed_history(land.pages, land, out, entry_origin=entry, record_origin=record)
+    columns = ["snapshot_date", *JOINED_COLUMNS]
+    joined = E.add_kpis(E.join_sources(catalog, details, key=["snapshot_date", "tmdb_id"],
+                                       columns=[*columns, *entry, *record]))
+    accepted, _, _ = S.split_accepted_rejected(joined, S.read_mapping(land.index_fields))
+    # The greatest row is served.  Among equal ones the greatest negated origin is the first.
+    served = [c for c in accepted.columns if c not in {*entry, *record}]
+    origin = {"page": F.col("page").cast("bigint"), "position": F.col("position").cast("bigint"),
+              "looked_up_at": F.unix_micros("looked_up_at"), "response_id": F.col("response_id")}
+    greatest = F.max(F.struct(*served, *[(-c).alias(f"_{name}") for name, c in origin.items()]))
+    first = accepted.groupBy("snapshot_date", "tmdb_id").agg(greatest.alias("row")).select(
+        "snapshot_date", "tmdb_id", (-F.col("row._page")).cast("int").alias("page"),
+        (-F.col("row._position")).cast("int").alias("position"),
+        F.timestamp_micros(-F.col("row._looked_up_at")).alias("looked_up_at"),
+        (-F.col("row._response_id")).alias("response_id"))
+    runs = LD.current_landing(land.pages.select("snapshot_date", "page", "run_id", "fetched_at")).drop("fetched_at")
+    traced = (first.join(runs, ["snapshot_date", "page"])
+              .join(land.responses.select("response_id", "requested_at"), "response_id"))
+    return lake.overwrite_parquet(
+        traced.select("snapshot_date", "tmdb_id", "run_id", *entry, *record, "requested_at"), f"{out}/origins")
+
+
 def publish_changes(spark: SparkSession, land: Landings, out: str, day: dt.date | None = None,
                     index_name: str = INDEX_NAME) -> DataFrame:
     """Bring the stored serving table to ``day`` (default: newest) and return the actions this took.
@@ -358,9 +423,7 @@ def import_json_archive(spark: SparkSession, archive: str, out: str) -> tuple[Da
     return joined, lake.overwrite_parquet(faulty, f"{out}/faulty_files")
 
 
-def _format_details_scoped(records: DataFrame) -> DataFrame:
-    """``format_details`` keeping each record's ``snapshot_date``."""
-    typed = FMT.format_details(records.withColumn("tmdb_id", F.struct("snapshot_date", "tmdb_id")))
-    return typed.select(F.col("tmdb_id.snapshot_date").alias("snapshot_date"),
-                        F.col("tmdb_id.tmdb_id").alias("tmdb_id"),
-                        *[c for c in typed.columns if c != "tmdb_id"])
+def _format_details_scoped(records: DataFrame, keep: Sequence[str] = ("snapshot_date",)) -> DataFrame:
+    """``format_details`` with the columns ``keep`` of each record first."""
+    typed = FMT.format_details(records.withColumn("tmdb_id", F.struct(*keep, "tmdb_id")))
+    return typed.select("tmdb_id.*", *[c for c in typed.columns if c != "tmdb_id"])

@@ -466,6 +466,20 @@ def enriched_day_changes(spark, data_dir):
     return R.enriched_day_changes(history, newest, previous)
 
 
+def refresh_enriched_history(spark, data_dir):
+    """What a week of new landings changes in the enriched history, of which only affected dates are built again."""
+    land, out = _land(spark, data_dir), _out(spark, data_dir, "refresh_enriched_history")
+    newest = jobs.greatest_date(land.pages)
+    known = (newest or dt.date(1970, 1, 8)) - dt.timedelta(days=7)
+    jobs.backfill_enriched_history(spark, land.landed_by(known), out)
+    return jobs.refresh_enriched_history(spark, land, out, known)
+
+
+def trace_served_films(spark, data_dir):
+    """Per published film of every date, the page, lookup and response that its serving row came from."""
+    return jobs.trace_served_films(spark, _land(spark, data_dir), _out(spark, data_dir, "trace_served_films"))
+
+
 def incremental_publish(spark, data_dir):
     """The index and delete actions that bring the served films from the previous date to the newest."""
     return jobs.publish_changes(spark, _land(spark, data_dir), _out(spark, data_dir, "incremental_publish"))
