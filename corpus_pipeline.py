@@ -16,10 +16,23 @@ from marquee.sources.lake import run_folder
 from marquee.sources.tables import read_table
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` under an id that also holds the text's hash, as ids can be null or repeat."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+
+
+def matching(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined (semi or anti) with the ids of :func:`identified` that ``found`` holds."""
+    found = found.select(F.col("doc_id.doc_id").alias("found_id"), F.col("doc_id.text_hash").alias("found_hash"))
+    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
+    return docs.join(found, same, how)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model scores below one half."""
-    scored = queries.with_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return scored.filter("score < 0.5").select(*docs.columns)
+    """Documents that the toxicity model scores below one half; a ``score`` of their own stays as it is."""
+    own = docs.withColumnRenamed("score", "own score")
+    scored = queries.with_toxicity(own, read_table(spark, sf_dir, "labels")).filter("score < 0.5")
+    return scored.drop("score").withColumnRenamed("own score", "score").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,17 +41,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id stay."""
-    groups = simhash.near_duplicates(docs, 4, 4)
-    others = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id", "text"]).join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each near-duplicate group; a null id is the smallest."""
+    groups = simhash.near_duplicates(identified(docs), 4, 4)
+    return matching(docs.dropDuplicates(["doc_id", "text"]), groups.filter("doc_id = component_id"), "left_semi")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of ten words of a benchmark item."""
-    found = decontaminate.find_benchmark(docs, read_table(spark, sf_dir, "benchmark"), 10)
-    leaks = found.filter(F.size("words") > 0).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    found = decontaminate.find_benchmark(identified(docs), read_table(spark, sf_dir, "benchmark"), 10)
+    return matching(docs, found.filter(F.size("words") > 0), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
