@@ -46,11 +46,12 @@ def affected_dates(pages: DataFrame, links: DataFrame, responses: DataFrame, kno
     new_pages = pages.where(F.col("fetched_at") >= end_of_day(known)).select("snapshot_date")
     new_responses = responses.where(F.col("landed_date") > F.lit(known)).select("imdb_id", "requested_at")
     # Nothing that precedes the first new response by more than the horizon is read.
-    first = new_responses.agg(F.min("requested_at")).first()[0]
+    first = new_responses.agg(F.unix_micros(F.min("requested_at"))).first()[0]
     lookups = links.select("tmdb_id", "imdb_id", "looked_up_at")
     changed = lookups.where(F.col("looked_up_at") >= end_of_day(known))
     if first is not None:
-        recent = lookups.where(F.col("looked_up_at") >= F.lit(first) - F.lit(HORIZON))
+        since = first - int(HORIZON.total_seconds() * 1_000_000)
+        recent = lookups.where(F.col("looked_up_at") >= F.timestamp_micros(F.lit(since)))
         changed = changed.unionByName(followed(recent, new_responses, "imdb_id", "looked_up_at", "requested_at"))
     listed = (current_landing(with_element_fields(pages, ("id",)))
               .select("snapshot_date", "fetched_at", F.explode("results.id").alias("tmdb_id")))
