@@ -44,6 +44,7 @@ SEPARATOR = ", "
 
 
 MOST_TAGS = 10  # of sets that are taken apart into all their combinations
+FREQUENT_TAGS = 63  # that fit the bits of a positive number
 
 
 def combinations_of(tags: str) -> Column:
@@ -256,24 +257,43 @@ def similar_top_k(rows: DataFrame, *, k: int = 3, ignore_tags=(UNKNOWN_TAG,),
                          F.col("gap").cast(cands.schema["rating"].dataType).alias("gap"))
 
 
-def overlap_pairs(rows: DataFrame, *, ignore_tags=(UNKNOWN_TAG,), part_size: int = 5_000, **cols) -> DataFrame:
+def overlap_pairs(rows: DataFrame, *, ignore_tags=(UNKNOWN_TAG,), part_size: int = 2_000, **cols) -> DataFrame:
     """Every ordered pair of distinct qualifying films sharing a tag.
 
     The output is all such pairs by definition.  Films meet under each shared tag, and a pair
     is kept under the first of them only, so pairs are never grouped.  A tag's films are split into
-    parts of about ``part_size``; each part meets all films of the tag in a task of its own.
+    parts of about ``part_size``.  Any two parts meet as a *cell* of their own, and there are as many
+    tasks as cells, so more films give more tasks and not longer ones.
+
+    The most frequent tags are bits of a number, so most pairs are compared without looking at text.
     """
     cands = collapse_candidates(rows, ignore_tags=ignore_tags, **cols)
-    by_tag = cands.select("id", "rating", "tags", F.explode("tags").alias("tag"))
-    parts = by_tag.groupBy("tag").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts"))
-    by_tag = by_tag.join(parts, "tag")
-    a = by_tag.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).alias("a")
-    b = by_tag.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("b")
-    common = F.array_intersect("a.tags", "b.tags")
-    pairs = (a.join(b, (F.col("a.tag") == F.col("b.tag")) & (F.col("a.part") == F.col("b.part")))
-             .where((F.col("a.id") != F.col("b.id")) & (common[0] == F.col("a.tag"))))
+    counts = cands.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("films"))
+    parts = F.ceil(F.col("films") / part_size).cast("int")
+    cells = counts.agg(F.sum(parts.cast("bigint") * parts)).first()[0] or 1
+    frequent = [r["tag"] for r in counts.orderBy(F.desc("films"), "tag").limit(FREQUENT_TAGS).collect()]
+
+    known = F.array(*[F.lit(t) for t in frequent]).cast("array<string>")
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    bit = lambda tag: F.when(F.array_contains(known, tag), F.call_function(
+        "shiftleft", one, (F.array_position(known, tag) - 1).cast("int"))).otherwise(none)
+    films = cands.select("id", "rating", F.aggregate("tags", none, lambda bits, t: bits.bitwiseOR(bit(t))).alias("bits"),
+                         F.array_except("tags", known).alias("rare"), F.explode("tags").alias("tag"))
+    films = (films.withColumn("bit", bit(F.col("tag"))).join(counts.select("tag", parts.alias("parts")), "tag")
+             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")))
+    each = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    cell = ["tag", "row", "column"]
+    a = films.withColumnRenamed("part", "row").withColumn("column", each).repartition(cells, *cell).alias("a")
+    b = films.withColumnRenamed("part", "column").withColumn("row", each).repartition(cells, *cell).alias("b")
+
+    bits = F.col("a.bits").bitwiseAND(F.col("b.bits"))
+    rare = F.array_intersect("a.rare", "b.rare")
+    first = F.when(F.col("a.bit") != 0, bits.bitwiseAND(-bits) == F.col("a.bit")).otherwise(
+        (bits == 0) & (rare[0] == F.col("a.tag")))
+    both_rare = (F.size("a.rare") > 0) & (F.size("b.rare") > 0)
+    pairs = a.join(b, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in cell]).where((F.col("a.id") != F.col("b.id")) & first)
     return pairs.select(F.col("a.id").alias("film_id"), F.col("b.id").alias("candidate_id"),
-                        F.size(common).alias("shared"),
+                        (F.bit_count(bits) + F.when(both_rare, F.size(rare)).otherwise(0)).alias("shared"),
                         F.abs(F.col("a.rating") - F.col("b.rating")).cast(cands.schema["rating"].dataType).alias("gap"))
 
 

@@ -123,6 +123,23 @@ def test_overlap_pairs_matches_brute_force(spark):
     assert got == want
 
 
+def test_overlap_pairs_with_rare_tags(spark, monkeypatch):
+    rows = random_rows(6)
+    df = spark.createDataFrame(rows, SCHEMA)
+    whole = sorted(SIM.overlap_pairs(df).collect())
+    for frequent in (0, 1, 3):
+        monkeypatch.setattr(SIM, "FREQUENT_TAGS", frequent)
+        assert sorted(SIM.overlap_pairs(df).collect()) == whole
+
+
+def test_overlap_pairs_are_spread_over_tasks(spark):
+    rows = [(i, f"T{i}", Decimal("5.5"), "Drama") for i in range(200)]
+    pairs = SIM.overlap_pairs(spark.createDataFrame(rows, SCHEMA), part_size=20)
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 * 199
+    assert max(per_task) < 200 * 199 / 4
+
+
 def as_float32(d):
     return struct.unpack("f", struct.pack("f", float(d)))[0]
 
