@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import datetime as dt
 import json
 import math
@@ -171,3 +172,12 @@ def test_json_snapshots(spark, small_lake):
         assert rows(as_json) == rows(jobs.assemble_details_snapshot(spark, land, day, f"{out}/parquet"))
     stored = lake.read_dated_snapshots(spark, f"{out}/json/details_snapshots", as_json.drop("snapshot_date").schema, fmt="json")
     assert {r[0] for r in stored.select("snapshot_date").distinct().collect()} <= set(days)
+
+
+def test_history_writes_wide_rows_once(spark, small_lake):
+    out = folder()
+    history = jobs.backfill_enriched_history(spark, jobs.Landings.read(spark, small_lake), out)
+    assert "overview" in history.columns
+    wide = [table for table in os.listdir(out) if table not in ("enriched_history", "history_records")
+            and "overview" in spark.read.parquet(f"{out}/{table}").columns]
+    assert wide == []
