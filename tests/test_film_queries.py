@@ -12,6 +12,7 @@ from decimal import Decimal
 
 import pytest
 
+from marquee.operators import landing as LD
 from marquee.functions import kpis
 from marquee.operators import reports as R
 from marquee.plans import queries as Q
@@ -189,3 +190,11 @@ def test_people_count_each_film_once(spark, built):
         ("Ann Lee", 2, 1, 1, 1, 7.5, Decimal(3_000_012_345), 2019, 2019),
         ("Bo Ek", 1, 0, 1, 0, 7.5, Decimal(12345), 2019, 2019),
         ("Cy Day", 1, 0, 0, 1, 7.5, Decimal(12345), 2019, 2019)]
+
+
+def test_current_landing_leaves_dealt_pages_in_place(spark, capsys):
+    pages = spark.createDataFrame([(1, 1, 1, 5), (1, 1, 2, 6)], "snapshot_date int, page int, run_id int, fetched_at int")
+    landed = LD.current_landing(pages.repartition("snapshot_date"))
+    assert landed.collect() == [(1, 1, 2, 6)]
+    landed.groupBy("snapshot_date").count().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import datetime as dt
 import json
 import math
+import os
 import random
 import re
 import tempfile
