@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
-from marquee.llm.lines import remove_repeated_lines
+import numpy as np
+import pyarrow as pa
+
+from marquee.llm.hashing import Powers
+from marquee.llm.lines import PARTS, line_spans, remove_repeated_lines, variants
 
 
 def one_edit(a, b):
@@ -97,3 +101,13 @@ def test_replaced_words_match_comparing_all_lines(documents):
     texts += ["It was sold in Leeds by the owner", "It was sold in Birmingham by the owner"]
     result = {r.doc_id: r.text for r in remove_repeated_lines(documents(texts)).collect()}
     assert result == plain(texts) and result[len(texts) - 1] == ""
+
+
+def test_a_line_has_variants_only_where_it_may_differ():
+    text = "".join(random.Random(5).choices("abcdef", k=1600))
+    chars, _, start, end, *_ = line_spans([text, text[:305] + text[306:]], Powers())
+    lines = pa.RecordBatch.from_pydict({"slots": pa.array([[3, 3 + PARTS], [3]], pa.list_(pa.int8()))})
+    row, short, at, value = variants(chars, start, end, lines)
+    assert len(row) == 303  # a sixteenth of each line, once more for the longer one, and both whole lines
+    whole = value[short & (row == 1)]
+    assert np.isin(value[~short & (row == 0) & (at == -1)], whole).any()
