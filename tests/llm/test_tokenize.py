@@ -36,6 +36,18 @@ def test_words_match_the_library(path):
         assert vocabulary.decode(packed) == library.decode(ids, skip_special_tokens=False), text
 
 
+def test_new_words_of_many_texts_are_merged_together(path, monkeypatch):
+    with open(path, encoding="utf-8") as file:
+        vocabulary = Vocabulary(file.read())
+    texts = [*odd_texts(), None]
+    alone = [vocabulary.encode(text or "") for text in texts]
+    vocabulary.clear()
+    merges, merge = [], vocabulary.merge_short
+    monkeypatch.setattr(vocabulary, "merge_short", lambda ids: merges.append(len(ids)) or merge(ids))
+    assert vocabulary.encode_all(texts) == alone
+    assert len(merges) <= 64 < sum(merges)  # one for each length in bytes
+
+
 def test_table_round_trip(documents, path):
     texts = [*odd_texts()[:60], None, "same", "same"]
     rows = decode(encode(documents(texts), path), path).collect()
