@@ -3,6 +3,7 @@
 A catalog file holds one object with a ``results`` array; a details file holds one array
 of ``{tmdb_id, imdb_id, omdb}`` objects.  The schemas are fixed, so an empty file, or a
 member that no file has, still gives its column.  Each file is parsed whole by one task.
+Files may be compressed (``.json.gz``); one that can't be unpacked stops the load with its name.
 """
 
 from __future__ import annotations
@@ -28,18 +29,18 @@ def read_dated_files(spark: SparkSession, folder: str, files: str, schema: T.Str
     ``_invalid`` holds the text of what could not be parsed, and is null for good records.
     """
     name = F.col("_metadata.file_name")
-    day = F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})\.json$", 1).try_cast("date")
+    day = F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})\.json(\.gz)?$", 1).try_cast("date")
     return (spark.read.schema(T.StructType([*schema.fields, T.StructField("_invalid", T.StringType())]))
             .option("multiLine", True).option("columnNameOfCorruptRecord", "_invalid")
             .option("pathGlobFilter", files).json(folder)
             .select(day.alias("snapshot_date"), name.alias("file"), "*"))
 
 
-def read_catalog_files(spark: SparkSession, folder: str, files: str = "trending_*.json") -> DataFrame:
+def read_catalog_files(spark: SparkSession, folder: str, files: str = "trending_*.json{,.gz}") -> DataFrame:
     return read_dated_files(spark, folder, files, PAGE_SCHEMA)
 
 
-def read_details_files(spark: SparkSession, folder: str, files: str = "details_*.json") -> DataFrame:
+def read_details_files(spark: SparkSession, folder: str, files: str = "details_*.json{,.gz}") -> DataFrame:
     return read_dated_files(spark, folder, files, DETAILS_RECORD_SCHEMA)
 
 

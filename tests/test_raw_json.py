@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 import pathlib
 import tempfile
@@ -45,3 +46,16 @@ def test_empty_files_keep_every_column(spark):
         joined, faulty = load(spark, {"trending_2026-09-01.json": catalog, "details_2026-09-01.json": details})
         assert joined.columns == ["snapshot_date", *JOINED_COLUMNS]
         assert joined.count() == 0 and faulty.count() == 0
+
+
+def test_compressed_files_load_beside_plain_ones(spark):
+    films = json.dumps({"results": [{"id": 1, "title": "Amélie"}]}, indent=2, ensure_ascii=False)
+    details = json.dumps([{"tmdb_id": 1, "imdb_id": "tt1", "omdb": {"Title": "x"}}], indent=2)
+    folder = archive({"trending_2026-09-01.json": films, "details_2026-09-02.json": details})
+    for name, text in {"details_2026-09-01.json.gz": details, "trending_2026-09-02.json.gz": films,
+                       "trending_2026-09-03.json.gz": films, "details_2026-09-03.json.gz": details[:-9]}.items():
+        (pathlib.Path(folder) / name).write_bytes(gzip.compress(text.encode()))  # the last is cut short for the test
+    joined, faulty = jobs.import_json_archive(spark, folder, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    got = joined.select("snapshot_date", "tmdb_id", "title", "imdb_id").orderBy("snapshot_date").collect()
+    assert [tuple(r) for r in got] == [(dt.date(2026, 9, day), 1, "Amélie", "tt1") for day in (1, 2)]
+    assert [r["file"] for r in faulty.collect()] == ["details_2026-09-03.json.gz"]
